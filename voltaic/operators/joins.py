@@ -1,0 +1,25 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables up to this many rows are shipped to every task; larger ones are
+# joined by a shuffle. One million short rows stay well under the default
+# broadcast memory limits.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large
+    table.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast join for ``df`` only if its row count is bounded."""
+    return F.broadcast(df) if small_enough(df, max_rows) else df
