@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from voltaic.functions import expressions as E
 from voltaic.functions import periods as P
+from voltaic.operators.cleaning import READINGS_SQL, sql_rounded_mean
 
 
 def region_summary(readings: DataFrame) -> DataFrame:
@@ -144,3 +145,80 @@ def regional_recovery_trajectory(readings: DataFrame, baseline: str = P.BASELINE
                     E.pct_change("lockdown_avg_mw", "baseline_avg_mw").alias("pct_drop_from_baseline"),
                     E.pct_change("avg_mw", "lockdown_avg_mw").alias("pct_recovery_from_lockdown"),
                     E.pct_change("avg_mw", "baseline_avg_mw").alias("pct_vs_baseline")))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_REGION_SUMMARY_BODY = f"""
+    SELECT region, {sql_rounded_mean('sum(usage_nano)', 'count(*)', 2)} AS avg_mw,
+           round(sum(usage_dec), 0)::DOUBLE AS total_mw
+    FROM readings GROUP BY region
+"""
+
+REGION_SUMMARY_SQL = READINGS_SQL + _REGION_SUMMARY_BODY + "ORDER BY total_mw DESC, region"
+
+REGION_REPORT_LABELS_SQL = READINGS_SQL + f""", s AS ({_REGION_SUMMARY_BODY}),
+p AS (SELECT *, printf('%.1f', total_mw / nullif(max(total_mw) OVER (), 0) * 100)::DOUBLE AS pct_of_max FROM s)
+SELECT region, lower(region) AS region_slug, format('{{:,.0f}}', total_mw) || ' MW' AS total_label,
+       pct_of_max, printf('%.1f', pct_of_max) || '%' AS pct_label
+FROM p
+"""
+
+REGION_YEAR_TOTALS_SQL = READINGS_SQL + """
+SELECT region, strftime(reading_date, '%Y') AS year, round(sum(usage_dec), 0)::DOUBLE AS total_mw
+FROM readings GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+YOY_BY_REGION_SQL = READINGS_SQL + """
+, y AS (SELECT region, strftime(reading_date, '%Y') AS year, round(sum(usage_dec), 0)::DOUBLE AS total_mw
+        FROM readings GROUP BY 1, 2),
+p AS (SELECT region, coalesce(sum(total_mw) FILTER (WHERE year = '2019'), 0)::DOUBLE AS base_mw,
+             coalesce(sum(total_mw) FILTER (WHERE year = '2020'), 0)::DOUBLE AS year_mw
+      FROM y GROUP BY region),
+c AS (SELECT *, CASE WHEN base_mw = 0 THEN 0.0 ELSE (year_mw - base_mw) / base_mw * 100 END AS ch FROM p)
+SELECT region, base_mw, year_mw, printf('%.1f', ch)::DOUBLE AS change_pct,
+       CASE WHEN ch < 0 THEN 'Decline' ELSE 'Growth' END AS impact
+FROM c ORDER BY region
+"""
+
+REGIONAL_VARIATION_SQL = READINGS_SQL + f"""
+SELECT region, strftime(reading_date, '%Y-%m') AS year_month,
+       round(sum(usage_dec), 2)::DOUBLE AS region_total_mw,
+       {sql_rounded_mean('sum(usage_nano)', 'count(*)', 2)} AS region_daily_avg_mw,
+       round(min(usage_dec), 2)::DOUBLE AS region_daily_min_mw,
+       round(max(usage_dec), 2)::DOUBLE AS region_daily_max_mw,
+       count(DISTINCT state) AS states_in_region
+FROM readings GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+REGION_MONTH_TOTALS_SQL = READINGS_SQL + """
+SELECT strftime(reading_date, '%Y-%m') AS month, region, round(sum(usage_dec), 0)::DOUBLE AS total_mw
+FROM readings WHERE reading_date >= DATE '2020-01-01' AND reading_date < DATE '2021-01-01'
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+REGION_RANK_BY_MONTH_SQL = READINGS_SQL + """
+SELECT year_month, region, t::DOUBLE AS total_mw,
+       CAST(rank() OVER (PARTITION BY year_month ORDER BY t DESC) AS INTEGER) AS rank
+FROM (SELECT strftime(reading_date, '%Y-%m') AS year_month, region, sum(usage_dec) AS t
+      FROM readings GROUP BY 1, 2)
+"""
+
+REGION_CUMULATIVE_USAGE_SQL = READINGS_SQL + """
+SELECT region, reading_date, t::DOUBLE AS daily_mw,
+       sum(t) OVER (PARTITION BY region, year(reading_date) ORDER BY reading_date)::DOUBLE AS ytd_mw
+FROM (SELECT region, reading_date, sum(usage_dec) AS t FROM readings GROUP BY 1, 2)
+"""
+
+REGIONAL_RECOVERY_TRAJECTORY_SQL = READINGS_SQL + """
+, m AS (SELECT region, strftime(reading_date, '%Y-%m') AS ym, sum(usage_dec)::DOUBLE / count(*) AS a
+        FROM readings GROUP BY 1, 2),
+b AS (SELECT region, a AS b FROM m WHERE ym = '2019-04'),
+l AS (SELECT region, a AS l FROM m WHERE ym = '2020-04')
+SELECT m.region, m.ym AS year_month, b.b AS baseline_avg_mw, l.l AS lockdown_avg_mw, m.a AS recovery_avg_mw,
+       (l.l - b.b) / nullif(b.b, 0) * 100 AS pct_drop_from_baseline,
+       (m.a - l.l) / nullif(l.l, 0) * 100 AS pct_recovery_from_lockdown,
+       (m.a - b.b) / nullif(b.b, 0) * 100 AS pct_vs_baseline
+FROM m JOIN b USING (region) JOIN l USING (region)
+WHERE m.ym BETWEEN '2020-05' AND '2020-12'
+"""

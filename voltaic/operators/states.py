@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from voltaic.functions import expressions as E
 from voltaic.functions import periods as P
+from voltaic.operators.cleaning import READINGS_SQL, sql_rounded_mean
 from voltaic.operators.national import national_total
 
 
@@ -181,3 +182,109 @@ def period_comparison_by_state(readings: DataFrame, year: int = P.YEAR,
     normal = F.max(F.when(F.col("period_label") == default, F.col("avg_mw"))).over(Window.partitionBy("state"))
     return per_label.select("state", "period_label", "readings", "avg_mw",
                             E.pct_change("avg_mw", normal).alias("vs_normal_pct"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_STATE_TOTALS_BODY = f"""
+    SELECT state, min(region) AS region, round(sum(usage_dec), 0)::DOUBLE AS total_mw,
+           {sql_rounded_mean('sum(usage_nano)', 'count(*)', 0)} AS avg_mw
+    FROM readings GROUP BY state
+"""
+
+STATE_TOTALS_SQL = READINGS_SQL + _STATE_TOTALS_BODY
+
+TOP_STATES_SQL = READINGS_SQL + f"""
+SELECT CAST(row_number() OVER (ORDER BY total_mw DESC, state) AS INTEGER) AS rank, *
+FROM ({_STATE_TOTALS_BODY}) ORDER BY total_mw DESC, state LIMIT 10
+"""
+
+SHARE_OF_NATIONAL_SQL = READINGS_SQL + f"""
+, t AS (SELECT CAST(row_number() OVER (ORDER BY total_mw DESC, state) AS INTEGER) AS rank, *
+        FROM ({_STATE_TOTALS_BODY}) ORDER BY total_mw DESC, state LIMIT 10),
+n AS (SELECT round(sum(usage_dec), 0)::DOUBLE AS nat FROM readings)
+SELECT t.*, printf('%.1f', t.total_mw / nullif(n.nat, 0) * 100)::DOUBLE AS share_pct FROM t, n
+"""
+
+TOP_STATE_SQL = READINGS_SQL + f"""
+SELECT state AS name, total_mw FROM ({_STATE_TOTALS_BODY}) ORDER BY total_mw DESC, state LIMIT 1
+"""
+
+BOTTOM_STATE_SQL = READINGS_SQL + f"""
+SELECT state AS name, total_mw FROM ({_STATE_TOTALS_BODY}) ORDER BY total_mw, state LIMIT 1
+"""
+
+STATE_MONTH_AVG_SQL = READINGS_SQL + """
+SELECT state, region, strftime(reading_date, '%Y-%m') AS year_month, sum(usage_dec)::DOUBLE / count(*) AS avg_mw
+FROM readings GROUP BY 1, 2, 3
+"""
+
+STATE_MONTH_ROLLUP_SQL = READINGS_SQL + """
+SELECT state, region, strftime(reading_date, '%Y-%m') AS year_month, count(*) AS reading_count,
+       sum(usage_dec)::DOUBLE AS usage_sum, min(usage_mw) AS usage_min, max(usage_mw) AS usage_max
+FROM readings GROUP BY 1, 2, 3
+"""
+
+STATE_SHARE_BY_MONTH_SQL = READINGS_SQL + """
+SELECT state, ym AS year_month, s::DOUBLE AS state_mw, (sum(s) OVER (PARTITION BY ym))::DOUBLE AS national_mw,
+       s::DOUBLE / nullif((sum(s) OVER (PARTITION BY ym))::DOUBLE, 0) * 100 AS share_pct
+FROM (SELECT state, strftime(reading_date, '%Y-%m') AS ym, sum(usage_dec) AS s FROM readings GROUP BY 1, 2)
+"""
+
+ROLLING_7DAY_STATE_USAGE_SQL = READINGS_SQL + """
+SELECT state, reading_date, s::DOUBLE AS daily_mw,
+       (sum(s) OVER w)::DOUBLE / count(*) OVER w AS avg_7d_mw,
+       CAST(count(*) OVER w AS INTEGER) AS days_in_window
+FROM (SELECT state, reading_date, sum(usage_dec) AS s FROM readings GROUP BY 1, 2)
+WINDOW w AS (PARTITION BY state ORDER BY reading_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+"""
+
+MONTH_OVER_MONTH_STATE_CHANGE_SQL = READINGS_SQL + """
+, m AS (SELECT state, date_trunc('month', reading_date)::DATE AS m, sum(usage_dec)::DOUBLE AS t
+        FROM readings GROUP BY 1, 2)
+SELECT a.state, strftime(a.m, '%Y-%m') AS year_month, a.t AS total_mw, b.t AS prev_total_mw,
+       (a.t - b.t) / nullif(b.t, 0) * 100 AS change_pct
+FROM m a LEFT JOIN m b ON a.state = b.state AND b.m = (a.m - INTERVAL 1 MONTH)::DATE
+"""
+
+STATE_YOY_BY_MONTH_SQL = READINGS_SQL + """
+, m AS (SELECT state, year(reading_date) AS y, month(reading_date) AS mn, sum(usage_dec)::DOUBLE / count(*) AS a
+        FROM readings GROUP BY 1, 2, 3)
+SELECT c.state, CAST(c.mn AS INTEGER) AS month_num, p.a AS avg_2019_mw, c.a AS avg_2020_mw,
+       (c.a - p.a) / nullif(p.a, 0) * 100 AS change_pct
+FROM m c LEFT JOIN m p ON p.state = c.state AND p.mn = c.mn AND p.y = 2019
+WHERE c.y = 2020
+"""
+
+STATE_SEASONAL_INDEX_SQL = READINGS_SQL + """
+, m AS (SELECT state, month(reading_date) AS mn, sum(usage_dec) AS s, count(*) AS n FROM readings GROUP BY 1, 2)
+SELECT state, CAST(mn AS INTEGER) AS month_num, s::DOUBLE / n AS month_avg_mw,
+       (sum(s) OVER (PARTITION BY state))::DOUBLE / sum(n) OVER (PARTITION BY state) AS overall_avg_mw,
+       (s::DOUBLE / n) / nullif((sum(s) OVER (PARTITION BY state))::DOUBLE / sum(n) OVER (PARTITION BY state), 0) * 100
+           AS seasonal_index
+FROM m
+"""
+
+STATE_REGION_CONFLICTS_SQL = READINGS_SQL + """
+SELECT state, count(DISTINCT region) AS region_count, list(DISTINCT region ORDER BY region) AS regions,
+       count(*) AS lines
+FROM readings GROUP BY state HAVING count(DISTINCT region) >= 2
+"""
+
+USAGE_VALUE_FLAGS_SQL = READINGS_SQL + """
+SELECT state, strftime(reading_date, '%Y-%m') AS year_month, count(*) AS lines,
+       count(*) FILTER (WHERE usage_mw = 0) AS zero_lines, count(*) FILTER (WHERE usage_mw < 0) AS negative_lines
+FROM readings GROUP BY 1, 2
+"""
+
+PERIOD_COMPARISON_BY_STATE_SQL = READINGS_SQL + """
+, l AS (SELECT state, usage_dec,
+               CASE WHEN strftime(reading_date, '%Y-%m') BETWEEN '2020-03' AND '2020-06' THEN 'Lockdown'
+                    WHEN strftime(reading_date, '%Y-%m') BETWEEN '2020-07' AND '2020-09' THEN 'Unlock Phase'
+                    ELSE 'Normal' END AS period_label
+        FROM readings WHERE year(reading_date) = 2020),
+g AS (SELECT state, period_label, count(*) AS readings, sum(usage_dec)::DOUBLE / count(*) AS avg_mw
+      FROM l GROUP BY 1, 2)
+SELECT g.*, (g.avg_mw - n.avg_mw) / nullif(n.avg_mw, 0) * 100 AS vs_normal_pct
+FROM g LEFT JOIN g n ON n.state = g.state AND n.period_label = 'Normal'
+"""
