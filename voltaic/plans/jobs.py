@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators import cleaning
 from voltaic.operators import national as N
+from voltaic.operators import quality as Q
 from voltaic.operators import recovery as RC
 from voltaic.operators import regions as RG
+from voltaic.operators import sites as SI
 from voltaic.operators import states as ST
+from voltaic.operators import statistics as SX
 from voltaic.sources import tables
 
 
@@ -25,6 +28,16 @@ def readings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) ->
                                    tables.read_code_map(spark, data_dir), keep)
 
 
+def site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings with a site id, keeping arrival time and file."""
+    return SI.site_lines(readings(spark, data_dir, keep=("site_id", "received_at", "file_name")))
+
+
+def latest_site_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current value per site and day after restatements."""
+    return SI.latest_site_readings(site_lines(spark, data_dir))
+
+
 # ------------------------------------------------------------ national
 
 def national_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,3 +220,114 @@ def months_to_recover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counterfactual_lockdown_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return RC.counterfactual_lockdown_gap(readings(spark, data_dir))
+
+
+# ------------------------------------------------------------ feed quality
+
+def validate_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.validate_raw_readings(tables.read_usage_raw(spark, data_dir))
+
+
+def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.duplicate_lines(tables.read_usage_raw(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.late_arrivals(tables.read_usage_raw(spark, data_dir))
+
+
+def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.manifest_reconciliation(tables.read_usage_raw(spark, data_dir),
+                                     tables.read_delivery_manifest(spark, data_dir))
+
+
+def code_mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.code_mapping_coverage(tables.read_usage_raw(spark, data_dir),
+                                   tables.read_code_map(spark, data_dir))
+
+
+def file_line_validity_by_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.file_line_validity_by_gateway(tables.read_usage_raw(spark, data_dir),
+                                           tables.read_delivery_manifest(spark, data_dir))
+
+
+def gateway_arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.gateway_arrival_latency(tables.read_usage_raw(spark, data_dir),
+                                     tables.read_delivery_manifest(spark, data_dir))
+
+
+# ------------------------------------------------------------ sites
+
+def upsert_latest_readings_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_site_values(spark, data_dir)
+
+
+def restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.restatement_audit(site_lines(spark, data_dir))
+
+
+def site_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.site_gap_days(site_lines(spark, data_dir))
+
+
+def missing_day_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.missing_day_imputation(latest_site_values(spark, data_dir))
+
+
+def readings_before_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.readings_before_service(site_lines(spark, data_dir),
+                                      tables.read_site_registry(spark, data_dir))
+
+
+def site_registry_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.site_registry_mismatch(site_lines(spark, data_dir),
+                                     tables.read_site_registry(spark, data_dir))
+
+
+def site_capacity_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.site_capacity_utilization(site_lines(spark, data_dir),
+                                        tables.read_site_registry(spark, data_dir))
+
+
+def state_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.state_centroids(tables.read_site_registry(spark, data_dir))
+
+
+def state_daily_from_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.state_daily_from_sites(latest_site_values(spark, data_dir),
+                                     tables.read_site_registry(spark, data_dir))
+
+
+def daily_reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.daily_reporting_completeness(site_lines(spark, data_dir),
+                                           tables.read_site_registry(spark, data_dir))
+
+
+# ------------------------------------------------------------ statistics
+
+def state_usage_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SX.state_usage_trend_slope(readings(spark, data_dir))
+
+
+def state_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SX.state_daily_anomalies(readings(spark, data_dir))
+
+
+def iterative_outlier_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SX.iterative_outlier_trimming(site_lines(spark, data_dir))
+
+
+def usage_percentiles_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SX.usage_percentiles_by_region_month(readings(spark, data_dir))
+
+
+def approx_percentiles_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SX.approx_percentiles_by_region_month(readings(spark, data_dir))
+
+
+def approx_distinct_sites_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SX.approx_distinct_sites_by_state_month(site_lines(spark, data_dir))
+
+
+def approx_top_sites_by_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SX.approx_top_sites_by_usage(site_lines(spark, data_dir))
