@@ -10,8 +10,10 @@ runs, exports, streams) write under the session's store root
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltaic.operators import cleaning
+from voltaic.operators import models as MD
 from voltaic.operators import national as N
 from voltaic.operators import quality as Q
 from voltaic.operators import recovery as RC
@@ -19,7 +21,10 @@ from voltaic.operators import regions as RG
 from voltaic.operators import sites as SI
 from voltaic.operators import states as ST
 from voltaic.operators import statistics as SX
-from voltaic.sources import tables
+from voltaic.plans import load, reports, scenarios
+from voltaic.session import run_folder, store_root
+from voltaic.sources import sql, store, tables
+from voltaic.streaming import feeds
 
 
 def readings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -331,3 +336,139 @@ def approx_distinct_sites_by_state_month(spark: SparkSession, data_dir: str) ->
 
 def approx_top_sites_by_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return SX.approx_top_sites_by_usage(site_lines(spark, data_dir))
+
+
+# ------------------------------------------------------------ loads and stored tables
+
+def _store(spark: SparkSession, table: str) -> str:
+    return f"{store_root(spark)}/{table}"
+
+
+def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate, quarantine and store readings; return the stored rows."""
+    snapshot = load.load_readings(spark, tables.read_usage_raw(spark, data_dir),
+                                  tables.read_code_map(spark, data_dir), _store(spark, "readings"))
+    return store.read_snapshot(spark, snapshot).select(*cleaning.STORED_COLUMNS)
+
+
+def load_readings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-or-nothing load; returns the failing-line count per rule.
+
+    When any count is nonzero the load raises inside and nothing is written;
+    the counts it carried are returned here as the job's report.
+    """
+    raw = tables.read_usage_raw(spark, data_dir)
+    try:
+        load.load_readings_strict(spark, raw, tables.read_code_map(spark, data_dir),
+                                  _store(spark, "readings"))
+    except load.LoadRejected as rejected:
+        return spark.createDataFrame(rejected.counts, "rule string, failing_lines bigint")
+    return Q.rule_failures(raw)
+
+
+def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the quarantined lines beside the readings and return them."""
+    snapshot = load.write_quarantine(spark, tables.read_usage_raw(spark, data_dir),
+                                     _store(spark, "quarantine"))
+    return store.read_snapshot(spark, snapshot)
+
+
+def readings_between_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of May to December 2020 with their table ids."""
+    return load.numbered_readings_between_months(readings(spark, data_dir))
+
+
+def state_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the state-region-month rollup partitioned by year; return it."""
+    snapshot = load.write_state_month_rollup(spark, readings(spark, data_dir),
+                                             _store(spark, "state_month_rollup"))
+    return store.read_snapshot(spark, snapshot).select(
+        "state", "region", "year_month", "reading_count", "usage_sum", "usage_min", "usage_max")
+
+
+# ------------------------------------------------------------ reports
+
+def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.dashboard_summary(readings(spark, data_dir))
+
+
+def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.insights_report(readings(spark, data_dir))
+
+
+def summary_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dashboard as one JSON text file and return it."""
+    path = run_folder(spark, "summary_json")
+    reports.summary_json(dashboard_summary(spark, data_dir)).coalesce(1).write.text(path)
+    return spark.read.text(path).withColumnRenamed("value", "json")
+
+
+def run_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run and store the three scenarios; return the row count of each."""
+    result = scenarios.run_scenarios(spark, readings(spark, data_dir), run_folder(spark, "scenarios"))
+    return scenarios.scenario_counts(result)
+
+
+def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the default statement over a ``readings`` view of the clean rows."""
+    view = readings(spark, data_dir).withColumn("reading_year", F.year("reading_date"))
+    return sql.run_sql(view)
+
+
+# ------------------------------------------------------------ streams
+
+def _usage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.raw_line_stream(spark, data_dir, file_glob="usage_raw.parquet")
+
+
+def _stream_run(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    root = run_folder(spark, purpose)
+    return f"{root}/tables", f"{root}/checkpoint"
+
+
+def incremental_load_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "incremental_load")
+    feeds.incremental_load(_usage_stream(spark, data_dir), tables.read_code_map(spark, data_dir), out, ckpt)
+    return feeds.loaded_readings(spark, out)
+
+
+def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "upsert_latest")
+    feeds.upsert_latest(_usage_stream(spark, data_dir), tables.read_code_map(spark, data_dir), out, ckpt)
+    return feeds.current_site_values(spark, out)
+
+
+def streaming_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "monthly_totals")
+    feeds.monthly_totals_stream(_usage_stream(spark, data_dir), tables.read_code_map(spark, data_dir),
+                                out, ckpt)
+    return feeds.monthly_totals_table(spark, out)
+
+
+def streaming_state_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "state_day_totals")
+    feeds.state_day_totals_stream(_usage_stream(spark, data_dir), tables.read_code_map(spark, data_dir),
+                                  out, ckpt)
+    return feeds.state_day_totals_table(spark, out)
+
+
+def streaming_zero_usage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "zero_usage_alerts")
+    feeds.zero_usage_alerts_stream(_usage_stream(spark, data_dir), tables.read_code_map(spark, data_dir),
+                                   out, ckpt)
+    return feeds.zero_usage_alerts_table(spark, out)
+
+
+# ------------------------------------------------------------ models
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MD.demand_forecast(readings(spark, data_dir))
+
+
+def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MD.load_shape_clusters(readings(spark, data_dir))
+
+
+def site_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MD.site_anomaly_scores(latest_site_values(spark, data_dir),
+                                  tables.read_site_registry(spark, data_dir))
