@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions import expressions as E
+from voltaic.operators.cleaning import READINGS_SQL
 from voltaic.operators.joins import broadcast_if_small
 
 SPAN_START = dt.date(2019, 1, 1)
@@ -190,3 +191,113 @@ def daily_reporting_completeness(lines: DataFrame, registry: DataFrame,
                        F.sum(F.coalesce("_new", F.lit(0))).over(running).cast("bigint").alias("active_sites"),
                        F.coalesce("reporting_sites", F.lit(0)).cast("bigint").alias("reporting_sites")) \
         .withColumn("completeness", F.try_divide(F.col("reporting_sites").cast("double"), F.col("active_sites")))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+SITE_LINES_SQL = READINGS_SQL + """
+, sl AS (SELECT * FROM readings WHERE site_id IS NOT NULL),
+latest AS (
+    SELECT site_id, reading_date, state, region, usage_mw, received_at, file_name FROM (
+        SELECT *, row_number() OVER (PARTITION BY site_id, reading_date
+                                     ORDER BY received_at DESC, usage_mw DESC, state, region, file_name) AS rn
+        FROM sl) WHERE rn = 1)
+"""
+
+UPSERT_LATEST_READINGS_SQL = SITE_LINES_SQL + "SELECT * FROM latest"
+
+RESTATEMENT_AUDIT_SQL = SITE_LINES_SQL + """
+, g AS (SELECT site_id, reading_date, count(DISTINCT usage_mw) AS versions FROM sl GROUP BY 1, 2
+        HAVING count(DISTINCT usage_mw) >= 2),
+o AS (SELECT site_id, reading_date, usage_mw, received_at,
+             row_number() OVER (PARTITION BY site_id, reading_date ORDER BY received_at, usage_mw) AS a,
+             row_number() OVER (PARTITION BY site_id, reading_date ORDER BY received_at DESC, usage_mw DESC) AS b
+      FROM sl)
+SELECT g.site_id, g.reading_date, g.versions, f.usage_mw AS first_usage_mw, l.usage_mw AS latest_usage_mw,
+       f.received_at AS first_received_at, l.received_at AS latest_received_at,
+       (l.usage_mw - f.usage_mw) / nullif(f.usage_mw, 0) * 100 AS change_pct
+FROM g JOIN o f ON f.site_id = g.site_id AND f.reading_date = g.reading_date AND f.a = 1
+JOIN o l ON l.site_id = g.site_id AND l.reading_date = g.reading_date AND l.b = 1
+"""
+
+SITE_GAP_DAYS_SQL = SITE_LINES_SQL + """
+SELECT site_id, min(reading_date) AS first_date, max(reading_date) AS last_date,
+       count(DISTINCT reading_date) AS reported_days,
+       (max(reading_date) - min(reading_date) + 1 - count(DISTINCT reading_date))::BIGINT AS missing_days
+FROM sl GROUP BY site_id
+"""
+
+MISSING_DAY_IMPUTATION_SQL = SITE_LINES_SQL + """
+, days AS (SELECT site_id, unnest(generate_series(min(reading_date), max(reading_date), INTERVAL 1 DAY))::DATE AS d
+           FROM latest GROUP BY site_id),
+j AS (SELECT days.site_id, days.d, l.usage_mw FROM days
+      LEFT JOIN latest l ON l.site_id = days.site_id AND l.reading_date = days.d),
+w AS (SELECT *,
+        last_value(CASE WHEN usage_mw IS NOT NULL THEN d END IGNORE NULLS) OVER
+            (PARTITION BY site_id ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pd,
+        last_value(usage_mw IGNORE NULLS) OVER
+            (PARTITION BY site_id ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pv,
+        first_value(CASE WHEN usage_mw IS NOT NULL THEN d END IGNORE NULLS) OVER
+            (PARTITION BY site_id ORDER BY d ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nd,
+        first_value(usage_mw IGNORE NULLS) OVER
+            (PARTITION BY site_id ORDER BY d ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nv
+      FROM j)
+SELECT site_id, d AS reading_date,
+       coalesce(usage_mw, pv + (nv - pv) * (d - pd) / (nd - pd)) AS usage_mw,
+       usage_mw IS NULL AS imputed
+FROM w
+"""
+
+READINGS_BEFORE_SERVICE_SQL = SITE_LINES_SQL + """
+SELECT sl.site_id, r.commissioned_on, count(*) AS early_lines, min(sl.reading_date) AS first_date
+FROM sl JOIN site_registry r ON r.site_id = sl.site_id
+WHERE r.commissioned_on IS NOT NULL AND sl.reading_date < r.commissioned_on
+GROUP BY 1, 2
+"""
+
+SITE_REGISTRY_MISMATCH_SQL = SITE_LINES_SQL + """
+SELECT sl.site_id, r.state, r.region, count(*) AS lines,
+       count(*) FILTER (WHERE sl.state <> r.state) AS state_mismatches,
+       count(*) FILTER (WHERE sl.region <> r.region) AS region_mismatches
+FROM sl JOIN site_registry r ON r.site_id = sl.site_id
+GROUP BY 1, 2, 3
+HAVING count(*) FILTER (WHERE sl.state <> r.state) > 0 OR count(*) FILTER (WHERE sl.region <> r.region) > 0
+"""
+
+SITE_CAPACITY_UTILIZATION_SQL = SITE_LINES_SQL + """
+, j AS (SELECT sl.*, r.capacity_mw FROM sl JOIN site_registry r ON r.site_id = sl.site_id WHERE r.capacity_mw > 0)
+SELECT site_id, strftime(reading_date, '%Y-%m') AS year_month, capacity_mw,
+       sum(usage_dec)::DOUBLE / count(*) AS avg_mw, max(usage_mw) AS max_mw,
+       sum(usage_dec)::DOUBLE / count(*) / capacity_mw AS utilization,
+       count(DISTINCT reading_date) FILTER (WHERE usage_mw > capacity_mw) AS days_over_capacity
+FROM j GROUP BY 1, 2, 3
+"""
+
+STATE_CENTROIDS_SQL = """
+SELECT state, count(*) AS sites,
+       count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS located_sites,
+       avg(latitude) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS latitude,
+       avg(longitude) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS longitude
+FROM site_registry GROUP BY state
+"""
+
+STATE_DAILY_FROM_SITES_SQL = SITE_LINES_SQL + """
+SELECT r.state, r.region, l.reading_date, sum(l.usage_mw::DECIMAL(38,9))::DOUBLE AS total_mw,
+       count(DISTINCT l.site_id) AS sites
+FROM latest l JOIN site_registry r ON r.site_id = l.site_id
+GROUP BY 1, 2, 3
+"""
+
+DAILY_REPORTING_COMPLETENESS_SQL = SITE_LINES_SQL + """
+, cal AS (SELECT unnest(generate_series(DATE '2019-01-01', DATE '2020-12-31', INTERVAL 1 DAY))::DATE AS d),
+st AS (SELECT DISTINCT state FROM site_registry),
+g AS (SELECT st.state, cal.d FROM st, cal),
+act AS (SELECT g.state, g.d, count(r.site_id) AS active_sites FROM g
+        LEFT JOIN site_registry r ON r.state = g.state AND (r.commissioned_on IS NULL OR r.commissioned_on <= g.d)
+        GROUP BY 1, 2),
+rep AS (SELECT r.state, sl.reading_date AS d, count(DISTINCT sl.site_id) AS reporting_sites
+        FROM sl JOIN site_registry r ON r.site_id = sl.site_id GROUP BY 1, 2)
+SELECT act.state, act.d AS reading_date, act.active_sites, coalesce(rep.reporting_sites, 0) AS reporting_sites,
+       coalesce(rep.reporting_sites, 0)::DOUBLE / nullif(act.active_sites, 0) AS completeness
+FROM act LEFT JOIN rep ON rep.state = act.state AND rep.d = act.d
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from voltaic.functions import expressions as E
 from voltaic.functions import periods as P
-from voltaic.operators.cleaning import assign_ids
+from voltaic.operators.cleaning import READINGS_SQL, assign_ids
 from voltaic.operators.joins import broadcast_if_small
 from voltaic.session import checkpoint_dir
 
@@ -165,3 +165,44 @@ def approx_top_sites_by_usage(lines: DataFrame, k: int = 20) -> DataFrame:
     top = totals.orderBy(F.desc("_sum"), "site_id").limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("_sum"), "site_id"))
     return top.select(rank.cast("int").alias("rank"), "site_id", E.to_double("_sum").alias("total_mw"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+STATE_USAGE_TREND_SLOPE_SQL = READINGS_SQL + """
+, d AS (SELECT state, (reading_date - DATE '2019-01-01')::DOUBLE AS t, sum(usage_dec)::DOUBLE AS y
+        FROM readings WHERE year(reading_date) = 2019 GROUP BY state, reading_date),
+f AS (SELECT state, count(*) AS days, covar_pop(t, y) AS c, var_pop(t) AS vt, var_pop(y) AS vy,
+             avg(t) AS mt, avg(y) AS my FROM d GROUP BY state)
+SELECT state, days,
+       CASE WHEN days >= 2 AND vt > 0 THEN c / vt END AS slope_mw_per_day,
+       CASE WHEN days >= 2 AND vt > 0 THEN my - c / vt * mt END AS intercept_mw,
+       CASE WHEN days >= 2 AND vt > 0 AND vy > 0 THEN c * c / (vt * vy) END AS r_squared
+FROM f
+"""
+
+STATE_DAILY_ANOMALIES_SQL = READINGS_SQL + """
+, d AS (SELECT state, reading_date, sum(usage_dec)::DOUBLE AS daily_mw FROM readings GROUP BY 1, 2),
+s AS (SELECT *, avg(daily_mw) OVER w AS month_mean_mw, stddev_pop(daily_mw) OVER w AS month_std_mw
+      FROM d WINDOW w AS (PARTITION BY state, date_trunc('month', reading_date)))
+SELECT *, (daily_mw - month_mean_mw) / month_std_mw AS z FROM s
+WHERE month_std_mw > 0 AND abs((daily_mw - month_mean_mw) / month_std_mw) > 3
+"""
+
+USAGE_PERCENTILES_BY_REGION_MONTH_SQL = READINGS_SQL + """
+, r AS (SELECT region, strftime(reading_date, '%Y-%m') AS year_month, usage_mw,
+               row_number() OVER (PARTITION BY region, strftime(reading_date, '%Y-%m') ORDER BY usage_mw) AS rk,
+               count(*) OVER (PARTITION BY region, strftime(reading_date, '%Y-%m')) AS n
+        FROM readings)
+SELECT region, year_month, max(n) AS readings,
+       max(usage_mw) FILTER (WHERE rk = (50 * n + 99) // 100) AS p50_mw,
+       max(usage_mw) FILTER (WHERE rk = (90 * n + 99) // 100) AS p90_mw,
+       max(usage_mw) FILTER (WHERE rk = (99 * n + 99) // 100) AS p99_mw
+FROM r GROUP BY 1, 2
+"""
+
+APPROX_TOP_SITES_BY_USAGE_SQL = READINGS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY s DESC, site_id) AS INTEGER) AS rank, site_id, s::DOUBLE AS total_mw
+FROM (SELECT site_id, sum(usage_dec) AS s FROM readings WHERE site_id IS NOT NULL GROUP BY 1)
+ORDER BY s DESC, site_id LIMIT 20
+"""

@@ -235,3 +235,35 @@ def zero_usage_alerts_table(spark: SparkSession, out_dir: str) -> DataFrame:
               .groupBy("site_id", "reading_date").agg(F.sum("lines").alias("lines")))
     return (alerts.join(counts, ["site_id", "reading_date"], "left")
             .select("site_id", "reading_date", "state", "alert_at", "lines"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Each stream's final table equals a batch statement over all landed lines.
+
+INCREMENTAL_LOAD_BY_FILE_SQL = cleaning.READINGS_SQL + """
+SELECT file_name, reading_date, state, region, usage_mw, latitude, longitude FROM readings
+"""
+
+STREAMING_MONTHLY_TOTALS_SQL = cleaning.READINGS_SQL + """
+SELECT strftime(reading_date, '%Y-%m') AS year_month, sum(usage_dec)::DOUBLE AS total_mw,
+       count(*) AS readings, count(DISTINCT state) AS states
+FROM readings GROUP BY 1
+"""
+
+STREAMING_STATE_DAY_TOTALS_SQL = cleaning.READINGS_SQL + """
+, l AS (SELECT *, (CAST(timezone('UTC', received_at) AS DATE) - reading_date) > 30 AS late FROM readings)
+SELECT state, reading_date, count(*) FILTER (WHERE NOT late) AS accepted,
+       (sum(usage_dec) FILTER (WHERE NOT late))::DOUBLE AS total_mw,
+       count(*) FILTER (WHERE late) AS dropped_late
+FROM l GROUP BY 1, 2
+"""
+
+STREAMING_ZERO_USAGE_ALERTS_SQL = cleaning.READINGS_SQL + """
+, z AS (SELECT * FROM readings WHERE site_id IS NOT NULL AND usage_mw = 0),
+g AS (SELECT site_id, reading_date, min(received_at) AS alert_at, count(*) AS lines FROM z GROUP BY 1, 2)
+SELECT g.site_id, g.reading_date,
+       (SELECT min(state) FROM z WHERE z.site_id = g.site_id AND z.reading_date = g.reading_date
+                                   AND z.received_at = g.alert_at) AS state,
+       g.alert_at, g.lines
+FROM g
+"""
