@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions import validation as V
-from voltaic.operators.joins import broadcast_if_small
+from voltaic.operators.joins import small_enough
 from voltaic.session import checkpoint_dir
 
 READING_COLUMNS = ("reading_date", "state", "region", "usage_mw", "latitude", "longitude")
@@ -25,21 +25,25 @@ ID_ORDER = ("reading_date", "region", "state", "usage_mw", "latitude", "longitud
 STORED_COLUMNS = ("id",) + READING_COLUMNS + ("reading_year",)
 
 
-def code_lookup(code_map: DataFrame, kind: str, key: str, value: str) -> DataFrame:
-    """``code -> full_name`` pairs of one kind, one row per code."""
-    pairs = (code_map.where(F.col("kind") == kind)
-             .groupBy("code").agg(F.min("full_name").alias(value))
-             .withColumnRenamed("code", key))
-    return broadcast_if_small(pairs)
+def code_lookup(code_map: DataFrame, kind: str, key: str, value: str, broadcast: bool) -> DataFrame:
+    """``code -> full_name`` pairs of one kind (codes are unique in the map)."""
+    pairs = code_map.where(F.col("kind") == kind).select(
+        F.col("code").alias(key), F.col("full_name").alias(value))
+    return F.broadcast(pairs) if broadcast else pairs
 
 
 def expand_codes(frame: DataFrame, code_map: DataFrame, states: str = "states",
                  regions: str = "regions") -> DataFrame:
     """Add ``state`` and ``region``: the full name where the raw value equals a
     code of that kind exactly (case, spaces and Unicode form matter), else the
-    raw value unchanged."""
-    state_codes = code_lookup(code_map, "state", "_state_code", "_state_name")
-    region_codes = code_lookup(code_map, "region", "_region_code", "_region_name")
+    raw value unchanged.
+
+    The map's size is checked once (a metadata count on Parquet); a bounded
+    map is broadcast to both lookups, a large one is joined by shuffle.
+    """
+    small = small_enough(code_map)
+    state_codes = code_lookup(code_map, "state", "_state_code", "_state_name", small)
+    region_codes = code_lookup(code_map, "region", "_region_code", "_region_name", small)
     return (frame
             .join(state_codes, F.col(states) == F.col("_state_code"), "left")
             .join(region_codes, F.col(regions) == F.col("_region_code"), "left")
@@ -55,10 +59,17 @@ def parse_lines(raw: DataFrame) -> DataFrame:
 
 
 def valid_lines(raw: DataFrame) -> DataFrame:
-    """Raw lines passing every rule, with ``reading_date`` and ``usage_mw``."""
-    return parse_lines(raw).where(
-        F.col("reading_date").isNotNull() & F.col("usage_mw").isNotNull()
-        & F.col("states").isNotNull() & F.col("regions").isNotNull())
+    """Raw lines passing every rule, with ``reading_date`` and ``usage_mw``.
+
+    Each line is parsed once into an optional one-row array that is empty
+    when a rule fails, and ``inline`` keeps the parsed rows. A plain filter on
+    the parsed values would be rewritten by the optimizer to re-evaluate the
+    parsing inside the filter and to run it before any spreading of the input.
+    """
+    date, usage = V.reading_date("dates"), V.usage_value("usage")
+    ok = date.isNotNull() & usage.isNotNull() & F.col("states").isNotNull() & F.col("regions").isNotNull()
+    row = F.struct(*[F.col(c) for c in raw.columns], date.alias("reading_date"), usage.alias("usage_mw"))
+    return raw.select(F.inline(F.when(ok, F.array(row))))
 
 
 def clean_readings(raw: DataFrame, code_map: DataFrame,

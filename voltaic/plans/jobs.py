@@ -21,16 +21,19 @@ from voltaic.operators import regions as RG
 from voltaic.operators import sites as SI
 from voltaic.operators import states as ST
 from voltaic.operators import statistics as SX
-from voltaic.plans import load, reports, scenarios
+from voltaic.plans import load, materialize, reports, scenarios
 from voltaic.session import run_folder, store_root
 from voltaic.sources import sql, store, tables
 from voltaic.streaming import feeds
 
 
 def readings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Clean readings derived from the landed raw lines (no ids)."""
-    return cleaning.clean_readings(tables.read_usage_raw(spark, data_dir),
-                                   tables.read_code_map(spark, data_dir), keep)
+    """Clean readings of the landed raw lines (no ids), from the table
+    materialized once per input version."""
+    table = materialize.clean_readings_table(
+        spark, tables.table_path(data_dir, "usage_raw"), tables.table_path(data_dir, "code_map"),
+        tables.read_usage_raw(spark, data_dir), tables.read_code_map(spark, data_dir))
+    return table.select(*cleaning.READING_COLUMNS, *keep)
 
 
 def site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,7 +350,8 @@ def _store(spark: SparkSession, table: str) -> str:
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, quarantine and store readings; return the stored rows."""
     snapshot = load.load_readings(spark, tables.read_usage_raw(spark, data_dir),
-                                  tables.read_code_map(spark, data_dir), _store(spark, "readings"))
+                                  tables.read_code_map(spark, data_dir), _store(spark, "readings"),
+                                  readings=readings(spark, data_dir))
     return store.read_snapshot(spark, snapshot).select(*cleaning.STORED_COLUMNS)
 
 

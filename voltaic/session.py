@@ -2,8 +2,10 @@
 
 The library never invents a machine-local folder. Tables a job writes go under
 ``spark.voltaic.storeDir`` when the session sets it, otherwise under the
-session's checkpoint folder (``spark.checkpoint.dir``), which a cluster points
-at shared storage. Lineage is cut with reliable checkpoints in that same folder.
+session's warehouse folder (``spark.sql.warehouse.dir``), which a cluster
+points at shared storage. Lineage is cut with reliable checkpoints in the
+folder named by ``spark.checkpoint.dir``, or under the store when that is
+unset.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
 }
 
@@ -36,33 +37,30 @@ def build_session(app_name: str = "voltaic", master: str | None = None,
     return builder.getOrCreate()
 
 
+def store_root(spark: SparkSession) -> str:
+    """Folder under which jobs write their tables."""
+    configured = spark.conf.get(STORE_CONF, None)
+    if configured:
+        return configured.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/voltaic"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the reliable checkpoint folder, adopting ``spark.checkpoint.dir``.
+    """Return the reliable checkpoint folder of the context.
 
-    Raises when neither the context nor the session names one: a job that cuts
-    lineage must write to shared storage the cluster chose, never to a local
-    temporary folder.
+    Adopts ``spark.checkpoint.dir`` when the context has none yet, and falls
+    back to a folder under the store root, which lies on the same shared
+    storage as the tables.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to shared storage")
-    sc.setCheckpointDir(configured)
+    sc.setCheckpointDir(configured or f"{store_root(spark)}/_checkpoints")
     return sc.getCheckpointDir()
 
 
-def store_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their tables."""
-    configured = spark.conf.get(STORE_CONF, None)
-    if configured:
-        return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/voltaic-store"
-
-
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the store root for one run of ``purpose``."""
     return f"{store_root(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"

@@ -39,9 +39,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than cores.
+
+    A Parquet file splits only at row-group boundaries, so a small delivery
+    can arrive as two or three splits and leave most cores idle during the
+    text parsing that follows. Such inputs are dealt round-robin to the
+    default parallelism; a large input, which already has more splits than
+    cores, is returned unchanged and never shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_usage_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed raw reading lines, the nine raw columns by name."""
-    return read_table(spark, data_dir, "usage_raw").select(*RAW_COLUMNS)
+    return spread(read_table(spark, data_dir, "usage_raw").select(*RAW_COLUMNS))
 
 
 def read_code_map(spark: SparkSession, data_dir: str) -> DataFrame:
