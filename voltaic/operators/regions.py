@@ -31,7 +31,8 @@ def region_pct_of_max(summary: DataFrame) -> DataFrame:
     largest = summary.agg(F.max("total_mw").alias("_largest"))
     return (summary.crossJoin(largest)
             .withColumn("pct_of_max", E.round_half_even_binary(E.ratio_pct("total_mw", "_largest"), 1))
-            .drop("_largest"))
+            .drop("_largest")
+            .orderBy(F.desc("total_mw"), "region"))
 
 
 def region_report_labels(readings: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def share_of_national(readings: DataFrame, k: int = 10) -> DataFrame:
     return (top_states(readings, k).crossJoin(national)
             .withColumn("share_pct", E.round_half_even_binary(
                 E.ratio_pct("total_mw", "total_consumption_mw"), 1))
-            .drop("total_consumption_mw"))
+            .drop("total_consumption_mw")
+            .orderBy("rank"))
 
 
 def top_state(readings: DataFrame) -> DataFrame:
