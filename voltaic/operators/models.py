@@ -40,20 +40,30 @@ def demand_forecast(readings: DataFrame, horizon_days: int = 90,
         daily = daily.where(F.col("reading_date") <= F.lit(train_end))
     epoch = F.lit(dt.date(2000, 1, 1))
     t = F.datediff("reading_date", epoch).cast("double")
-    daily = daily.withColumn("t", t)
-    fit = (daily.groupBy("state")
-           .agg(F.covar_pop("t", "daily_mw").alias("_cov"), F.var_pop("t").alias("_vt"),
-                F.avg("t").alias("_mt"), F.avg("daily_mw").alias("_my"),
-                F.max("reading_date").alias("last_day"), F.count(F.lit(1)).alias("train_days")))
-    fit = fit.select("state", "last_day", "train_days",
-                     F.coalesce(F.try_divide("_cov", "_vt"), F.lit(0.0)).alias("slope_mw_per_day"),
-                     "_mt", "_my")
-    fit = fit.withColumn("intercept_mw", F.col("_my") - F.col("slope_mw_per_day") * F.col("_mt")).drop("_mt", "_my")
+    daily = daily.withColumn("t", t).withColumn("month_num", F.month("reading_date"))
     trend = F.col("intercept_mw") + F.col("slope_mw_per_day") * F.col("t")
-    seasonal = (daily.join(fit, "state")
-                .where(trend > 0)
-                .groupBy("state", F.month("reading_date").alias("month_num"))
+
+    def fit_trend(frame: DataFrame, target) -> DataFrame:
+        fitted = (frame.groupBy("state")
+                  .agg(F.covar_pop("t", target).alias("_cov"), F.var_pop("t").alias("_vt"),
+                       F.avg("t").alias("_mt"), F.avg(target).alias("_my"),
+                       F.max("reading_date").alias("last_day"), F.count(F.lit(1)).alias("train_days")))
+        slope = F.coalesce(F.try_divide("_cov", "_vt"), F.lit(0.0))
+        return fitted.select("state", "last_day", "train_days", slope.alias("slope_mw_per_day"),
+                             (F.col("_my") - slope * F.col("_mt")).alias("intercept_mw"))
+
+    def season_of(fit: DataFrame) -> DataFrame:
+        return (daily.join(fit, "state").where(trend > 0)
+                .groupBy("state", "month_num")
                 .agg(F.avg(F.col("daily_mw") / trend).alias("season_factor")))
+
+    # Fit the trend, estimate month factors, then refit the trend on the
+    # deseasonalized values so the season does not bias the slope.
+    first = fit_trend(daily, F.col("daily_mw"))
+    deseasonalized = (daily.join(season_of(first), ["state", "month_num"], "left")
+                      .withColumn("_adj", F.col("daily_mw") / F.coalesce("season_factor", F.lit(1.0))))
+    fit = fit_trend(deseasonalized, F.col("_adj"))
+    seasonal = season_of(fit)
     future = fit.select("state", "last_day", "train_days", "slope_mw_per_day", "intercept_mw",
                         F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("_h"))
     future = future.withColumn("forecast_date", F.date_add("last_day", F.col("_h"))) \
