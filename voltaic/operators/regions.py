@@ -158,6 +158,11 @@ _REGION_SUMMARY_BODY = f"""
 
 REGION_SUMMARY_SQL = READINGS_SQL + _REGION_SUMMARY_BODY + "ORDER BY total_mw DESC, region"
 
+REGION_PCT_OF_MAX_SQL = READINGS_SQL + f""", s AS ({_REGION_SUMMARY_BODY})
+SELECT *, printf('%.1f', total_mw / nullif(max(total_mw) OVER (), 0) * 100)::DOUBLE AS pct_of_max
+FROM s ORDER BY total_mw DESC, region
+"""
+
 REGION_REPORT_LABELS_SQL = READINGS_SQL + f""", s AS ({_REGION_SUMMARY_BODY}),
 p AS (SELECT *, printf('%.1f', total_mw / nullif(max(total_mw) OVER (), 0) * 100)::DOUBLE AS pct_of_max FROM s)
 SELECT region, lower(region) AS region_slug, format('{{:,.0f}}', total_mw) || ' MW' AS total_label,

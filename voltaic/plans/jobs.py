@@ -110,6 +110,10 @@ def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return RG.region_summary(readings(spark, data_dir))
 
 
+def region_pct_of_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RG.region_pct_of_max(RG.region_summary(readings(spark, data_dir)))
+
+
 def region_report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return RG.region_report_labels(readings(spark, data_dir))
 
