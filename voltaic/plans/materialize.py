@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from voltaic.operators import cleaning
 from voltaic.session import store_root
 from voltaic.sources import store
+from voltaic.sources.tables import spread
 
 SIDE_COLUMNS = ("site_id", "received_at", "file_name")
 
@@ -43,7 +44,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 def write_clean_readings(spark: SparkSession, raw: DataFrame, code_map: DataFrame, root: str) -> str:
     """Clean the raw lines and write them as a new snapshot under ``root``."""
-    clean = cleaning.clean_readings(raw, code_map, keep=SIDE_COLUMNS)
+    clean = cleaning.clean_readings(spread(raw), code_map, keep=SIDE_COLUMNS)
     laid = (clean.withColumn("reading_year", F.year("reading_date"))
             .repartitionByRange("reading_date", "state", "usage_mw")
             .sortWithinPartitions("reading_date"))
