@@ -32,7 +32,7 @@ def readings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) ->
     materialized once per input version."""
     table = materialize.clean_readings_table(
         spark, tables.table_path(data_dir, "usage_raw"), tables.table_path(data_dir, "code_map"),
-        tables.read_usage_raw(spark, data_dir), tables.read_code_map(spark, data_dir))
+        lambda: (tables.read_usage_raw(spark, data_dir), tables.read_code_map(spark, data_dir)))
     return table.select(*cleaning.READING_COLUMNS, *keep)
 
 

@@ -16,9 +16,11 @@ no committed snapshot, and the next run writes a fresh one.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voltaic.operators import cleaning
 from voltaic.session import store_root
@@ -27,6 +29,13 @@ from voltaic.sources.tables import spread
 
 SIDE_COLUMNS = ("site_id", "received_at", "file_name")
 
+CLEAN_SCHEMA = T.StructType([
+    T.StructField("reading_date", T.DateType()), T.StructField("state", T.StringType()),
+    T.StructField("region", T.StringType()), T.StructField("usage_mw", T.DoubleType()),
+    T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
+    T.StructField("site_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("file_name", T.StringType()), T.StructField("reading_year", T.IntegerType())])
+
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Short hash of the paths' qualified names, sizes, file counts and
@@ -52,15 +61,18 @@ def write_clean_readings(spark: SparkSession, raw: DataFrame, code_map: DataFram
 
 
 def clean_readings_table(spark: SparkSession, raw_path: str, code_map_path: str,
-                         raw: DataFrame, code_map: DataFrame) -> DataFrame:
+                         inputs: Callable[[], tuple[DataFrame, DataFrame]]) -> DataFrame:
     """The clean readings of this input, written on first use and read after.
 
-    Columns: the reading columns, ``site_id``, ``received_at``, ``file_name``
-    and ``reading_year``.
+    ``inputs`` returns the raw lines and the code map; it is called only when
+    the table has to be built. Columns: the reading columns, ``site_id``,
+    ``received_at``, ``file_name`` and ``reading_year``.
     """
     key = input_fingerprint(spark, [raw_path, code_map_path])
     root = f"{store_root(spark)}/clean_readings/{key}"
     try:
-        return store.read_table(spark, root)
+        return store.read_table(spark, root, schema=CLEAN_SCHEMA)
     except FileNotFoundError:
-        return store.read_snapshot(spark, write_clean_readings(spark, raw, code_map, root))
+        raw, code_map = inputs()
+        return store.read_snapshot(spark, write_clean_readings(spark, raw, code_map, root),
+                                   schema=CLEAN_SCHEMA)

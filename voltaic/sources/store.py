@@ -85,10 +85,15 @@ def write_table(spark: SparkSession, df: DataFrame, root: str,
     return snapshot
 
 
-def read_table(spark: SparkSession, root: str, part: str = "data") -> DataFrame:
-    """Read the newest committed snapshot of a stored table."""
-    return spark.read.parquet(f"{latest_snapshot(spark, root)}/{part}")
+def read_table(spark: SparkSession, root: str, part: str = "data", schema=None) -> DataFrame:
+    """Read the newest committed snapshot of a stored table.
+
+    A known ``schema`` (partition columns included) spares reading file
+    footers to infer it.
+    """
+    return read_snapshot(spark, latest_snapshot(spark, root), part, schema)
 
 
-def read_snapshot(spark: SparkSession, snapshot: str, part: str = "data") -> DataFrame:
-    return spark.read.parquet(f"{snapshot}/{part}")
+def read_snapshot(spark: SparkSession, snapshot: str, part: str = "data", schema=None) -> DataFrame:
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{snapshot}/{part}")
