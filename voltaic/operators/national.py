@@ -47,8 +47,8 @@ def load_profile(readings: DataFrame) -> DataFrame:
                           F.max("reading_date").alias("last_date"),
                           F.count_distinct("state").alias("state_count"))
     regions = (readings.select("region").distinct()
-               .agg(F.sort_array(F.collect_list("region")).alias("regions")))
-    return totals.crossJoin(regions)
+               .agg(F.sort_array(F.collect_list("region"))))
+    return totals.select("*", regions.scalar().alias("regions"))
 
 
 def monthly_totals(readings: DataFrame) -> DataFrame:
@@ -123,10 +123,9 @@ def seasonal_pct_of_max(readings: DataFrame) -> DataFrame:
     """Each month-of-year mean as a percentage of the highest, from the rounded
     values, rounded to 1 decimal on the binary value with ties to even."""
     profile = seasonal_profile(readings)
-    peak = profile.agg(F.max("avg_mw").alias("_peak"))
-    return (profile.crossJoin(peak)
-            .select("month_name", "month_num", "avg_mw",
-                    E.round_half_even_binary(E.ratio_pct("avg_mw", "_peak"), 1).alias("pct_of_max"))
+    peak = profile.agg(F.max("avg_mw")).scalar()
+    return (profile.select("month_name", "month_num", "avg_mw",
+                           E.round_half_even_binary(E.ratio_pct("avg_mw", peak), 1).alias("pct_of_max"))
             .orderBy("month_num"))
 
 

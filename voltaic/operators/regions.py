@@ -28,10 +28,8 @@ def region_summary(readings: DataFrame) -> DataFrame:
 def region_pct_of_max(summary: DataFrame) -> DataFrame:
     """Adds ``pct_of_max``: region total over the largest total, percent, from
     the rounded totals, rounded to 1 decimal on the binary value."""
-    largest = summary.agg(F.max("total_mw").alias("_largest"))
-    return (summary.crossJoin(largest)
-            .withColumn("pct_of_max", E.round_half_even_binary(E.ratio_pct("total_mw", "_largest"), 1))
-            .drop("_largest")
+    largest = summary.agg(F.max("total_mw")).scalar()
+    return (summary.withColumn("pct_of_max", E.round_half_even_binary(E.ratio_pct("total_mw", largest), 1))
             .orderBy(F.desc("total_mw"), "region"))
 
 

@@ -41,11 +41,9 @@ def top_states(readings: DataFrame, k: int = 10) -> DataFrame:
 def share_of_national(readings: DataFrame, k: int = 10) -> DataFrame:
     """Top k states with their share of the rounded national total (all
     states), rounded to 1 decimal on the binary value."""
-    national = national_total(readings)
-    return (top_states(readings, k).crossJoin(national)
-            .withColumn("share_pct", E.round_half_even_binary(
-                E.ratio_pct("total_mw", "total_consumption_mw"), 1))
-            .drop("total_consumption_mw")
+    national = national_total(readings).scalar()
+    return (top_states(readings, k)
+            .withColumn("share_pct", E.round_half_even_binary(E.ratio_pct("total_mw", national), 1))
             .orderBy("rank"))
 
 
