@@ -55,6 +55,29 @@ def stream_of(spark, folder):
     return feeds.raw_line_stream(spark, f"{folder}/*", file_glob="*.parquet", max_files=1)
 
 
+# ------------------------------------------------------------ CSV exports
+
+def test_csv_export_is_read_by_column_name(spark, code_map, tmp_path):
+    from voltaic.sources.tables import read_raw_csv
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    # Made-up export with reordered columns, an extra column and text tokens.
+    (folder / "export.csv").write_text(
+        "Usage,Extra,Dates,Regions,States,longitude,latitude\n"
+        "12.5,x,1/4/2020,NR,AV,78.1,27.6\n"
+        "NA,y,02/04/2020,NR,AV,,\n")
+    raw = read_raw_csv(spark, str(folder))
+    assert raw.columns == ["file_name", "received_at", "site_id", "states", "regions",
+                           "latitude", "longitude", "dates", "usage"]
+    clean = cleaning.clean_readings(raw, code_map).collect()
+    assert [(r["reading_date"], r["state"], r["region"], r["usage_mw"], r["latitude"]) for r in clean] == [
+        (dt.date(2020, 4, 1), "Avelora", "Northern", 12.5, 27.6)]
+    assert cleaning.quarantine_lines(raw).first()["failed_rules"] == ["bad_usage"]
+    (folder / "broken.csv").write_text("Usage,Dates\n1,1/1/2020\n")
+    with pytest.raises(ValueError):
+        read_raw_csv(spark, str(folder / "broken.csv"))
+
+
 # ------------------------------------------------------------ snapshots and loads
 
 def test_failed_strict_load_keeps_previous_table(spark, code_map, tmp_path):
