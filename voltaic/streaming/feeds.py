@@ -131,21 +131,32 @@ MONTH_STATE_SCHEMA = T.StructType([
     T.StructField("s", T.DecimalType(38, 9)), T.StructField("n", T.LongType())])
 
 
-def monthly_totals_stream(stream: DataFrame, code_map: DataFrame, out_dir: str, checkpoint: str) -> None:
+def monthly_totals_stream(stream: DataFrame, code_map: DataFrame, out_dir: str, checkpoint: str,
+                          state_partitions: int = 16) -> None:
     """Running national totals per month, kept as streaming state.
 
     The state holds one exact sum and count per month and state (bounded by
     months times states), with no watermark: a late line updates the month it
     belongs to, however late it is. Each micro-batch writes the complete
     state, from which months, totals and distinct states follow.
+
+    A streaming query fixes its number of state partitions when it first
+    starts; ``state_partitions`` sizes it for this small state instead of the
+    session's shuffle width (a restart reuses whatever the checkpoint holds).
     """
+    spark = stream.sparkSession
     readings = cleaning.clean_readings(stream, code_map)
     state = (readings.groupBy(E.month_start("reading_date").alias("m"), "state")
              .agg(E.exact_sum("usage_mw").alias("s"), F.count(F.lit(1)).alias("n")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_dir, "month_state", batch_id)
-    _run(state.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        _run(state.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def monthly_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
