@@ -2,9 +2,8 @@
 
 ``clean_readings`` keeps every valid line (repeats included), expands state and
 region codes through ``code_map`` and types the values. It is narrow: a scan,
-expression evaluation and two broadcast lookups, with no shuffle, so every
-analytical query can start from raw lines at no more than the cost of reading
-them.
+one parse per line and two lookups against the small code map, broadcast
+after a size check, with no shuffle.
 
 ``assign_ids`` numbers rows 1..N in a total order without sending all rows to
 one task: a range-partitioned sort, a reliable checkpoint that fixes each row's
@@ -52,12 +51,6 @@ def expand_codes(frame: DataFrame, code_map: DataFrame, states: str = "states",
             .drop("_state_code", "_state_name", "_region_code", "_region_name"))
 
 
-def parse_lines(raw: DataFrame) -> DataFrame:
-    """Add the parsed date and usage to raw lines (null where a rule fails)."""
-    return raw.select("*", V.reading_date("dates").alias("reading_date"),
-                      V.usage_value("usage").alias("usage_mw"))
-
-
 def valid_lines(raw: DataFrame) -> DataFrame:
     """Raw lines passing every rule, with ``reading_date`` and ``usage_mw``.
 
