@@ -5,10 +5,11 @@ checks, code lookups). Analyses run many times over the same delivery, so the
 clean rows are written once to the store, keyed by a fingerprint of the input
 files, and every analysis reads that typed table instead of re-cleaning text.
 
-Layout: range partitioned by ``(reading_date, state, usage_mw)`` so a day
-holding a large share of all rows is still split across files, sorted by
-date within each file so date ranges skip row groups through Parquet
-statistics, and partitioned into ``reading_year`` folders. A changed input
+Layout: ``reading_year`` folders, each task's rows sorted by date so every
+row group covers a narrow date range and date filters skip row groups through
+Parquet statistics. The write keeps the scan's partitioning (no shuffle by
+key), so a day or state holding a large share of all rows cannot make one
+task or file larger than its input split. A changed input
 gives a new fingerprint and a new table; a run that dies while writing leaves
 no committed snapshot, and the next run writes a fresh one.
 """
@@ -55,8 +56,7 @@ def write_clean_readings(spark: SparkSession, raw: DataFrame, code_map: DataFram
     """Clean the raw lines and write them as a new snapshot under ``root``."""
     clean = cleaning.clean_readings(spread(raw), code_map, keep=SIDE_COLUMNS)
     laid = (clean.withColumn("reading_year", F.year("reading_date"))
-            .repartitionByRange("reading_date", "state", "usage_mw")
-            .sortWithinPartitions("reading_date"))
+            .sortWithinPartitions("reading_year", "reading_date"))
     return store.write_table(spark, laid, root, partition_by=("reading_year",))
 
 
