@@ -108,16 +108,36 @@ def gateway_arrival_latency(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     per_file = dated.groupBy("file_name", lag_days().alias("lag")).agg(F.count(F.lit(1)).alias("_n"))
     hist = (per_file.join(_file_gateways(manifest), "file_name")
             .groupBy("gateway", "lag").agg(F.sum("_n").alias("_n")))
-    upto = Window.partitionBy("gateway").orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy("gateway")
-    ranked = hist.select("gateway", "lag", "_n", F.sum("_n").over(upto).alias("_cum"),
+    return lag_profile(hist, "gateway")
+
+
+def site_arrival_latency(raw: DataFrame) -> DataFrame:
+    """Per site: lines with a valid date, exact median and 95th percentile
+    lag, worst lag and the share more than 30 days late, to find slow meters
+    rather than slow gateways."""
+    dated = raw.select("site_id", "received_at", V.reading_date("dates").alias("reading_date")) \
+        .where(F.col("reading_date").isNotNull() & F.col("site_id").isNotNull())
+    hist = dated.groupBy("site_id", lag_days().alias("lag")).agg(F.count(F.lit(1)).alias("_n"))
+    return lag_profile(hist, "site_id")
+
+
+def lag_profile(hist: DataFrame, key: str, late_after: int = 30) -> DataFrame:
+    """Lag statistics per ``key`` from a histogram of ``(key, lag, _n)``.
+
+    The histogram has one row per key and distinct lag, so the running count
+    that locates each percentile never holds a key's lines in one task.
+    """
+    upto = Window.partitionBy(key).orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = Window.partitionBy(key)
+    ranked = hist.select(key, "lag", "_n", F.sum("_n").over(upto).alias("_cum"),
                          F.sum("_n").over(total).alias("_total"))
-    return (ranked.groupBy("gateway")
+    return (ranked.groupBy(key)
             .agg(F.max("_total").alias("lines"),
                  F.min(F.when(2 * F.col("_cum") >= F.col("_total"), F.col("lag"))).cast("int").alias("median_lag_days"),
                  F.min(F.when(100 * F.col("_cum") >= 95 * F.col("_total"), F.col("lag"))).cast("int").alias("p95_lag_days"),
                  F.max("lag").cast("int").alias("max_lag_days"),
-                 (F.sum(F.when(F.col("lag") > 30, F.col("_n")).otherwise(0)) / F.max("_total")).alias("late_share")))
+                 (F.sum(F.when(F.col("lag") > late_after, F.col("_n")).otherwise(0)) / F.max("_total"))
+                 .alias("late_share")))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -202,3 +222,23 @@ SELECT gateway, max(total)::BIGINT AS lines,
        coalesce(sum(n) FILTER (WHERE lag > 30), 0)::DOUBLE / max(total) AS late_share
 FROM c GROUP BY gateway
 """
+
+SITE_ARRIVAL_LATENCY_SQL = r"""
+WITH d AS (
+    SELECT site_id, CAST(timezone('UTC', received_at) AS DATE) - CAST(try_strptime(dates, '%d/%m/%Y') AS DATE) AS lag
+    FROM usage_raw
+    WHERE site_id IS NOT NULL AND regexp_full_match(dates, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+      AND try_strptime(dates, '%d/%m/%Y') IS NOT NULL
+), h AS (
+    SELECT site_id, lag, count(*) AS n FROM d GROUP BY 1, 2
+), c AS (
+    SELECT *, sum(n) OVER (PARTITION BY site_id ORDER BY lag) AS cum, sum(n) OVER (PARTITION BY site_id) AS total
+    FROM h
+)
+SELECT site_id, max(total)::BIGINT AS lines,
+       CAST(min(lag) FILTER (WHERE 2 * cum >= total) AS INTEGER) AS median_lag_days,
+       CAST(min(lag) FILTER (WHERE 100 * cum >= 95 * total) AS INTEGER) AS p95_lag_days,
+       CAST(max(lag) AS INTEGER) AS max_lag_days,
+       coalesce(sum(n) FILTER (WHERE lag > 30), 0)::DOUBLE / max(total) AS late_share
+FROM c GROUP BY site_id
+"""

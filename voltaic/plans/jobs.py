@@ -263,6 +263,10 @@ def file_line_validity_by_gateway(spark: SparkSession, data_dir: str) -> DataFra
                                            tables.read_delivery_manifest(spark, data_dir))
 
 
+def site_arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.site_arrival_latency(tables.read_usage_raw(spark, data_dir))
+
+
 def gateway_arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.gateway_arrival_latency(tables.read_usage_raw(spark, data_dir),
                                      tables.read_delivery_manifest(spark, data_dir))
