@@ -62,25 +62,37 @@ def iterative_outlier_trimming(lines: DataFrame, threshold: float = 3.0,
 
     Each pass is one aggregation of per-site moments (combined map-side, so a
     site holding a third of all lines still spreads over many tasks) and one
-    join back to the lines; the lines are checkpointed between passes so the
-    lineage stays one pass deep. The loop ends when a pass drops nothing
-    anywhere; ``max_passes`` only guards against a runaway loop and raises.
+    join back to the lines. A site whose pass dropped nothing has converged:
+    its lines are set aside once and later passes touch only the sites still
+    dropping, so work shrinks with every pass. Lines are checkpointed between
+    passes so the lineage stays one pass deep. ``max_passes`` only guards
+    against a runaway loop and raises.
     """
     checkpoint_dir(lines.sparkSession)
-    state = lines.select("site_id", F.col("usage_mw").alias("v"),
-                         F.lit(None).cast("int").alias("dropped_in")).checkpoint(eager=True)
+    active = lines.select("site_id", F.col("usage_mw").alias("v"),
+                          F.lit(None).cast("int").alias("dropped_in")).checkpoint(eager=True)
+    settled = []
     for n in range(1, max_passes + 1):
-        kept = state.where(F.col("dropped_in").isNull())
+        kept = active.where(F.col("dropped_in").isNull())
         stats = kept.groupBy("site_id").agg(F.avg("v").alias("_mean"), F.stddev_pop("v").alias("_std"))
-        joined = state.join(stats, "site_id", "left")
         out = (F.col("dropped_in").isNull()
                & (F.abs(F.col("v") - F.col("_mean")) > F.lit(threshold) * F.col("_std")))
-        state = joined.select("site_id", "v", F.when(out, F.lit(n)).otherwise(F.col("dropped_in"))
-                              .alias("dropped_in")).checkpoint(eager=True)
-        if state.where(F.col("dropped_in") == n).limit(1).count() == 0:
+        marked = (active.join(stats, "site_id", "left")
+                  .select("site_id", "v", F.when(out, F.lit(n)).otherwise(F.col("dropped_in"))
+                          .alias("dropped_in"))
+                  .checkpoint(eager=True))
+        still = marked.where(F.col("dropped_in") == n).select("site_id").distinct()
+        if still.limit(1).count() == 0:
+            settled.append(marked)
             break
+        still = broadcast_if_small(still.checkpoint(eager=True))
+        settled.append(marked.join(still, "site_id", "left_anti"))
+        active = marked.join(still, "site_id", "left_semi")
     else:
         raise RuntimeError(f"trimming did not converge in {max_passes} passes")
+    state = settled[0]
+    for part in settled[1:]:
+        state = state.unionByName(part)
     return (state.groupBy("site_id")
             .agg(F.count(F.lit(1)).alias("initial_readings"),
                  F.count_if(F.col("dropped_in").isNull()).alias("kept_readings"),
