@@ -143,6 +143,16 @@ def test_incremental_load_resumes_without_loss_or_duplication(spark, code_map, t
     assert quarantined.count() == 1
 
 
+def test_replayed_batch_adds_nothing(spark, tmp_path):
+    out = str(tmp_path / "out")
+    rows = lines_frame(spark, FILES["f1.csv"])
+    feeds.write_batch(rows, out, "lines", 3)
+    feeds.write_batch(rows, out, "lines", 3)  # the same micro-batch, replayed
+    uncommitted = f"{out}/lines/batch=4"
+    rows.write.parquet(uncommitted)  # written but never committed: not visible
+    assert feeds.read_batches(spark, out, "lines", RAW_SCHEMA).count() == 3
+
+
 def test_upsert_keeps_latest_value_in_any_merge_order(spark, code_map, tmp_path):
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     land(spark, landing, ["f1.csv", "f2.csv", "f3.csv"])

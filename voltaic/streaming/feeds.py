@@ -7,9 +7,9 @@ checkpoint folder, so a restarted query resumes after the last committed
 micro-batch.
 
 Sinks are ``foreachBatch`` writers that put each micro-batch's output in its
-own ``batch=<id>`` folder, replacing only that folder: a micro-batch replayed
-after a failure rewrites the same rows instead of adding them twice. Tables
-are read back as the union of their batch folders (or, for complete-mode
+own ``batch=<id>`` folder with a commit marker: a micro-batch replayed after a
+failure finds its folder committed and adds nothing twice. Tables are read
+back as the union of their committed batch folders (or, for complete-mode
 state, the newest one).
 """
 
@@ -41,29 +41,44 @@ def _batch_path(root: str, table: str, batch_id: int) -> str:
 
 
 def write_batch(frame: DataFrame, root: str, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows, replacing only that batch's own folder."""
-    frame.write.mode("overwrite").parquet(_batch_path(root, table, batch_id))
+    """Write one micro-batch's rows to its own folder, exactly once.
+
+    A replayed micro-batch whose folder is already committed is skipped. A
+    folder left by a failed attempt holds no data files (the file committer
+    publishes files only when the write job commits), so the replay writes
+    into it; nothing is deleted. The commit marker goes last.
+    """
+    spark = frame.sparkSession
+    path = _batch_path(root, table, batch_id)
+    if store.exists(spark, f"{path}/{store.MARKER}"):
+        return
+    frame.write.mode("append").parquet(path)
+    store.commit(spark, path)
+
+
+def _committed_batches(spark: SparkSession, root: str, table: str) -> list[tuple[int, str]]:
+    path = f"{root.rstrip('/')}/{table}"
+    out = []
+    for name in store.list_children(spark, path):
+        if name.startswith("batch=") and store.exists(spark, f"{path}/{name}/{store.MARKER}"):
+            out.append((int(name.split("=", 1)[1]), f"{path}/{name}"))
+    return sorted(out)
 
 
 def read_batches(spark: SparkSession, root: str, table: str, schema: T.StructType,
                  below: int | None = None) -> DataFrame:
-    """Union of a table's batch folders (those below ``below`` if given)."""
-    path = f"{root.rstrip('/')}/{table}"
-    names = [n for n in store.list_children(spark, path) if n.startswith("batch=")]
-    if below is not None:
-        names = [n for n in names if int(n.split("=", 1)[1]) < below]
-    if not names:
+    """Union of a table's committed batch folders (those below ``below`` if given)."""
+    paths = [p for b, p in _committed_batches(spark, root, table) if below is None or b < below]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{path}/{n}" for n in names])
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def read_newest_batch(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    path = f"{root.rstrip('/')}/{table}"
-    names = [n for n in store.list_children(spark, path) if n.startswith("batch=")]
-    if not names:
+    batches = _committed_batches(spark, root, table)
+    if not batches:
         return spark.createDataFrame([], schema)
-    newest = max(names, key=lambda n: int(n.split("=", 1)[1]))
-    return spark.read.schema(schema).parquet(f"{path}/{newest}")
+    return spark.read.schema(schema).parquet(batches[-1][1])
 
 
 def _run(writer, checkpoint: str) -> None:
