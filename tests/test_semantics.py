@@ -75,6 +75,25 @@ def test_date_rule(spark, dates, valid):
     assert got == valid
 
 
+def test_date_rule_agrees_with_the_calendar(spark):
+    import random
+    rng = random.Random(11)
+    texts, expected = [], []
+    for _ in range(3000):
+        day, month = rng.randint(0, 32), rng.randint(0, 13)
+        year = rng.choice([1900, 1996, 2000, 2019, 2020, 2100, 2400, rng.randint(1, 9999)])
+        d = f"{day:02d}" if rng.random() < 0.5 else str(day)
+        m = f"{month:02d}" if rng.random() < 0.5 else str(month)
+        texts.append(f"{d}/{m}/{year:04d}")
+        try:
+            expected.append(dt.date(year, month, day))
+        except ValueError:
+            expected.append(None)
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, dates string")
+    got = {r["i"]: r["d"] for r in frame.select("i", cleaning.V.reading_date("dates").alias("d")).collect()}
+    assert [got[i] for i in range(len(texts))] == expected
+
+
 @pytest.mark.parametrize("usage, valid", [
     ("12.5", True), (" 42 ", True), ("-3", True), ("0", True), ("12.123456789", True),
     ("12.", False), ("12..5", False), ("1,204.5", False), ("NA", False), ("NaN", False),
