@@ -105,6 +105,29 @@ def test_usage_rule(spark, usage, valid):
     assert row["bad"] == (not valid)
 
 
+def test_usage_rule_agrees_with_a_plain_decimal_pattern(spark):
+    import random
+    import re
+    rng = random.Random(5)
+    alphabet = "0123456789.- ,eE+a"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 7))) for _ in range(3000)]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, usage string")
+    got = {r["i"]: r["bad"] for r in frame.select(
+        "i", cleaning.V.rule_flags()["bad_usage"].alias("bad")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == (re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text.strip(" ")) is None), text
+
+
+def test_binary_rounding_agrees_with_python_on_random_values(spark):
+    import random
+    rng = random.Random(9)
+    values = [round(rng.uniform(-500, 500), rng.randint(1, 4)) for _ in range(2000)]
+    values += [k / 20 for k in range(-200, 200)]  # many exact halves at one decimal
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    got = {r["i"]: r["r"] for r in frame.select("i", E.round_half_even_binary("x", 1).alias("r")).collect()}
+    assert [got[i] for i in range(len(values))] == [round(v, 1) + 0.0 for v in values]
+
+
 def test_failed_rules_are_sorted_and_lines_kept(spark):
     lines = [("UP", "NR", "1", "2", "31/02/2020", "x"), (None, None, None, None, "01/01/2020", "1"),
              ("UP", "NR", "NA", None, "01/01/2020", "1")]
