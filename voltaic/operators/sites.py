@@ -152,10 +152,12 @@ def state_centroids(registry: DataFrame) -> DataFrame:
 def state_daily_from_sites(latest: DataFrame, registry: DataFrame) -> DataFrame:
     """Per registry state, region and day: total of the current site values
     and the number of sites summed."""
+    # ``latest`` holds one row per site and day and the registry one row per
+    # site, so counting rows counts distinct sites without a distinct step.
     reg = _registry(registry, F.col("state").alias("reg_state"), F.col("region").alias("reg_region"))
     joined = latest.select("site_id", "reading_date", "usage_mw").join(reg, "site_id")
     return (joined.groupBy("reg_state", "reg_region", "reading_date")
-            .agg(E.exact_sum("usage_mw").alias("_sum"), F.count_distinct("site_id").alias("sites"))
+            .agg(E.exact_sum("usage_mw").alias("_sum"), F.count(F.lit(1)).alias("sites"))
             .select(F.col("reg_state").alias("state"), F.col("reg_region").alias("region"), "reading_date",
                     E.to_double("_sum").alias("total_mw"), "sites"))
 
