@@ -129,6 +129,8 @@ def test_binary_rounding_agrees_with_python_on_random_values(spark):
 
 
 def test_failed_rules_are_sorted_and_lines_kept(spark):
+    # Made-up broken lines: an impossible day with junk usage, missing names,
+    # and an unreadable coordinate.
     lines = [("UP", "NR", "1", "2", "31/02/2020", "x"), (None, None, None, None, "01/01/2020", "1"),
              ("UP", "NR", "NA", None, "01/01/2020", "1")]
     raw = raw_frame(spark, lines)
@@ -142,6 +144,7 @@ def test_failed_rules_are_sorted_and_lines_kept(spark):
 
 def test_code_expansion_is_exact(spark):
     code_map = spark.createDataFrame(GOLDEN_CODES, "code string, kind string, full_name string")
+    # Made-up spellings: lower case, a trailing space, an unknown code.
     lines = [("up", "nr", None, None, "01/01/2020", "1"), ("UP ", "XX", None, None, "01/01/2020", "1"),
              ("UPX", "NR", None, None, "01/01/2020", "1"), ("UP", "NR", None, None, "01/01/2020", "1")]
     got = sorted(as_tuples(cleaning.clean_readings(raw_frame(spark, lines), code_map), "state", "region"))
