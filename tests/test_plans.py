@@ -29,6 +29,15 @@ def test_no_pair_producing_joins(spark, small_dir, name):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+def test_spread_only_shuffles_small_inputs(spark):
+    from voltaic.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+
+
 @pytest.mark.parametrize("name", MONTH_FILTERED)
 def test_month_ranges_reach_the_scan(spark, small_dir, name):
     plan = executed_plan(getattr(jobs, name)(spark, small_dir))
