@@ -1,11 +1,11 @@
 """Session settings and the locations jobs write to.
 
 The library never invents a machine-local folder. Tables a job writes go under
-``spark.voltaic.storeDir`` when the session sets it, otherwise under the
-session's warehouse folder (``spark.sql.warehouse.dir``), which a cluster
-points at shared storage. Lineage is cut with reliable checkpoints in the
-folder named by ``spark.checkpoint.dir``, or under the store when that is
-unset.
+``spark.voltaic.storeDir`` when the session sets it, otherwise in the shared
+folder named by ``spark.checkpoint.dir``, otherwise under the session's
+warehouse folder (``spark.sql.warehouse.dir``). Lineage is cut with reliable
+checkpoints in the ``spark.checkpoint.dir`` folder, or under the store when
+that is unset.
 """
 
 from __future__ import annotations
@@ -38,10 +38,15 @@ def build_session(app_name: str = "voltaic", master: str | None = None,
 
 
 def store_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their tables."""
+    """Folder under which jobs write their tables: ``spark.voltaic.storeDir``,
+    else a folder in the shared ``spark.checkpoint.dir``, else one in the
+    warehouse folder."""
     configured = spark.conf.get(STORE_CONF, None)
     if configured:
         return configured.rstrip("/")
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        return shared.rstrip("/") + "/voltaic-store"
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/voltaic"
 
 
