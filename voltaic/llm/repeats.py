@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltaic.llm.anchors import MAX_UNITS, find_blocks, prefix_sums, span_hashes
+from voltaic.llm.anchors import MAX_UNITS, find_blocks, mixed, prefix_sums, span_hashes
 from voltaic.llm.stages import saved
 from voltaic.llm.units import BYTE_VALUES, slices, word_bounds, word_hashes
 
-BLOCKS = "row_key long, start int, count int, lead int, anchor long, content long"
+BLOCKS = "row_key long, start int, count int, anchor long, content long"
 WINDOWS = "row_key long, start int, known boolean, anchor long, content long"
 
 
@@ -53,19 +53,21 @@ def _list_blocks(batches: Iterator[pa.RecordBatch], unit: str, width: int, gram:
                                     width, gram)
                 start = found.start + low
                 row = np.searchsorted(ends, start, side="right")
+                # Blocks are alike if their units, extent and anchor place are.
+                content = mixed(found.content + mixed((found.lead << 32 | found.count).astype(np.uint64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[piece.first_row + row]), pa.array((start - begins[row]).astype(np.int32)),
-                     pa.array(found.count.astype(np.int32)), pa.array(found.lead.astype(np.int32)),
-                     pa.array(found.anchor.view(np.int64)), pa.array(found.content.view(np.int64))],
-                    ["row_key", "start", "count", "lead", "anchor", "content"])
+                     pa.array(found.count.astype(np.int32)),
+                     pa.array(found.anchor.view(np.int64)), pa.array(content.view(np.int64))],
+                    ["row_key", "start", "count", "anchor", "content"])
 
 
 def _list_windows(batches: Iterator[pa.RecordBatch], unit: str, width: int):
     """Hash each window of the blocks listed beside a text."""
     for batch in batches:
         keys = batch.column(0).to_numpy(zero_copy_only=False)
-        blocks = batch.column(2)
-        for piece in slices(batch.column(1)):
+        blocks = batch.column(3)
+        for piece in slices(batch.column(2)):
             length, ends, read = _units(piece, unit)
             begins = np.append(0, ends[:-1])
             own = blocks.slice(piece.first_row, len(ends))
@@ -93,28 +95,28 @@ def _list_windows(batches: Iterator[pa.RecordBatch], unit: str, width: int):
 def repeated_spans(docs: DataFrame, text: str, unit: str, width: int, gram: int) -> DataFrame:
     """Places of all windows of ``width`` units that occur at least twice.
 
-    ``docs`` comes from ``keyed``. Returns one row per document with a repeat:
-    ``row_key`` and ``spans``, an array of (start, count) runs of window starts.
+    ``docs`` has ``row_key``, ``row`` and the text without nulls. Returns one
+    row per document with a repeat: ``row_key`` and ``spans``, an array of
+    (start, count) runs of window starts.
     """
-    texts = docs.select("row_key", text)
-    blocks = saved(texts.mapInArrow(partial(_list_blocks, unit=unit, width=width, gram=gram), BLOCKS))
-    whole = ["anchor", "lead", "count", "content"]
-    contents = blocks.groupBy(*whole).agg(
-        F.count("*").alias("n"), F.min(F.struct("row_key", "start")).alias("first"))
-    split = (blocks.groupBy("anchor").agg(
-        F.min(F.struct("lead", "count", "content")).alias("low"),
-        F.max(F.struct("lead", "count", "content")).alias("high"))
-        .where("low != high").select("anchor"))
-    repeated = blocks.join(contents.where("n > 1").select(*whole), whole, "left_semi")
-    unclear = (contents.join(split, "anchor", "left_semi")
+    blocks = docs.select("row_key", text).mapInArrow(partial(_list_blocks, unit=unit, width=width, gram=gram), BLOCKS)
+    # Listing the blocks again is cheaper than storing those that stand alone.
+    anchors = blocks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    shared = saved(blocks.join(anchors, "anchor", "left_semi"))
+    contents = shared.groupBy("anchor", "content").agg(
+        F.count("*").alias("n"), F.min(F.struct("row_key", "start", "count")).alias("first"))
+    whole = shared.join(contents.where("n > 1"), ["anchor", "content"], "left_semi")
+    differing = contents.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    unclear = (contents.join(differing, "anchor", "left_semi")
                .groupBy(F.col("first.row_key").alias("row_key"))
-               .agg(F.collect_list(F.struct("first.start", "count", "anchor", (F.col("n") > 1).alias("known")))
+               .agg(F.collect_list(F.struct("first.start", "first.count", "anchor", (F.col("n") > 1).alias("known")))
                     .alias("blocks")))
-    windows = saved(texts.join(unclear, "row_key").select("row_key", text, "blocks")
-                    .mapInArrow(partial(_list_windows, unit=unit, width=width), WINDOWS))
+    # The texts are shuffled as for the final cut, so that Spark does it once.
+    windows = (docs.join(unclear, "row_key").select("row_key", "row", text, "blocks")
+               .mapInArrow(partial(_list_windows, unit=unit, width=width), WINDOWS))
     twice = windows.groupBy("anchor", "content").agg(F.count("*").alias("n")).where("n > 1")
     edges = windows.where("not known").join(twice, ["anchor", "content"], "left_semi")
-    spans = repeated.select("row_key", "start", "count").unionByName(
+    spans = whole.select("row_key", "start", "count").unionByName(
         edges.select("row_key", "start", F.lit(1).alias("count")))
     return spans.groupBy("row_key").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
@@ -155,11 +157,10 @@ def without_repeats(docs: DataFrame, text: str, key: str, unit: str, width: int,
     these replace input columns of the same names.
     """
     own = ["n_units", "n_removed", "n_spans", "kept"]
-    rows = keyed(docs, text, key)
-    spans = repeated_spans(rows, text, unit, width, gram)
     others = [c for c in docs.columns if c != text and c not in own]
-    packed = (rows.select("row_key", F.struct(*others).alias("row"), text).join(spans, "row_key", "left")
-              .select("row", text, "spans"))
+    rows = keyed(docs, text, key).select("row_key", F.struct(*others).alias("row"), text)
+    spans = repeated_spans(rows, text, unit, width, gram)
+    packed = rows.join(spans, "row_key", "left").select("row", text, "spans")
     schema = (packed.select("row").schema.add("n_units", "long").add("n_removed", "long")
               .add("n_spans", "long").add("kept", "binary"))
     return packed.mapInArrow(partial(_cut, unit=unit, width=width), schema).select("row.*", *own)
