@@ -134,7 +134,7 @@ def similar_texts(texts: DataFrame, words: int = SHINGLE_WORDS, similarity: floa
                   .distinct())
     wanted = pairs.select("node").unionByName(pairs.select(F.col("other").alias("node"))).distinct()
     sets = saved(texts.mapInArrow(partial(_region_sets, words=words), "node long, regions array<int>")
-                 .join(wanted, "node", "left_semi").dropDuplicates(["node"]))
+                 .join(wanted.hint("merge"), "node", "left_semi").dropDuplicates(["node"]))
     both = (pairs.join(sets, "node")
             .join(sets.select(F.col("node").alias("other"), F.col("regions").alias("others")), "other"))
     shared = F.size(F.array_intersect("regions", "others"))

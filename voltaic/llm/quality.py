@@ -3,7 +3,7 @@
 The model is an interpolated modified Kneser-Ney n-gram model over classes of
 UTF-8 bytes, so it covers every language and any text. All trusted documents
 are counted, in shards that Spark adds up. There are 64 classes, so the model
-never has more than 64**4 entries (64 MB) and can go to every task; documents
+never has more than 64**3 entries (1 MB) and can go to every task; documents
 are then scored where they are read, without a shuffle.
 """
 
@@ -21,7 +21,7 @@ from voltaic.llm.stages import saved
 from voltaic.llm.units import Slice, slices
 from voltaic.sources.tables import read_table
 
-CLASSES, ORDER = 64, 4
+CLASSES, ORDER = 64, 3
 QUANTILE = 0.99
 MARGIN = 1.25
 MIN_EVIDENCE = 12.0
