@@ -14,13 +14,13 @@ import base64
 import hashlib
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +32,12 @@ from voltaic.sources.tables import read_table
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # How the vocabulary's authors part texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 8 << 20
-SHARD_BYTES = 32 << 20
+# A coarser split at the same white space. No merge crosses it, and the parts
+# come out alike when one of its words is split by itself.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WORDS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+BLOCK_BYTES = 4 << 20
+SHARD_BYTES = 16 << 20
 
 
 @lru_cache(1)
@@ -57,10 +61,9 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 def _blocks(batch: pa.RecordBatch, column: int, shards: int):
     """For each block of texts: its first row, id, words by shard, and the words of each text."""
-    find = regex.compile(SPLIT).findall
     for piece in slices(batch.column(column), BLOCK_BYTES):
         data = piece.data.tobytes()
-        texts = [find(data[a:b].decode()) for a, b in zip(piece.offsets, piece.offsets[1:])]
+        texts = [WORDS.findall(data[a:b].decode()) for a, b in zip(piece.offsets, piece.offsets[1:])]
         owned: dict[int, list[str]] = {}
         for word in dict.fromkeys(w for words in texts for w in words):
             owned.setdefault(zlib.crc32(word.encode()) % shards, []).append(word)

@@ -142,9 +142,10 @@ def classify(docs: DataFrame, labels: DataFrame, text: str = "text", key: str =
     model = train(rows.select(key, text).join(trusted, key, "left_semi"), text)
     scores = saved(with_perplexity(rows.select(key, language, text), model, text).drop(text))
     limits = language_limits(scores, trusted, key=key, language=language)
+    # One short row for each language, so the texts need not be shuffled for it.
     excess = F.coalesce(F.octet_length(text), F.lit(0)) * F.log(F.col("perplexity") / F.col("max_perplexity"))
     return (with_perplexity(rows, model, text)
-            .join(limits, F.col(language).eqNullSafe(F.col("_language")), "left").drop("_language")
+            .join(F.broadcast(limits), F.col(language).eqNullSafe(F.col("_language")), "left").drop("_language")
             .withColumn("keep", F.coalesce(excess < MIN_EVIDENCE, F.lit(True))))
 
 
