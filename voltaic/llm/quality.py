@@ -139,7 +139,7 @@ def classify(docs: DataFrame, labels: DataFrame, text: str = "text", key: str =
     """
     trusted = labels.where("quality = 1").select(key).distinct()
     rows = docs.drop("perplexity", "max_perplexity", "keep")
-    model = train(rows.select(key, text).join(trusted, key, "left_semi"), text)
+    model = train(rows.select(key, text).join(trusted.hint("merge"), key, "left_semi"), text)
     scores = saved(with_perplexity(rows.select(key, language, text), model, text).drop(text))
     limits = language_limits(scores, trusted, key=key, language=language)
     # One short row for each language, so the texts need not be shuffled for it.
