@@ -18,6 +18,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # come out alike when one of its words is split by itself.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-BLOCK_BYTES = 4 << 20
+WHITE = re.compile(rf"[{SPACE}]")
+BLOCK_BYTES = 2 << 20
 SHARD_BYTES = 16 << 20
 
 
@@ -47,6 +49,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+@lru_cache(1)
+def read_encoder(path: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=read_ranks(path), special_tokens={})
+
+
 def ranks_path(folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
@@ -90,16 +97,30 @@ def _list_places(batches: Iterator[pa.RecordBatch], shards: int):
                  pa.array(places, pa.binary())], ["row", "block", "places"])
 
 
+def encode_words(encode, words: list[str]) -> dict[str, list[int]]:
+    """Ids of each word; words without white space go to the encoder as lines
+    of one text, which is many times faster than a call for each."""
+    solid = [w for w in words if not WHITE.match(w[-1])]
+    known = {w: encode(w) for w in words if WHITE.match(w[-1])}
+    ids, line_end = encode("\n".join(solid)), encode("\n")[0]
+    ends = np.append(np.flatnonzero(np.array(ids, np.int64) == line_end), len(ids)).tolist()
+    start = 0
+    for word, end in zip(solid, ends):
+        known[word] = ids[start:end]
+        start = end + 1
+    return known
+
+
 def _encode_words(requests: pa.Table, path: str) -> pa.Table:
     """Encode each distinct word of one shard and answer every block."""
-    encode = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=read_ranks(path),
-                               special_tokens={}).encode_ordinary
+    encode = read_encoder(path).encode_ordinary
     known: dict[str, list[int]] = {}
     answers = []
     for packed in requests["words"]:
-        ids = [known[w] if w in known else known.setdefault(w, encode(w))
-               for w in json.loads(zlib.decompress(packed.as_py()))]
-        answers.append(_packed([len(ids), *map(len, ids), *(i for word in ids for i in word)]))
+        words = json.loads(zlib.decompress(packed.as_py()))
+        known |= encode_words(encode, [w for w in words if w not in known])
+        ids = [known[w] for w in words]
+        answers.append(_packed([len(ids), *map(len, ids), *chain.from_iterable(ids)]))
     return pa.table({"block": requests["block"], "shard": requests["shard"], "ids": pa.array(answers, pa.binary())})
 
 
@@ -151,11 +172,12 @@ def encode(docs: DataFrame, text: str = "text", tokenizers: str | None = None) -
             .select("row.*", "ids"))
 
 
-def _decode(batches: Iterator[pa.RecordBatch], path: str):
+def _decode(batches: Iterator[pa.RecordBatch], path: str, keep_ids: bool = False):
     tokens = {rank: token for token, rank in read_ranks(path).items()}
     for batch in batches:
         texts = [b"".join(map(tokens.__getitem__, ids.as_py() or ())) for ids in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["row", "decoded"])
+        ids = {"ids": batch.column(1)} if keep_ids else {}
+        yield pa.RecordBatch.from_pydict({"row": batch.column(0), "decoded": pa.array(texts, pa.binary())} | ids)
 
 
 def decode(encoded: DataFrame, ids: str = "ids", tokenizers: str | None = None) -> DataFrame:
@@ -170,17 +192,18 @@ def decode(encoded: DataFrame, ids: str = "ids", tokenizers: str | None = None)
     return packed.mapInArrow(partial(_decode, path=ranks_path(tokenizers)), schema).select("row.*", "decoded")
 
 
-def _id_bytes(batches: Iterator[pa.RecordBatch]):
-    """Digest of each id list as little-endian 32-bit integers."""
-    for batch in batches:
-        digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4").tobytes()).hexdigest() for ids in batch.column(3)]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(digests, pa.string())],
-                                         ["doc_id", "n_tokens", "decoded_sha256", "ids_sha256"])
+def _digests(batches: Iterator[pa.RecordBatch], path: str):
+    """Decode each id list, and digest it as little-endian 32-bit integers."""
+    for batch in _decode(batches, path, keep_ids=True):
+        digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4").tobytes()).hexdigest() for ids in batch.column(2)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([len(ids) for ids in batch.column(2)], pa.int64()), batch.column(1),
+             pa.array(digests, pa.string())], ["doc_id", "n_tokens", "decoded", "ids_sha256"])
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the text decoded from them."""
-    both = decode(encode(read_table(spark, data_dir, "documents").select("doc_id", "text")))
-    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"), "ids").mapInArrow(
-        _id_bytes, "doc_id long, n_tokens long, decoded_sha256 string, ids_sha256 string")
+    encoded = encode(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    decoded = encoded.select("doc_id", "ids").mapInArrow(
+        partial(_digests, path=ranks_path(None)), "doc_id long, n_tokens long, decoded binary, ids_sha256 string")
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
