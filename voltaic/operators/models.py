@@ -58,10 +58,11 @@ def demand_forecast(readings: DataFrame, horizon_days: int = 90,
                 .agg(F.avg(F.col("daily_mw") / trend).alias("season_factor")))
 
     # Fit the trend, estimate month factors, then refit the trend on the
-    # deseasonalized values so the season does not bias the slope.
+    # deseasonalized values so the season does not bias the slope. A month of
+    # zeros has factor 0 and stays as it is.
     first = fit_trend(daily, F.col("daily_mw"))
     deseasonalized = (daily.join(season_of(first), ["state", "month_num"], "left")
-                      .withColumn("_adj", F.col("daily_mw") / F.coalesce("season_factor", F.lit(1.0))))
+                      .withColumn("_adj", F.col("daily_mw") / F.coalesce(F.nullif("season_factor", F.lit(0.0)), F.lit(1.0))))
     fit = fit_trend(deseasonalized, F.col("_adj"))
     seasonal = season_of(fit)
     future = fit.select("state", "last_day", "train_days", "slope_mw_per_day", "intercept_mw",

@@ -9,6 +9,8 @@ mergeable sketches.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,8 +56,7 @@ def state_daily_anomalies(readings: DataFrame, threshold: float = 3.0) -> DataFr
             .where(F.abs("z") > threshold))
 
 
-def iterative_outlier_trimming(lines: DataFrame, threshold: float = 3.0,
-                               max_passes: int = 100) -> DataFrame:
+def iterative_outlier_trimming(lines: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Per site: drop readings farther than ``threshold`` standard deviations
     from the mean of the kept readings, pass after pass, until a pass drops
     nothing; report counts, passes with drops and the trimmed mean.
@@ -65,17 +66,19 @@ def iterative_outlier_trimming(lines: DataFrame, threshold: float = 3.0,
     join back to the lines. A site whose pass dropped nothing has converged:
     its lines are set aside once and later passes touch only the sites still
     dropping, so work shrinks with every pass. Lines are checkpointed between
-    passes so the lineage stays one pass deep. ``max_passes`` only guards
-    against a runaway loop and raises.
+    passes so the lineage stays one pass deep. Every pass but the last drops a
+    reading, so the passes end. A site whose kept readings are all equal drops
+    none, whatever rounding does to their mean.
     """
     checkpoint_dir(lines.sparkSession)
     active = lines.select("site_id", F.col("usage_mw").alias("v"),
                           F.lit(None).cast("int").alias("dropped_in")).checkpoint(eager=True)
     settled = []
-    for n in range(1, max_passes + 1):
+    for n in itertools.count(1):
         kept = active.where(F.col("dropped_in").isNull())
-        stats = kept.groupBy("site_id").agg(F.avg("v").alias("_mean"), F.stddev_pop("v").alias("_std"))
-        out = (F.col("dropped_in").isNull()
+        stats = kept.groupBy("site_id").agg(F.avg("v").alias("_mean"), F.stddev_pop("v").alias("_std"),
+                                             (F.min("v") < F.max("v")).alias("_varied"))
+        out = (F.col("dropped_in").isNull() & F.col("_varied")
                & (F.abs(F.col("v") - F.col("_mean")) > F.lit(threshold) * F.col("_std")))
         marked = (active.join(stats, "site_id", "left")
                   .select("site_id", "v", F.when(out, F.lit(n)).otherwise(F.col("dropped_in"))
@@ -88,8 +91,6 @@ def iterative_outlier_trimming(lines: DataFrame, threshold: float = 3.0,
         still = broadcast_if_small(still.checkpoint(eager=True))
         settled.append(marked.join(still, "site_id", "left_anti"))
         active = marked.join(still, "site_id", "left_semi")
-    else:
-        raise RuntimeError(f"trimming did not converge in {max_passes} passes")
     state = settled[0]
     for part in settled[1:]:
         state = state.unionByName(part)
