@@ -78,6 +78,24 @@ def test_csv_export_is_read_by_column_name(spark, code_map, tmp_path):
         read_raw_csv(spark, str(folder / "broken.csv"))
 
 
+def test_csv_files_bind_columns_by_their_own_header(spark, code_map, tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    # Made-up exports: other column orders, a quoted line break, missing-value spellings.
+    (folder / "a.csv").write_text("Dates,States,Regions,Usage,latitude,longitude\n1/4/2020,AV,NR,1.5,2,3\n")
+    (folder / "b.csv").write_text('longitude,Usage,Regions,latitude,States,Dates\n3,2.5,NR,2,"A, ""b""\nc",2/4/2020\n'
+                                  "3,4,NR,2,NA,3/4/2020\n")
+    stored = jobs.load_readings_from_csv(spark, str(folder), code_map).orderBy("id").collect()
+    assert [(r["id"], r["state"], r["region"], r["usage_mw"], r["latitude"], r["longitude"]) for r in stored] == [
+        (1, "Avelora", "Northern", 1.5, 2.0, 3.0), (2, 'A, "b"\nc', "Northern", 2.5, 2.0, 3.0)]
+
+
+def test_summary_is_written_to_the_given_path(spark, small_dir, tmp_path):
+    path = str(tmp_path / "summary")
+    given = jobs.summary_json_export(spark, small_dir, path).first()["json"]
+    assert spark.read.text(path).first()["value"] == given
+
+
 # ------------------------------------------------------------ snapshots and loads
 
 def test_failed_strict_load_keeps_previous_table(spark, code_map, tmp_path):
@@ -143,14 +161,48 @@ def test_incremental_load_resumes_without_loss_or_duplication(spark, code_map, t
     assert quarantined.count() == 1
 
 
-def test_replayed_batch_adds_nothing(spark, tmp_path):
+def test_replayed_batch_adds_nothing(spark, tmp_path, monkeypatch):
     out = str(tmp_path / "out")
     rows = lines_frame(spark, FILES["f1.csv"])
-    feeds.write_batch(rows, out, "lines", 3)
-    feeds.write_batch(rows, out, "lines", 3)  # the same micro-batch, replayed
-    uncommitted = f"{out}/lines/batch=4"
-    rows.write.parquet(uncommitted)  # written but never committed: not visible
+    feeds.write_batch({"lines": rows}, out, 3)
+    feeds.write_batch({"lines": rows}, out, 3)  # the same micro-batch, replayed
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        # The run stops after the data is written and before the marker is.
+        stopped.setattr(store, "touch", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt()))
+        feeds.write_batch({"lines": rows}, out, 4)
     assert feeds.read_batches(spark, out, "lines", RAW_SCHEMA).count() == 3
+    feeds.write_batch({"lines": rows}, out, 4)
+    assert feeds.read_batches(spark, out, "lines", RAW_SCHEMA).count() == 6
+
+
+def test_registered_streams_read_part_files_and_resume(spark, code_map, tmp_path):
+    data = str(tmp_path / "data")
+    code_map.write.parquet(f"{data}/code_map.parquet")
+    lines_frame(spark, FILES["f1.csv"] + FILES["f2.csv"]).repartition(2).write.parquet(f"{data}/usage_raw.parquet")
+    assert jobs.incremental_load_by_file(spark, data).count() == 5
+    assert jobs.incremental_load_by_file(spark, data).count() == 5  # nothing new
+    lines_frame(spark, FILES["f3.csv"]).coalesce(1).write.mode("append").parquet(f"{data}/usage_raw.parquet")
+    assert jobs.incremental_load_by_file(spark, data).count() == 7
+    current = {(r["site_id"], r["reading_date"].day): r["usage_mw"]
+               for r in jobs.upsert_latest_readings(spark, data).collect()}
+    assert current == {(1, 1): 12.5, (2, 1): 0.0, (1, 2): 7.0}
+    # Loads of three days; the second restates site 1's value.
+    summary = {r["load_date"].day: tuple(r)[1:] for r in jobs.readings_data_quality_summary(spark, data).collect()}
+    assert summary == {2: (3, 3, 0, 1, 0), 3: (3, 2, 1, 0, 1), 10: (2, 2, 0, 0, 0)}
+
+
+def test_clean_table_follows_replaced_nested_files(spark, code_map, tmp_path):
+    data = tmp_path / "data"
+    code_map.write.parquet(f"{data}/code_map.parquet")
+    nested = data / "usage_raw.parquet" / "day=1"
+    line = FILES["f1.csv"][0][:-1]
+    lines_frame(spark, [(*line, "10")]).coalesce(1).write.parquet(str(nested))
+    assert jobs.national_total(spark, str(data)).first()[0] == 10
+    part = next(nested.glob("*.parquet"))
+    lines_frame(spark, [(*line, "20")]).coalesce(1).write.parquet(str(tmp_path / "new"))
+    part.write_bytes(next((tmp_path / "new").glob("*.parquet")).read_bytes())
+    next(nested.glob(".*.parquet.crc")).write_bytes(next((tmp_path / "new").glob(".*.parquet.crc")).read_bytes())
+    assert jobs.national_total(spark, str(data)).first()[0] == 20
 
 
 def test_upsert_keeps_latest_value_in_any_merge_order(spark, code_map, tmp_path):
@@ -184,7 +236,7 @@ def test_state_day_totals_split_late_lines(spark, code_map, tmp_path):
     got = {(r["state"], r["reading_date"].day): (r["accepted"], r["total_mw"], r["dropped_late"])
            for r in feeds.state_day_totals_table(spark, out).collect()}
     assert got == {("Avelora", 1): (5, 23.0, 0), ("Avelora", 2): (0, None, 2)}
-    assert spark.read.parquet(f"{out}/late").count() == 2
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{out}/late").count() == 2
 
 
 def test_monthly_totals_stream_equals_batch(spark, small_dir):

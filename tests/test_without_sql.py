@@ -241,13 +241,24 @@ def test_site_anomaly_scores_rank_an_injected_spike_first(spark):
     assert top["reading_date"] == rows[100][1]
 
 
+def test_site_with_few_days_can_score_high(spark):
+    rows = [(1, dt.date(2020, 1, day), 10.0 + day % 2) for day in range(1, 60 // 2)]
+    rows += [(2, dt.date(2020, 1, 1), 10.0), (2, dt.date(2020, 1, 2), 10.5), (2, dt.date(2020, 1, 3), 90.0),
+             (3, dt.date(2020, 1, 1), 5.0)]
+    lines = spark.createDataFrame(rows + rows[:1], "site_id long, reading_date date, usage_mw double")
+    scores = models.site_anomaly_scores(lines).orderBy(F.desc("anomaly_score")).collect()
+    assert len(scores) == len(rows) + 1
+    assert (scores[0]["site_id"], scores[0]["usage_mw"]) == (2, 90.0)
+    assert [r["anomaly_score"] for r in scores if r["site_id"] == 3] == [0.0]
+
+
 def test_models_run_on_landed_tables(spark, small_dir):
     forecast = jobs.demand_forecast(spark, small_dir)
     assert forecast.count() > 0 and forecast.where(F.col("forecast_mw").isNull()).count() == 0
     clusters = jobs.load_shape_clusters(spark, small_dir)
     assert clusters.count() == jobs.readings(spark, small_dir).select("state").distinct().count()
     scores = jobs.site_anomaly_model(spark, small_dir)
-    assert scores.count() == jobs.latest_site_values(spark, small_dir).count()
+    assert scores.count() == jobs.site_lines(spark, small_dir).count()
 
 
 def test_missing_day_imputation_interpolates(spark):

@@ -32,7 +32,7 @@ def reading_date(dates: str | Column = "dates") -> Column:
     """Parse ``d/m/yyyy`` text strictly; null for anything else.
 
     The shape is checked with a regular expression and the calendar with
-    integer arithmetic (month 1-12, day within the month, leap years), and
+    integer arithmetic (year from 1, month 1-12, day within the month, leap years), and
     ``make_date`` runs only on valid parts. This avoids a pattern formatter per
     row, which costs several times more.
     """
@@ -43,7 +43,7 @@ def reading_date(dates: str | Column = "dates") -> Column:
     leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
     month_days = (F.when(month == 2, F.when(leap, 29).otherwise(28))
                   .when(month.isin(4, 6, 9, 11), 30).otherwise(31))
-    valid = text.rlike(DATE_PATTERN) & month.between(1, 12) & (day >= 1) & (day <= month_days)
+    valid = text.rlike(DATE_PATTERN) & (year >= 1) & month.between(1, 12) & (day >= 1) & (day <= month_days)
     return F.when(valid, F.make_date(year, month, day))
 
 

@@ -2,8 +2,8 @@
 
 ``clean_readings`` keeps every valid line (repeats included), expands state and
 region codes through ``code_map`` and types the values. It is narrow: a scan,
-one parse per line and two lookups against the small code map, broadcast
-after a size check, with no shuffle.
+one parse per line and two lookups in the code map, which Spark broadcasts when
+it measures it as small.
 
 ``assign_ids`` numbers rows 1..N in a total order without sending all rows to
 one task: a range-partitioned sort, a reliable checkpoint that fixes each row's
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions import validation as V
-from voltaic.operators.joins import small_enough
 from voltaic.session import checkpoint_dir
 
 READING_COLUMNS = ("reading_date", "state", "region", "usage_mw", "latitude", "longitude")
@@ -24,11 +23,11 @@ ID_ORDER = ("reading_date", "region", "state", "usage_mw", "latitude", "longitud
 STORED_COLUMNS = ("id",) + READING_COLUMNS + ("reading_year",)
 
 
-def code_lookup(code_map: DataFrame, kind: str, key: str, value: str, broadcast: bool) -> DataFrame:
-    """``code -> full_name`` pairs of one kind (codes are unique in the map)."""
-    pairs = code_map.where(F.col("kind") == kind).select(
-        F.col("code").alias(key), F.col("full_name").alias(value))
-    return F.broadcast(pairs) if broadcast else pairs
+def code_lookup(code_map: DataFrame, kind: str, key: str, value: str) -> DataFrame:
+    """``code -> full_name`` pairs of one kind; the smallest name of a repeated
+    code, so that no line is multiplied."""
+    return (code_map.where(F.col("kind") == kind).groupBy(F.col("code").alias(key))
+            .agg(F.min("full_name").alias(value)))
 
 
 def expand_codes(frame: DataFrame, code_map: DataFrame, states: str = "states",
@@ -36,13 +35,9 @@ def expand_codes(frame: DataFrame, code_map: DataFrame, states: str = "states",
     """Add ``state`` and ``region``: the full name where the raw value equals a
     code of that kind exactly (case, spaces and Unicode form matter), else the
     raw value unchanged.
-
-    The map's size is checked once (a metadata count on Parquet); a bounded
-    map is broadcast to both lookups, a large one is joined by shuffle.
     """
-    small = small_enough(code_map)
-    state_codes = code_lookup(code_map, "state", "_state_code", "_state_name", small)
-    region_codes = code_lookup(code_map, "region", "_region_code", "_region_name", small)
+    state_codes = code_lookup(code_map, "state", "_state_code", "_state_name")
+    region_codes = code_lookup(code_map, "region", "_region_code", "_region_name")
     return (frame
             .join(state_codes, F.col(states) == F.col("_state_code"), "left")
             .join(region_codes, F.col(regions) == F.col("_region_code"), "left")

@@ -111,22 +111,31 @@ def load_shape_clusters(readings: DataFrame, k: int = 4, seed: int = 7) -> DataF
     return model.transform(vectors).select("state", F.col("cluster").cast("int").alias("cluster"), *names)
 
 
-def site_anomaly_scores(latest: DataFrame, registry: DataFrame | None = None) -> DataFrame:
-    """Score every site-day by how far it lies from the site's usual level on
-    that weekday: ``|usage - mean| / std`` of the site's values on the same
-    weekday. Registry capacity, where known, adds usage as a share of it."""
-    wd = E.weekday_number("reading_date")
-    keyed = latest.select("site_id", "reading_date", "usage_mw", wd.alias("weekday_num"))
-    norms = keyed.groupBy("site_id", "weekday_num").agg(
-        F.avg("usage_mw").alias("expected_mw"), F.stddev_pop("usage_mw").alias("_std"),
-        F.count(F.lit(1)).alias("history_days"))
-    scored = keyed.join(norms, ["site_id", "weekday_num"])
-    score = F.when(F.col("_std") > 0, F.abs(F.col("usage_mw") - F.col("expected_mw")) / F.col("_std")) \
-        .otherwise(F.lit(0.0))
-    out = scored.select("site_id", "reading_date", "usage_mw", "expected_mw", "history_days",
-                        score.alias("anomaly_score"))
+def site_anomaly_scores(lines: DataFrame, registry: DataFrame | None = None, pull: float = 4.0) -> DataFrame:
+    """Score every reading by its distance from the site's usual level.
+
+    The level is the mean of the site's other readings on that weekday, drawn
+    towards the mean of all its other readings as if ``pull`` of them fell on
+    the weekday, which steadies sites with few days. The distance counts in
+    standard deviations of the other readings, of at least 1% of the level. A
+    reading never shapes its own pattern; a site's only reading scores 0.
+    Repeats and restated values are readings too. Registry capacity, where
+    known, adds usage as a share of it.
+    """
+    x, n, n_day = F.col("usage_mw"), F.col("_n"), F.col("_n_day")
+    keyed = lines.select("site_id", "reading_date", "usage_mw", E.weekday_number("reading_date").alias("_day"))
+    day = keyed.groupBy("site_id", "_day").agg(F.count("*").alias("_n_day"), F.avg(x).alias("_mean_day"))
+    site = keyed.groupBy("site_id").agg(F.count("*").alias("_n"), F.avg(x).alias("_mean"), F.var_pop(x).alias("_var"))
+    others = F.try_divide(n * F.col("_mean") - x, n - 1)
+    level = (n_day * F.col("_mean_day") - x + pull * others) / (n_day - 1 + pull)
+    variance = F.try_divide(n * F.col("_var") - (x - F.col("_mean")) ** 2 * F.try_divide(n, n - 1), n - 1)
+    spread = F.greatest(F.sqrt(F.greatest(variance, F.lit(0.0))), 0.01 * F.abs(level), F.lit(1e-9))
+    out = (keyed.join(day, ["site_id", "_day"]).join(site, "site_id")
+           .select("site_id", "reading_date", "usage_mw", level.alias("expected_mw"),
+                   (n - 1).alias("history_readings"),
+                   F.coalesce(F.abs(x - level) / spread, F.lit(0.0)).alias("anomaly_score")))
     if registry is not None:
-        cap = registry.select("site_id", "capacity_mw")
-        out = out.join(cap, "site_id", "left").withColumn(
-            "capacity_share", F.try_divide(F.col("usage_mw"), F.col("capacity_mw"))).drop("capacity_mw")
+        capacity = registry.groupBy("site_id").agg(F.max("capacity_mw").alias("_capacity"))
+        out = (out.join(capacity, "site_id", "left")
+               .withColumn("capacity_share", F.try_divide(x, "_capacity")).drop("_capacity"))
     return out

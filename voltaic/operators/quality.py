@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from voltaic.functions import expressions as E
 from voltaic.functions import validation as V
 from voltaic.operators.cleaning import rule_counts_by
-from voltaic.operators.joins import broadcast_if_small
 from voltaic.sources.tables import RAW_COLUMNS
 
 
@@ -77,13 +76,13 @@ def code_mapping_coverage(raw: DataFrame, code_map: DataFrame) -> DataFrame:
         F.struct(F.lit("state").alias("kind"), F.col("states").alias("raw_value")),
         F.struct(F.lit("region").alias("kind"), F.col("regions").alias("raw_value")))).alias("v"))
     counts = values.groupBy("v.kind", "v.raw_value").agg(F.count(F.lit(1)).alias("lines"))
-    codes = broadcast_if_small(code_map.groupBy("kind", "code").agg(F.min("full_name").alias("mapped_to")))
+    codes = code_map.groupBy("kind", "code").agg(F.min("full_name").alias("mapped_to"))
     joined = counts.join(codes, (counts.kind == codes.kind) & (counts.raw_value == codes.code), "left")
     return joined.select(counts.kind, counts.raw_value, codes.mapped_to, counts.lines)
 
 
 def _file_gateways(manifest: DataFrame) -> DataFrame:
-    return broadcast_if_small(manifest.groupBy("file_name").agg(F.min("gateway").alias("gateway")))
+    return manifest.groupBy("file_name").agg(F.min("gateway").alias("gateway"))
 
 
 def file_line_validity_by_gateway(raw: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -140,6 +139,36 @@ def lag_profile(hist: DataFrame, key: str, late_after: int = 30) -> DataFrame:
                  .alias("late_share")))
 
 
+def load_quality(raw: DataFrame) -> DataFrame:
+    """Per daily load (UTC day of arrival): lines, valid and quarantined lines,
+    and copies beyond the first of lines equal in every column."""
+    copies = (raw.withColumn("load_date", E.utc_date("received_at")).withColumn("_valid", V.is_valid())
+              .groupBy("load_date", "_valid", *raw.columns).agg(F.count("*").alias("n")))
+    return copies.groupBy("load_date").agg(
+        F.sum("n").alias("lines"), F.sum(F.when(F.col("_valid"), F.col("n")).otherwise(0)).alias("valid_lines"),
+        F.sum(F.when(F.col("_valid"), 0).otherwise(F.col("n"))).alias("quarantined_lines"),
+        F.sum(F.col("n") - 1).alias("repeated_lines"))
+
+
+def restated_by_load(lines: DataFrame) -> DataFrame:
+    """Per daily load, site lines whose usage differs from the value that held
+    for their site and day after all earlier loads."""
+    values = (lines.withColumn("load_date", E.utc_date("received_at"))
+              .groupBy("site_id", "reading_date", "load_date", "usage_mw")
+              .agg(F.count("*").alias("n"), F.max("received_at").alias("at")))
+    before = (Window.partitionBy("site_id", "reading_date").orderBy(F.unix_date("load_date"))
+              .rangeBetween(Window.unboundedPreceding, -1))
+    held = F.max(F.struct("at", "usage_mw")).over(before)["usage_mw"]
+    return (values.withColumn("held", held).where(F.col("held") != F.col("usage_mw"))
+            .groupBy("load_date").agg(F.sum("n").alias("restated_lines")))
+
+
+def readings_data_quality_summary(raw: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per daily load, to follow the health of the feed: ``raw`` holds
+    the landed lines, ``lines`` the clean ones with a site."""
+    return load_quality(raw).join(restated_by_load(lines), "load_date", "left").fillna(0, ["restated_lines"])
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _RAW_FLAGS_SQL = r"""

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from voltaic.functions import expressions as E
 from voltaic.operators.cleaning import READINGS_SQL
-from voltaic.operators.joins import broadcast_if_small
 
 SPAN_START = dt.date(2019, 1, 1)
 SPAN_END = dt.date(2020, 12, 31)
@@ -95,7 +94,7 @@ def missing_day_imputation(latest: DataFrame) -> DataFrame:
 
 
 def _registry(registry: DataFrame, *columns: str) -> DataFrame:
-    return broadcast_if_small(registry.select("site_id", *columns))
+    return registry.select("site_id", *columns)
 
 
 def readings_before_service(lines: DataFrame, registry: DataFrame) -> DataFrame:
@@ -180,7 +179,7 @@ def daily_reporting_completeness(lines: DataFrame, registry: DataFrame,
     events = (reg.select("state", active_from.alias("reading_date"))
               .where(F.col("reading_date") <= last)
               .groupBy("state", "reading_date").agg(F.count(F.lit(1)).alias("_new")))
-    site_state = broadcast_if_small(reg.select("site_id", F.col("state").alias("_site_state")))
+    site_state = reg.select("site_id", F.col("state").alias("_site_state"))
     reported = (lines.where((F.col("reading_date") >= first) & (F.col("reading_date") <= last))
                 .select("site_id", "reading_date").distinct()
                 .join(site_state, "site_id")

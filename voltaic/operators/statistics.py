@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from voltaic.functions import expressions as E
 from voltaic.functions import periods as P
 from voltaic.operators.cleaning import READINGS_SQL, assign_ids
-from voltaic.operators.joins import broadcast_if_small
 from voltaic.session import checkpoint_dir
 
 QUANTILES = (50, 90, 99)  # percent
@@ -88,7 +87,7 @@ def iterative_outlier_trimming(lines: DataFrame, threshold: float = 3.0) -> Data
         if still.limit(1).count() == 0:
             settled.append(marked)
             break
-        still = broadcast_if_small(still.checkpoint(eager=True))
+        still = still.checkpoint(eager=True)
         settled.append(marked.join(still, "site_id", "left_anti"))
         active = marked.join(still, "site_id", "left_semi")
     state = settled[0]
@@ -121,7 +120,7 @@ def usage_percentiles_by_region_month(readings: DataFrame) -> DataFrame:
                                                 F.min("_pos").alias("_first"))
     targets = groups.select("region", "_m", "readings", "_first",
                             *[_target_rank(F.col("readings"), q).alias(f"_r{q}") for q in QUANTILES])
-    joined = ranked.join(broadcast_if_small(targets), ["region", "_m"])
+    joined = ranked.join(targets, ["region", "_m"])
     rank = F.col("_pos") - F.col("_first") + 1
     picked = joined.where(rank.isin(F.col("_r50"), F.col("_r90"), F.col("_r99")))
     return (picked.groupBy("region", "_m", "readings")
@@ -158,7 +157,7 @@ def approx_distinct_sites_by_state_month(lines: DataFrame, lg_k: int = 12,
            .agg(F.count(F.lit(1)).alias("readings"),
                 F.hll_sketch_estimate(F.hll_sketch_agg("site_id", lg_k)).alias("_est")))
     small = est.where(F.col("_est") <= exact_below).select("state", "_m")
-    exact = (keyed.join(broadcast_if_small(small), ["state", "_m"], "left_semi")
+    exact = (keyed.join(small, ["state", "_m"], "left_semi")
              .select("state", "_m", "site_id").distinct()
              .groupBy("state", "_m").agg(F.count(F.lit(1)).alias("_exact")))
     return (est.join(exact, ["state", "_m"], "left")

@@ -9,6 +9,8 @@ runs, exports, streams) write under the session's store root
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -363,6 +365,23 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_snapshot(spark, snapshot).select(*cleaning.STORED_COLUMNS)
 
 
+def load_readings_from_csv(spark: SparkSession, csv_path: str, code_map: DataFrame) -> DataFrame:
+    """Load one CSV file, or a folder of them, as the new stored readings.
+
+    Prints the profile of the load and returns the stored rows.
+    """
+    snapshot = load.load_readings(spark, tables.read_raw_csv(spark, csv_path), code_map, _store(spark, "readings"))
+    stored = store.read_snapshot(spark, snapshot).select(*cleaning.STORED_COLUMNS)
+    N.load_profile(stored).show(truncate=False)
+    return stored
+
+
+def readings_data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the line counts of every daily load."""
+    summary = Q.readings_data_quality_summary(tables.read_usage_raw(spark, data_dir), site_lines(spark, data_dir))
+    return store.read_snapshot(spark, store.write_table(spark, summary, _store(spark, "data_quality")))
+
+
 def load_readings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-or-nothing load; returns the failing-line count per rule.
 
@@ -408,9 +427,9 @@ def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.insights_report(readings(spark, data_dir))
 
 
-def summary_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the dashboard as one JSON text file and return it."""
-    path = run_folder(spark, "summary_json")
+def summary_json_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the dashboard as JSON text to the new folder ``path`` and return it."""
+    path = path or run_folder(spark, "summary_json")
     reports.summary_json(dashboard_summary(spark, data_dir)).coalesce(1).write.text(path)
     return spark.read.text(path).withColumnRenamed("value", "json")
 
@@ -430,42 +449,53 @@ def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ streams
 
 def _usage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lines as a stream: a folder of part files, or one single file."""
+    path = tables.table_path(data_dir, "usage_raw")
+    if store.is_folder(spark, path):
+        return feeds.raw_line_stream(spark, path)
     return feeds.raw_line_stream(spark, data_dir, file_glob="usage_raw.parquet")
 
 
-def _stream_run(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    root = run_folder(spark, purpose)
+def _stream_run(spark: SparkSession, purpose: str, data_dir: str) -> tuple[str, str]:
+    """Lasting table and progress folders of one stream over one source, so that
+    the next call goes on where the last one stopped. Changed cleaning rules or
+    codes, or a single source file that was replaced, start anew."""
+    path = tables.table_path(data_dir, "usage_raw")
+    whole = [] if store.is_folder(spark, path) else [path]
+    version = materialize.input_fingerprint(spark, [tables.table_path(data_dir, "code_map"), *whole])
+    source = hashlib.sha256(f"{path}|{version}".encode()).hexdigest()[:24]
+    root = f"{_store(spark, purpose)}/{source}"
     return f"{root}/tables", f"{root}/checkpoint"
 
 
 def incremental_load_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ckpt = _stream_run(spark, "incremental_load")
+    out, ckpt = _stream_run(spark, "incremental_load", data_dir)
     feeds.incremental_load(_usage_stream(spark, data_dir), tables.read_code_map(spark, data_dir), out, ckpt)
     return feeds.loaded_readings(spark, out)
 
 
 def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ckpt = _stream_run(spark, "upsert_latest")
+    out, ckpt = _stream_run(spark, "upsert_latest", data_dir)
     feeds.upsert_latest(_usage_stream(spark, data_dir), tables.read_code_map(spark, data_dir), out, ckpt)
     return feeds.current_site_values(spark, out)
 
 
 def streaming_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ckpt = _stream_run(spark, "monthly_totals")
+    out, ckpt = _stream_run(spark, "monthly_totals", data_dir)
     feeds.monthly_totals_stream(_usage_stream(spark, data_dir), tables.read_code_map(spark, data_dir),
                                 out, ckpt)
     return feeds.monthly_totals_table(spark, out)
 
 
 def streaming_state_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ckpt = _stream_run(spark, "state_day_totals")
+    out, ckpt = _stream_run(spark, "state_day_totals", data_dir)
     feeds.state_day_totals_stream(_usage_stream(spark, data_dir), tables.read_code_map(spark, data_dir),
                                   out, ckpt)
     return feeds.state_day_totals_table(spark, out)
 
 
 def streaming_zero_usage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ckpt = _stream_run(spark, "zero_usage_alerts")
+    out, ckpt = _stream_run(spark, "zero_usage_alerts", data_dir)
     feeds.zero_usage_alerts_stream(_usage_stream(spark, data_dir), tables.read_code_map(spark, data_dir),
                                    out, ckpt)
     return feeds.zero_usage_alerts_table(spark, out)
@@ -482,5 +512,5 @@ def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MD.site_anomaly_scores(latest_site_values(spark, data_dir),
+    return MD.site_anomaly_scores(site_lines(spark, data_dir),
                                   tables.read_site_registry(spark, data_dir))

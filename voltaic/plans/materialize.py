@@ -17,12 +17,14 @@ no committed snapshot, and the next run writes a fresh one.
 from __future__ import annotations
 
 import hashlib
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltaic.functions import validation
 from voltaic.operators import cleaning
 from voltaic.session import store_root
 from voltaic.sources import store
@@ -38,18 +40,18 @@ CLEAN_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("reading_year", T.IntegerType())])
 
 
+def rules_version() -> str:
+    """Hash of the code that cleans a line, so that changed rules clean anew."""
+    return hashlib.sha256("".join(map(inspect.getsource, (cleaning, validation))).encode()).hexdigest()
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Short hash of the paths' qualified names, sizes, file counts and
-    modification times (from file-system metadata, not the data)."""
-    parts = []
-    for path in paths:
-        fs, hpath = store._jvm_path(spark, path)
-        status = fs.getFileStatus(hpath)
-        summary = fs.getContentSummary(hpath)
-        parts.append("|".join(str(x) for x in (
-            fs.makeQualified(hpath).toString(), summary.getLength(), summary.getFileCount(),
-            status.getModificationTime())))
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
+    """Short hash of the cleaning rules and of every input file's path, length
+    and modification time. Only file metadata is read, and Spark adds it up."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file")))
+    state = files.agg(F.count("file"), F.sum("file")).first()
+    return hashlib.sha256("|".join([*paths, *map(str, state), rules_version()]).encode()).hexdigest()[:24]
 
 
 def write_clean_readings(spark: SparkSession, raw: DataFrame, code_map: DataFrame, root: str) -> str:

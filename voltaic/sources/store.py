@@ -35,6 +35,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _jvm_path(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs, hpath = _jvm_path(spark, path)
     fs.create(hpath, False).close()

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltaic.session import checkpoint_dir
+
 RAW_COLUMNS = ("file_name", "received_at", "site_id", "states", "regions",
                "latitude", "longitude", "dates", "usage")
 
@@ -30,6 +32,10 @@ RAW_SCHEMA = T.StructType([
 CSV_COLUMNS = {"States": "states", "Regions": "regions", "latitude": "latitude",
                "longitude": "longitude", "Dates": "dates", "Usage": "usage"}
 
+# Spellings of a missing value in CSV exports.
+MISSING_TEXT = ("NA", "N/A", "n/a", "#N/A", "#NA", "#N/A N/A", "<NA>", "NaN", "nan", "-NaN", "-nan",
+                "NULL", "null", "None", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -74,22 +80,34 @@ def read_delivery_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_name", "gateway", "received_at", "declared_rows")
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read header CSV exports as raw lines.
+def read_raw_csv(spark: SparkSession, path: str, max_columns: int = 100) -> DataFrame:
+    """Read one header CSV file, or a folder of them, as raw lines.
 
-    Every field is read as text (no inference, so ``NA`` or ``1/4/2020`` stay
-    as sent), columns are bound by header name, and the result has the raw
-    schema: ``file_name`` is the source file and ``received_at`` its
-    modification time. A missing path or column raises.
+    Columns bind by the header of each file, so files may order them
+    differently; others are ignored. Every field is text as sent, but an empty
+    one or a spelling of ``MISSING_TEXT`` is null. ``file_name`` is the source
+    file and ``received_at`` its modification time. A missing path raises, and so
+    does a file that lacks a column among its first ``max_columns``. A repeated header line is no reading and is left out.
     """
-    frame = (spark.read.option("header", True).option("inferSchema", False)
-             .option("mode", "PERMISSIVE").csv(path))
-    missing = [c for c in CSV_COLUMNS if c not in frame.columns]
-    if missing:
-        raise ValueError(f"CSV lacks columns {missing}")
-    return frame.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.lit(None).cast("bigint").alias("site_id"),
-        *[F.col(f"`{src}`").alias(dst) for src, dst in CSV_COLUMNS.items()],
-    ).select(*RAW_COLUMNS)
+    fields = [f"c{i}" for i in range(max_columns)]
+    lines = (spark.read.schema(", ".join(f"{c} string" for c in fields))
+             .options(header=False, multiLine=True, quote='"', escape='"').csv(path)
+             .select(F.col("_metadata.file_path").alias("file_name"),
+                     F.col("_metadata.file_modification_time").alias("received_at"),
+                     F.array(*fields).alias("fields"), F.monotonically_increasing_id().alias("line")))
+    # One task reads a file from its start, so its first line has the least number.
+    checkpoint_dir(spark)
+    headers = lines.groupBy("file_name").agg(F.min_by("fields", "line").alias("header")).checkpoint()
+    needed = F.array(*map(F.lit, CSV_COLUMNS))
+    lacking = headers.select("file_name", F.array_except(needed, "header").alias("missing")).where("size(missing) > 0")
+    for file_name, missing in lacking.take(1):
+        raise ValueError(f"{file_name} lacks columns {missing}")
+
+    def field(name: str):
+        text = F.get("fields", (F.array_position("header", name) - 1).cast("int"))
+        return F.when(~text.isin("", *MISSING_TEXT), text)
+
+    return (lines.join(headers, "file_name").where(F.col("fields") != F.col("header"))
+            .select("file_name", "received_at", F.lit(None).cast("bigint").alias("site_id"),
+                    *[field(src).alias(dst) for src, dst in CSV_COLUMNS.items()])
+            .select(*RAW_COLUMNS))

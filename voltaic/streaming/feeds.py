@@ -6,15 +6,16 @@ whole, so a delivery is committed whole or not at all. Progress lives in the
 checkpoint folder, so a restarted query resumes after the last committed
 micro-batch.
 
-Sinks are ``foreachBatch`` writers that put each micro-batch's output in its
-own ``batch=<id>`` folder with a commit marker: a micro-batch replayed after a
-failure finds its folder committed and adds nothing twice. Tables are read
-back as the union of their committed batch folders (or, for complete-mode
-state, the newest one).
+Sinks are ``foreachBatch`` writers. Every attempt at a micro-batch writes all its
+tables to folders of its own, and one marker then names the attempt that counts:
+a micro-batch commits whole, and what a stopped attempt left behind is never
+read. Tables are the union of their committed folders.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,8 @@ from voltaic.operators.sites import latest_site_readings
 from voltaic.sources import store
 from voltaic.sources.tables import RAW_SCHEMA
 
+COMMITS = "commits"
+
 
 def raw_line_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                     max_files: int = 1) -> DataFrame:
@@ -36,51 +39,36 @@ def raw_line_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.pa
             .parquet(source_dir))
 
 
-def _batch_path(root: str, table: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{table}/batch={batch_id}"
+def _committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """The attempt that counts for each finished micro-batch."""
+    return {int(name.split(".")[0]): name for name in store.list_children(spark, f"{root}/{COMMITS}")}
 
 
-def write_batch(frame: DataFrame, root: str, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, exactly once.
+def write_batch(tables: dict[str, DataFrame], root: str, batch_id: int) -> None:
+    """Write one micro-batch's tables so that it counts exactly once.
 
-    A replayed micro-batch whose folder is already committed is skipped. A
-    folder left by a failed attempt holds no data files (the file committer
-    publishes files only when the write job commits), so the replay writes
-    into it; nothing is deleted. The commit marker goes last.
+    A micro-batch that is replayed after its marker was set adds nothing; one
+    that stopped before is written anew.
     """
-    spark = frame.sparkSession
-    path = _batch_path(root, table, batch_id)
-    if store.exists(spark, f"{path}/{store.MARKER}"):
+    spark = next(iter(tables.values())).sparkSession
+    if batch_id in _committed(spark, root):
         return
-    frame.write.mode("append").parquet(path)
-    store.commit(spark, path)
-
-
-def _committed_batches(spark: SparkSession, root: str, table: str) -> list[tuple[int, str]]:
-    path = f"{root.rstrip('/')}/{table}"
-    out = []
-    for name in store.list_children(spark, path):
-        if name.startswith("batch=") and store.exists(spark, f"{path}/{name}/{store.MARKER}"):
-            out.append((int(name.split("=", 1)[1]), f"{path}/{name}"))
-    return sorted(out)
+    attempt = f"{batch_id:010d}.{uuid.uuid4().hex}"
+    for name, frame in tables.items():
+        frame.write.parquet(f"{root}/{name}/{attempt}")
+    store.touch(spark, f"{root}/{COMMITS}/{attempt}")
 
 
 def read_batches(spark: SparkSession, root: str, table: str, schema: T.StructType,
                  below: int | None = None) -> DataFrame:
-    """Union of a table's committed batch folders (those below ``below`` if given)."""
-    paths = [p for b, p in _committed_batches(spark, root, table) if below is None or b < below]
+    """Union of a table's committed micro-batches (those below ``below`` if given)."""
+    paths = [f"{root}/{table}/{attempt}" for batch, attempt in sorted(_committed(spark, root).items())
+             if below is None or batch < below]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
-def read_newest_batch(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    batches = _committed_batches(spark, root, table)
-    if not batches:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(batches[-1][1])
-
-
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -100,8 +88,8 @@ def incremental_load(stream: DataFrame, code_map: DataFrame, out_dir: str, check
     ``out_dir/readings`` and its invalid lines to ``out_dir/quarantine``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         valid = cleaning.clean_readings(batch, code_map, keep=("file_name",))
-        write_batch(valid.select(*LOADED_SCHEMA.fieldNames()), out_dir, "readings", batch_id)
-        write_batch(cleaning.quarantine_lines(batch), out_dir, "quarantine", batch_id)
+        write_batch({"readings": valid.select(*LOADED_SCHEMA.fieldNames()),
+                     "quarantine": cleaning.quarantine_lines(batch)}, out_dir, batch_id)
     _run(stream.writeStream.foreachBatch(sink), checkpoint)
 
 
@@ -130,8 +118,8 @@ def upsert_latest(stream: DataFrame, code_map: DataFrame, out_dir: str, checkpoi
     def sink(batch: DataFrame, batch_id: int) -> None:
         lines = cleaning.clean_readings(batch, code_map, keep=("site_id", "received_at", "file_name"))
         best = latest_site_readings(lines.where(F.col("site_id").isNotNull()))
-        write_batch(best.select(*VERSION_SCHEMA.fieldNames()), out_dir, "versions", batch_id)
-        write_batch(batch.where(F.col("site_id").isNull()), out_dir, "quarantine", batch_id)
+        write_batch({"versions": best.select(*VERSION_SCHEMA.fieldNames()),
+                     "quarantine": batch.where(F.col("site_id").isNull())}, out_dir, batch_id)
     _run(stream.writeStream.foreachBatch(sink), checkpoint)
 
 
@@ -146,38 +134,25 @@ MONTH_STATE_SCHEMA = T.StructType([
     T.StructField("s", T.DecimalType(38, 9)), T.StructField("n", T.LongType())])
 
 
-def monthly_totals_stream(stream: DataFrame, code_map: DataFrame, out_dir: str, checkpoint: str,
-                          state_partitions: int = 16) -> None:
-    """Running national totals per month, kept as streaming state.
-
-    The state holds one exact sum and count per month and state (bounded by
-    months times states), with no watermark: a late line updates the month it
-    belongs to, however late it is. Each micro-batch writes the complete
-    state, from which months, totals and distinct states follow.
+def monthly_totals_stream(stream: DataFrame, code_map: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Running national totals per month.
 
-    A streaming query fixes its number of state partitions when it first
-    starts; ``state_partitions`` sizes it for this small state instead of the
-    session's shuffle width (a restart reuses whatever the checkpoint holds).
+    Each micro-batch adds exact sums and counts per month and state, so a late
+    line updates the month it belongs to, however late it is.
     """
-    spark = stream.sparkSession
-    readings = cleaning.clean_readings(stream, code_map)
-    state = (readings.groupBy(E.month_start("reading_date").alias("m"), "state")
-             .agg(E.exact_sum("usage_mw").alias("s"), F.count(F.lit(1)).alias("n")))
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, "month_state", batch_id)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        _run(state.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        partial = (cleaning.clean_readings(batch, code_map)
+                   .groupBy(E.month_start("reading_date").alias("m"), "state")
+                   .agg(E.exact_sum("usage_mw").alias("s"), F.count(F.lit(1)).alias("n")))
+        write_batch({"month_state": partial}, out_dir, batch_id)
+    _run(stream.writeStream.foreachBatch(sink), checkpoint)
 
 
 def monthly_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    state = read_newest_batch(spark, out_dir, "month_state", MONTH_STATE_SCHEMA)
-    return (state.groupBy("m").agg(F.sum("s").alias("s"), F.sum("n").alias("readings"),
-                                   F.count(F.lit(1)).alias("states"))
+    partials = read_batches(spark, out_dir, "month_state", MONTH_STATE_SCHEMA)
+    return (partials.groupBy("m", "state").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+            .groupBy("m").agg(F.sum("s").alias("s"), F.sum("n").alias("readings"),
+                              F.count(F.lit(1)).alias("states"))
             .select(E.year_month("m").alias("year_month"), E.to_double("s").alias("total_mw"),
                     "readings", "states"))
 
@@ -207,8 +182,7 @@ def state_day_totals_stream(stream: DataFrame, code_map: DataFrame, out_dir: str
                    .agg(F.count_if(~F.col("_late")).alias("accepted"),
                         F.sum(F.when(~F.col("_late"), E.exact("usage_mw"))).alias("s"),
                         F.count_if(F.col("_late")).alias("dropped_late")))
-        write_batch(partial, out_dir, "partials", batch_id)
-        write_batch(flagged.where(F.col("_late")).drop("_late"), out_dir, "late", batch_id)
+        write_batch({"partials": partial, "late": flagged.where(F.col("_late")).drop("_late")}, out_dir, batch_id)
     _run(stream.writeStream.foreachBatch(sink), checkpoint)
 
 
@@ -226,8 +200,9 @@ def state_day_totals_table(spark: SparkSession, out_dir: str) -> DataFrame:
 ALERT_SCHEMA = T.StructType([
     T.StructField("site_id", T.LongType()), T.StructField("reading_date", T.DateType()),
     T.StructField("state", T.StringType()), T.StructField("alert_at", T.TimestampType())])
-COUNT_SCHEMA = T.StructType([
+ZERO_SCHEMA = T.StructType([
     T.StructField("site_id", T.LongType()), T.StructField("reading_date", T.DateType()),
+    T.StructField("received_at", T.TimestampType()), T.StructField("state", T.StringType()),
     T.StructField("lines", T.LongType())])
 
 
@@ -238,7 +213,7 @@ def zero_usage_alerts_stream(stream: DataFrame, code_map: DataFrame, out_dir: st
     A micro-batch takes, per site-day, its earliest zero line (smallest state
     on ties), drops site-days already alerted by earlier batches (an anti join
     with the alert folders below its own id, so a replayed batch sees the
-    same history) and appends the rest; it also appends its zero-line counts.
+    same history) and appends the rest; it also adds up its zero lines.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -250,17 +225,16 @@ def zero_usage_alerts_stream(stream: DataFrame, code_map: DataFrame, out_dir: st
         fresh = (first.join(earlier.select("site_id", "reading_date"), ["site_id", "reading_date"], "left_anti")
                  .select("site_id", "reading_date", F.col("f.state").alias("state"),
                          F.col("f.received_at").alias("alert_at")))
-        write_batch(fresh, out_dir, "alerts", batch_id)
-        write_batch(first.select("site_id", "reading_date", "lines"), out_dir, "counts", batch_id)
+        write_batch({"alerts": fresh, "zeros": first.select("site_id", "reading_date", "f.*", "lines")},
+                    out_dir, batch_id)
     _run(stream.writeStream.foreachBatch(sink), checkpoint)
 
 
 def zero_usage_alerts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    alerts = read_batches(spark, out_dir, "alerts", ALERT_SCHEMA)
-    counts = (read_batches(spark, out_dir, "counts", COUNT_SCHEMA)
-              .groupBy("site_id", "reading_date").agg(F.sum("lines").alias("lines")))
-    return (alerts.join(counts, ["site_id", "reading_date"], "left")
-            .select("site_id", "reading_date", "state", "alert_at", "lines"))
+    """All alerts, each at its earliest zero line even if files landed out of order."""
+    return (read_batches(spark, out_dir, "zeros", ZERO_SCHEMA).groupBy("site_id", "reading_date")
+            .agg(F.min(F.struct("received_at", "state")).alias("f"), F.sum("lines").alias("lines"))
+            .select("site_id", "reading_date", "f.state", F.col("f.received_at").alias("alert_at"), "lines"))
 
 
 # ---------------------------------------------------------------- reference SQL
