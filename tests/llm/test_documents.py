@@ -25,6 +25,32 @@ def test_groups_hold_copies_and_near_copies_alone(docs, texts, no_docs):
     assert near_dedup.group_near_duplicates(no_docs).count() == 0
 
 
+def edited(rng: random.Random, text: str, edits: int) -> str:
+    """``text`` with made-up words in places at least ten words apart."""
+    words = text.split()
+    for place in rng.sample(range(5, len(words) - 5, 10), edits):
+        words[place] = f"edit{rng.random()}"
+    return " ".join(words)
+
+
+def test_copies_alike_only_through_their_original_form_one_group(spark):
+    rng = random.Random(11)
+    original = sentence(rng, 400)
+    # Each copy is 0.82 like the original, but about 0.7 like the others.
+    rows = [(0, original), *((n, edited(rng, original, 8)) for n in range(1, 400))]
+    groups = near_dedup.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.group_id, r.group_size) for r in groups.collect()} == {(0, 400)}
+
+
+def test_pairs_are_found_among_texts_on_one_template(spark):
+    rng = random.Random(12)
+    template = sentence(rng, 340)
+    texts = [f"{template} {sentence(rng, 60)}" for _ in range(200)]
+    rows = [*enumerate(texts), *((1000 + n, edited(rng, texts[n], 2)) for n in range(30))]
+    groups = near_dedup.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in groups} == {n: n % 1000 for n, _ in rows}
+
+
 def test_signatures_estimate_weighted_similarity():
     region = mixed(np.arange(1, 1501, dtype=np.uint64))
     row = np.repeat([0, 1], 1000)

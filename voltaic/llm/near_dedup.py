@@ -5,7 +5,8 @@ region of every shingle, as many as its weight allows and only until the
 document has enough of them, and each signature coordinate keeps its earliest
 dart. Two documents agree in a coordinate with a probability equal to their
 weighted Jaccard similarity, and the cost hardly depends on signature length.
-Documents that agree in a whole band of coordinates are compared exactly.
+Documents that agree in a whole band of coordinates meet in a bucket; those that
+can be similar are compared exactly, unless they are connected already.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltaic.llm.anchors import mixed, prefix_sums, span_hashes
@@ -114,31 +115,78 @@ def _region_sets(batches: Iterator[pa.RecordBatch], words: int):
                                               pa.ListArray.from_arrays(pa.array(ends), values)], ["node", "regions"])
 
 
+def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose regions are at least ``similarity`` alike."""
+    both = (pairs.join(sets, "node")
+            .join(sets.select(F.col("node").alias("other"), F.col("regions").alias("others")), "other"))
+    shared = F.size(F.array_intersect("regions", "others"))
+    return both.where(shared >= similarity * (F.size("regions") + F.size("others") - shared)).select("node", "other")
+
+
+def _ordered(node, other) -> list:
+    return [F.least(node, other).alias("node"), F.greatest(node, other).alias("other")]
+
+
+def _pairs_across(sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different ``root`` that can be ``similarity`` alike, by prefix filtering.
+
+    ``sets`` has ``node``, ``root`` and ``regions``. With each set in order from
+    rare to common regions, the first one that two similar sets share stands
+    early in both, so text that a crowd has in common is not reached.
+    """
+    listed = sets.select("node", "root", F.size("regions").alias("size"), F.explode("regions").alias("region"))
+    # The root with most sets at a region only needs comparing with the others.
+    often = (listed.groupBy("region", "root").agg(F.count("*").alias("n")).groupBy("region")
+             .agg(F.sum("n").alias("n"), F.count("*").alias("roots"), F.max_by("root", F.struct("n", "root")).alias("main"))
+             .where("n > 1"))
+    own = Window.partitionBy("node")
+    # Regions without a second owner come first; they need no row, only their number.
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "region"))
+    # A little slack keeps rounding from shortening a prefix.
+    longest = F.col("size") * (1 - similarity) + 1.001
+    placed = saved(listed.join(often, "region").withColumn("place", place).where((F.col("place") <= longest) & (F.col("roots") > 1))
+                   .select("region", "node", "root", "size", "place", (F.col("root") != F.col("main")).alias("minor")))
+    total = similarity / (1 + similarity)
+    first = placed.where(F.col("place") <= F.col("size") * (1 - 2 * total) + 1.001)
+    second = placed.select("region", *(F.col(c).alias(f"{c}_2") for c in placed.columns[1:]))
+    left = F.least(F.col("size") - F.col("place"), F.col("size_2") - F.col("place_2")) + 1.001
+    possible = ((F.col("root") != F.col("root_2")) & (F.col("size") <= F.col("size_2"))
+                & (left >= total * (F.col("size") + F.col("size_2"))))
+    found = [a.join(b, "region").where(possible).select(*_ordered("node", "node_2"))
+             for a, b in ((first.where("minor"), second), (first.where("not minor"), second.where("minor_2")))]
+    return found[0].unionByName(found[1]).distinct()
+
+
 def similar_texts(texts: DataFrame, words: int = SHINGLE_WORDS, similarity: float = SIMILARITY,
                   bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
-    """Links between different texts at least ``similarity`` alike.
+    """Links between different texts at least ``similarity`` alike, enough to connect each group.
 
     ``texts`` has ``node`` and ``text``; copies share a node. In each bucket all
-    nodes are compared with one of them, another in every band, so a bucket of
-    n nodes costs n comparisons; groups connect through the many bands.
+    nodes are first compared with two of them: the one that meets most others in
+    all its buckets, as the original of many edited copies does, and one that
+    varies from band to band. Where this leaves a bucket in several parts, every
+    pair across them that can be similar is compared as well.
     """
     members = (texts.mapInArrow(partial(_bands, words=words, bands=bands, band_rows=band_rows),
                                 "node long, buckets array<long>")
                .select("node", F.explode("buckets").alias("bucket")).distinct())
-    # Mixing in the bucket varies the chosen node from band to band.
-    centres = (members.groupBy("bucket")
-               .agg(F.min_by("node", F.xxhash64("node", "bucket")).alias("centre"), F.count("*").alias("n"))
-               .where("n > 1").drop("n"))
-    pairs = saved(members.join(centres, "bucket").where("node != centre")
-                  .select(F.least("node", "centre").alias("node"), F.greatest("node", "centre").alias("other"))
-                  .distinct())
-    wanted = pairs.select("node").unionByName(pairs.select(F.col("other").alias("node"))).distinct()
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    met = saved(members.join(sizes, "bucket"))
+    weights = met.groupBy("node").agg(F.sum("n").alias("weight"))
+    # Mixing in the bucket varies the second centre from band to band.
+    centres = met.join(weights, "node").groupBy("bucket").agg(F.array(
+        F.max_by("node", F.struct("weight", "node")), F.min_by("node", F.xxhash64("node", "bucket"))).alias("centres"))
+    pairs = saved(met.join(centres, "bucket").select("node", F.explode("centres").alias("centre"))
+                  .where("node != centre").select(*_ordered("node", "centre")).distinct())
     sets = saved(texts.mapInArrow(partial(_region_sets, words=words), "node long, regions array<int>")
-                 .join(wanted.hint("merge"), "node", "left_semi").dropDuplicates(["node"]))
-    both = (pairs.join(sets, "node")
-            .join(sets.select(F.col("node").alias("other"), F.col("regions").alias("others")), "other"))
-    shared = F.size(F.array_intersect("regions", "others"))
-    return both.where(shared >= similarity * (F.size("regions") + F.size("others") - shared)).select("node", "other")
+                 .join(weights.select("node").hint("merge"), "node", "left_semi").dropDuplicates(["node"]))
+    links = saved(_alike(pairs, sets, similarity))
+    parts = (met.where("n > 2").join(components(links), "node", "left")
+             .select("node", "bucket", F.coalesce("root", "node").alias("root")))
+    split = parts.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    apart = parts.join(split, "bucket", "left_semi").select("node", "root").distinct()
+    across = saved(_pairs_across(saved(sets.join(apart, "node")), similarity))
+    return links.unionByName(_alike(across, sets, similarity))
 
 
 def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
