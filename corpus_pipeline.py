@@ -28,7 +28,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut long passages that several documents share; drop documents left empty."""
-    cut = substring_dedup.drop_repeated_passages(docs).where("n_removed = 0 or text != ''")
+    cut = (substring_dedup.drop_repeated_passages(docs, in_place=True)
+           .where("n_removed = 0 or n_removed < n_words"))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

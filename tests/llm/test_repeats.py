@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from voltaic.llm.substring_dedup import drop_repeated_passages
 from voltaic.llm.suffix_dedup import drop_repeated_bytes
 
@@ -30,6 +32,18 @@ def test_words(docs, width):
     assert {r.row for r in found} == {"kept as it is"}
 
 
+def test_layout_outside_repeated_passages_stays(spark):
+    shared = "one  two\tthree\nfour five"
+    rows = [(0, f"def f():\n\treturn  1\n\n{shared}\n\n  end\n"), (1, f"ñ\n{shared}"), (2, "\n  a\n\tb  c \n"), (3, shared)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.lit(0).cast("long"))
+    found = {r.doc_id: r.text for r in drop_repeated_passages(docs, window=5, in_place=True).collect()}
+    assert found == {0: "def f():\n\treturn  1\n\n\n\n  end\n", 1: "ñ\n", 2: rows[2][1], 3: ""}
+    long = " ".join(f"w{n}" for n in range(40))
+    docs = docs.unionByName(spark.createDataFrame([(4, f"{long}\n", 0), (5, f"x\n\ty\n{long}", 0)], docs.schema))
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert kept == {**dict(rows), 5: "x\n\ty\n"}
+
+
 def test_bytes(docs):
     rows = docs.collect()
     found = drop_repeated_bytes(docs, window=400).collect()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from voltaic.llm.anchors import MAX_UNITS, find_blocks, mixed, prefix_sums, span_hashes
 from voltaic.llm.stages import saved
-from voltaic.llm.units import BYTE_VALUES, slices, word_bounds, word_hashes
+from voltaic.llm.units import BYTE_VALUES, Slice, slices, word_bounds, word_hashes
 
 BLOCKS = "row_key long, start int, count int, anchor long, content long"
 WINDOWS = "row_key long, start int, known boolean, anchor long, content long"
@@ -133,7 +133,16 @@ def _covered(spans, width: int) -> list[tuple[int, int]]:
     return ranges
 
 
-def _cut(batches: Iterator[pa.RecordBatch], unit: str, width: int):
+def _without(data: bytes, ranges: list[tuple[int, int]]) -> bytes:
+    """``data`` without the words in ``ranges`` and the white space inside each; all else stays."""
+    if not ranges:
+        return data
+    starts, stops = word_bounds(Slice(0, np.frombuffer(data, np.uint8), np.array([0, len(data)])))
+    edges = [0, *(int(x) for a, b in ranges for x in (starts[a], stops[b - 1])), len(data)]
+    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+
+def _cut(batches: Iterator[pa.RecordBatch], unit: str, width: int, in_place: bool):
     for batch in batches:
         kept, rows = [], []
         for text, spans in zip(batch.column(1).cast(pa.large_binary()), batch.column(2)):
@@ -142,16 +151,23 @@ def _cut(batches: Iterator[pa.RecordBatch], unit: str, width: int):
             ranges = _covered(spans.as_py(), width)
             edges = [0, *(x for span in ranges for x in span), len(units)]
             left = [units[a:b] for a, b in zip(edges[::2], edges[1::2])]
-            kept.append(b" ".join(w for part in left for w in part) if unit == "word" else b"".join(left))
+            if unit == "word":
+                kept.append(_without(data, ranges) if in_place else b" ".join(w for part in left for w in part))
+            else:
+                kept.append(b"".join(left))
             rows.append((len(units), sum(b - a for a, b in ranges), len(ranges)))
         counts = np.array(rows, np.int64).reshape(-1, 3)
         yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in counts.T), pa.array(kept, pa.binary())],
                                          ["row", "n_units", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame, text: str, key: str, unit: str, width: int, gram: int) -> DataFrame:
+def without_repeats(docs: DataFrame, text: str, key: str, unit: str, width: int, gram: int,
+                    in_place: bool = False) -> DataFrame:
     """Drop every unit that some repeated window covers.
 
+    Kept words are joined by single spaces, or with ``in_place`` stay as they
+    stand in the text, with all white space around them.
+
     Returns all columns of ``docs`` but ``text``, then ``n_units``,
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept`` (binary);
     these replace input columns of the same names.
@@ -163,4 +179,4 @@ def without_repeats(docs: DataFrame, text: str, key: str, unit: str, width: int,
     packed = rows.join(spans, "row_key", "left").select("row", text, "spans")
     schema = (packed.select("row").schema.add("n_units", "long").add("n_removed", "long")
               .add("n_spans", "long").add("kept", "binary"))
-    return packed.mapInArrow(partial(_cut, unit=unit, width=width), schema).select("row.*", *own)
+    return packed.mapInArrow(partial(_cut, unit=unit, width=width, in_place=in_place), schema).select("row.*", *own)

@@ -22,16 +22,18 @@ ANCHOR_WORDS = 8
 
 
 def drop_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
-                           window: int = WINDOW_WORDS) -> DataFrame:
+                           window: int = WINDOW_WORDS, in_place: bool = False) -> DataFrame:
     """Remove each word covered by a window of words that also starts elsewhere.
 
     Words are runs without ASCII white space, compared unchanged. All copies of
     a passage go, repeated rows included; a text shorter than ``window`` words
     is never cut. Null and empty texts have no words. Returns the columns of
     ``docs`` with ``text`` as the kept words joined by single spaces, and
-    ``n_words``, ``n_removed`` and ``n_spans``.
+    ``n_words``, ``n_removed`` and ``n_spans``. With ``in_place``, only the
+    passages are cut out: line breaks and indentation of the rest stay, and a
+    text without repeats is unchanged.
     """
-    parsed = without_repeats(docs, text, key, "word", window, min(ANCHOR_WORDS, window))
+    parsed = without_repeats(docs, text, key, "word", window, min(ANCHOR_WORDS, window), in_place)
     return (parsed.withColumn(text, F.col("kept").cast("string")).drop("kept")
             .withColumnRenamed("n_units", "n_words"))
 
