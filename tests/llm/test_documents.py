@@ -86,6 +86,19 @@ def test_leaks_found_with_exchanged_words(spark, no_docs):
     assert decontamination.with_leaks(docs, benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_leaks_of_hot_and_short_items_are_found(spark):
+    rng = random.Random(6)
+    hot, short = sentence(rng, 30), "qzx vwk"
+    changed = edited(rng, hot, 2)
+    rows = [(n, sentence(rng, 100)) for n in range(200)]
+    rows += [(1000 + n, f"{sentence(rng, 50)} {(hot, changed)[n % 2]} {sentence(rng, 9)}") for n in range(20)]
+    rows += [(2000, f"{sentence(rng, 50)} {short} {sentence(rng, 9)}"), (2001, short), (2002, "qzx"), (2003, "vwk")]
+    benchmark = spark.createDataFrame([(1, hot), (2, short)], "item_id long, text string")
+    leaks = decontamination.with_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    found = {r.doc_id: [x.item_id for x in r.leaks] for r in leaks if r.leaks}
+    assert found == {**{1000 + n: [1] for n in range(20)}, 2000: [2], 2001: [2]}
+
+
 def test_encoding_equals_the_whole_text_encoder(docs, no_docs):
     whole = tiktoken.Encoding("whole", pat_str=byte_pairs.SPLIT, special_tokens={},
                               mergeable_ranks=byte_pairs.read_ranks(byte_pairs.ranks_path(None)))

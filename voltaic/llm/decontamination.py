@@ -4,8 +4,9 @@ Documents are cut into overlapping passages and weighted by TF-IDF over the
 benchmark's own telling words. A randomised singular value decomposition gives
 a small space in which related wordings lie close, so the search also reaches
 passages with exchanged words. Word weights come from all documents and all are
-searched; the space is fitted on about ``FIT_DOCUMENTS`` of them, by hash. Only passages near an item
-are then compared with it word by word: by their longest common subsequence,
+searched; the space is fitted on about ``FIT_DOCUMENTS`` of them, by hash. Places that share a
+run of words with an item are found by its hash as well, however common or few
+the item's words are. What is found either way is then compared with the item word by word: by their longest common subsequence,
 and by whether the item's last sentence, its answer, stands there as well.
 """
 
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltaic.llm.anchors import prefix_sums, span_hashes
 from voltaic.llm.units import Slice, slices, word_bounds, word_hashes
 from voltaic.sources.tables import read_table
 
@@ -33,6 +35,7 @@ MIN_TERMS = 3
 MIN_COSINE = 0.45
 MIN_OVERLAP = 0.75
 MIN_OVERLAP_WITH_ANSWER, MIN_ANSWER = 0.65, 0.9
+RUN_WORDS = 5
 ITEMS_A_PASS = 2000
 LEAKS = "array<struct<item_id:bigint,similarity:double,overlap:double,answer:double>>"
 
@@ -69,6 +72,7 @@ class Index(NamedTuple):
     space: np.ndarray
     items: list[Item]
     vectors: np.ndarray
+    runs: dict[int, np.ndarray]
 
 
 def read_words(piece: Slice) -> Words:
@@ -88,6 +92,35 @@ def read_items(texts: list[tuple[int, str]]) -> list[Item]:
     return items
 
 
+def item_runs(items: list[Item]) -> dict[int, np.ndarray]:
+    """By length, the runs of ``RUN_WORDS`` words in all items, or a shorter item as a
+    whole: sorted rows of hash, item number and place in the item."""
+    found: dict[int, list[np.ndarray]] = {}
+    for n, item in enumerate(items):
+        size = min(len(item.words), RUN_WORDS)
+        at = np.arange(len(item.words) - size + 1)
+        hashes = span_hashes(prefix_sums(np.array(item.words, np.uint64)), at, at + size)
+        found.setdefault(size, []).append(np.stack([hashes, np.full(len(at), n, np.uint64), at.astype(np.uint64)], axis=1))
+    joined = {size: np.concatenate(own) for size, own in found.items()}
+    return {size: own[np.argsort(own[:, 0], kind="stable")] for size, own in joined.items()}
+
+
+def find_items(words: Words, runs: dict[int, np.ndarray]) -> np.ndarray:
+    """Row, item number and first word of each place where an item stands if it continues a shared run."""
+    sums, places = prefix_sums(words.hashes), [np.zeros((0, 3), np.int64)]
+    for size, own in runs.items():
+        at = np.arange(max(len(words.hashes) - size + 1, 0))
+        place, first = find_terms(span_hashes(sums, at, at + size), np.ascontiguousarray(own[:, 0]))
+        row = np.searchsorted(words.begins[1:], place, side="right")
+        inside = place + size <= words.begins[row + 1]
+        place, first, row = place[inside], first[inside], row[inside]
+        count = np.searchsorted(own[:, 0], own[first, 0], side="right") - first
+        each = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        item, offset = own[each, 1:].astype(np.int64).T
+        places.append(np.stack([np.repeat(row, count), item, np.repeat(place, count) - offset], axis=1))
+    return np.unique(np.concatenate(places), axis=0)
+
+
 def find_terms(hashes: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of words that are terms, and which; a small table rules out most words."""
     table = np.zeros(1 << 20, bool)
@@ -206,7 +239,7 @@ def build_index(texts: DataFrame, items: list[Item]) -> Index:
     for n, item in enumerate(items):
         own, often = np.unique(find_terms(np.array(item.words, np.uint64), terms)[1], return_counts=True)
         vectors[n] = ((1 + np.log(often)) * weights[own]) @ space[own]
-    return Index(terms, weights, space, items, _unit(vectors).astype(np.float32))
+    return Index(terms, weights, space, items, _unit(vectors).astype(np.float32), item_runs(items))
 
 
 def common_words(wanted: list[int], text: list[int]) -> int:
@@ -223,26 +256,35 @@ def common_words(wanted: list[int], text: list[int]) -> int:
 
 
 def _leaks(words: Words, index: Index) -> dict[int, dict[int, tuple]]:
-    """By row and item, the best confirmed match."""
-    found = passage_entries(words, index.terms, index.weights)
+    """By row and item, the best confirmed match; its similarity is 0 if only a run of words led there."""
     leaks: dict[int, dict[int, tuple]] = {}
+
+    def confirm(row: int, item: Item, low: int, high: int, near: float) -> None:
+        text = words.hashes[max(low, words.begins[row]): min(high, words.begins[row + 1])].tolist()
+        overlap = common_words(item.words, text) / len(item.words)
+        if overlap < MIN_OVERLAP_WITH_ANSWER:
+            return
+        answer = common_words(item.words[-item.answer:], text) / item.answer if item.answer else 0.0
+        if overlap >= MIN_OVERLAP or answer >= MIN_ANSWER:
+            best = leaks.setdefault(int(row), {})
+            match = (overlap, near, answer)
+            best[item.item_id] = max(match, best.get(item.item_id, match))
+
+    found = passage_entries(words, index.terms, index.weights)
     latent = _unit(_summed(found.weight[:, None] * index.space[found.term], found.passage, len(found.start)))
     for low in range(0, len(latent), 4096):
         near = latent[low: low + 4096] @ index.vectors.T
         for passage, n in zip(*np.nonzero(near >= MIN_COSINE)):
-            row, start, item = found.row[low + passage], found.start[low + passage], index.items[n]
+            start, item = found.start[low + passage], index.items[n]
             # A match may begin before the passage or end after it.
             reach = max(len(item.words) - STRIDE, 0)
-            text = words.hashes[max(start - reach, words.begins[row]):
-                                min(start + PASSAGE_WORDS + reach, words.begins[row + 1])].tolist()
-            overlap = common_words(item.words, text) / len(item.words)
-            if overlap < MIN_OVERLAP_WITH_ANSWER:
-                continue
-            answer = common_words(item.words[-item.answer:], text) / item.answer if item.answer else 0.0
-            if overlap >= MIN_OVERLAP or answer >= MIN_ANSWER:
-                best = leaks.setdefault(int(row), {})
-                match = (overlap, float(near[passage, n]), answer)
-                best[item.item_id] = max(match, best.get(item.item_id, match))
+            confirm(found.row[low + passage], item, start - reach, start + PASSAGE_WORDS + reach, float(near[passage, n]))
+    for row, n, start in find_items(words, index.runs).tolist():
+        item = index.items[n]
+        if item.item_id not in leaks.get(row, {}):
+            # Added words may have moved either end.
+            spare = len(item.words) // 2
+            confirm(row, item, start - spare, start + len(item.words) + spare, 0.0)
     return leaks
 
 
