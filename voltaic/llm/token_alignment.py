@@ -232,7 +232,7 @@ def count_links(listed: DataFrame) -> DataFrame:
     """
     spark = listed.sparkSession
     counts = saved(listed.select("a", "b", "times").mapInArrow(_count_pairs, "pair long, n long")
-                   .groupBy("pair").agg(F.sum("n").alias("n")).withColumn("b", F.col("pair").cast("int")))
+                   .groupBy("pair").agg(F.sum("n").alias("n")).withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF)))
     highest = counts.groupBy("b").agg(F.max("n").alias("highest"))
     counts = saved(counts.join(highest, "b").select("pair", "n", (F.col("n") == F.col("highest")).cast("long").alias("best")))
     total = counts.agg(F.sum("n")).first()[0] or 0
