@@ -35,7 +35,7 @@ from voltaic.llm.units import slices
 from voltaic.sources.tables import read_table
 
 BYTE_PAIRS_FILE, PIECES_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 # Links gathered in a task before their pairs are counted, to bound its memory.
 LINKS_AT_ONCE = 1 << 24
 # A pair with at least this share of all links is common; there are at most 500,000.
@@ -90,45 +90,50 @@ def read_vocabularies(folder: str) -> Vocabularies:
                         partial(model.encode, num_threads=1), bytes_a, bytes_b)
 
 
-def _covering(starts: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-    """For each token start, the other side's token that covers it (``other``) and that one's start."""
-    others = others.rename(columns={"token": "other"}).assign(other_start=others["start"])
-    return pd.merge_asof(starts, others, on="start", by="row")
+def _covering(starts: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token start, the other side's token that covers it, and whether both start there.
+
+    A start is its document's place in the batch plus its offset there. Both sides
+    open every document together, so that no token of another one is found.
+    """
+    covering = pd.merge_asof(pd.DataFrame({"start": starts}), pd.DataFrame({"start": others, "token": np.arange(len(others))}),
+                             on="start")["token"].to_numpy()
+    return covering, others[covering] == starts
 
 
 def _align(texts: list[bytes], words: Vocabularies) -> tuple[dict[str, np.ndarray], list[str], np.ndarray, np.ndarray]:
     """Counts of each text, its groups as text, and all links: their row and pair."""
     plain = [text.decode() for text in texts]
-    both = [(a, b) if text and b"".join(map(words.bytes_a.__getitem__, a)) == b" " + text
-            == b"".join(map(words.bytes_b.__getitem__, b)) else ((), ())
+    # Byte pairs keep every byte; pieces may not.
+    both = [(a, b) if text and b"".join(map(words.bytes_b.__getitem__, b)) == b" " + text else ((), ())
             for text, a, b in zip(texts, words.encode_a(plain), words.encode_b(plain))]
-    sides, ids = [], []
+    ids, rows, starts = [], [], []
     for side, sizes in enumerate((words.sizes_a, words.sizes_b)):
         count = np.array([len(pair[side]) for pair in both], np.int64)
         ids.append(np.fromiter(chain.from_iterable(pair[side] for pair in both), np.int64, count.sum()))
         size = sizes[ids[side]]
-        # Both sides of a row have equal lengths, so running positions agree over all rows.
-        sides.append(pd.DataFrame({"row": np.repeat(np.arange(len(texts)), count), "start": np.cumsum(size) - size,
-                                   "token": np.arange(len(size))}))
-    a, b = _covering(*sides), _covering(*sides[::-1])
-    opens_a, opens_b = ((side["start"] == side["other_start"]).to_numpy() for side in (a, b))
-    links = pd.concat([a[["row", "token", "other"]],
-                       b[~opens_b][["row", "token", "other"]].rename(columns={"token": "other", "other": "token"})])
-    pair = ids[0][links["token"].to_numpy()] * len(words.bytes_b) + ids[1][links["other"].to_numpy()]
-    counts = {"n_a": np.bincount(a["row"], minlength=len(texts)), "n_b": np.bincount(b["row"], minlength=len(texts)),
-              "n_groups": np.bincount(a["row"][opens_a], minlength=len(texts)),
-              "n_links": np.bincount(links["row"], minlength=len(texts))}
+        rows.append(np.repeat(np.arange(len(texts)), count))
+        starts.append(np.cumsum(size) - size)
+    (covering_a, opens_a), (covering_b, opens_b) = _covering(*starts), _covering(*starts[::-1])
+    # Where both sides open together, the two directions find the same pair.
+    inner = ~opens_b
+    pair = np.append(ids[0] * len(words.bytes_b) + ids[1][covering_a],
+                     ids[0][covering_b[inner]] * len(words.bytes_b) + ids[1][inner])
+    row_a, row_b = rows
+    owner = np.append(row_a, row_b[inner])
+    counts = {name: np.bincount(own, minlength=len(texts)) for name, own in (
+        ("n_a", row_a), ("n_b", row_b), ("n_groups", row_a[opens_a]), ("n_links", owner))}
     # Each group lists its tokens of one side, then those of the other.
     group_a, group_b = np.cumsum(opens_a), np.cumsum(opens_b)
-    names = np.empty(len(a) + len(b), np.int64)
-    names[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = (
-        ids[0] + np.append(opens_a[1:], True)[:len(a)] * len(words.bytes_a))
-    names[np.arange(len(b)) + np.searchsorted(group_a, group_b, side="right")] = (
-        2 * len(words.bytes_a) + ids[1] + np.append(opens_b[1:], True)[:len(b)] * len(words.bytes_b))
+    names = np.empty(len(row_a) + len(row_b), np.int64)
+    names[np.arange(len(row_a)) + np.searchsorted(group_b, group_a)] = (
+        ids[0] + np.append(opens_a[1:], True)[:len(row_a)] * len(words.bytes_a))
+    names[np.arange(len(row_b)) + np.searchsorted(group_a, group_b, side="right")] = (
+        2 * len(words.bytes_a) + ids[1] + np.append(opens_b[1:], True)[:len(row_b)] * len(words.bytes_b))
     written = [*map(words.names.__getitem__, names.tolist())]
     ends = np.cumsum(counts["n_a"] + counts["n_b"]).tolist()
     groups = ["".join(written[start:end])[:-1] for start, end in zip([0, *ends], ends)]
-    return counts, groups, links["row"].to_numpy(), pair
+    return counts, groups, owner, pair
 
 
 def _aligned_slices(batches: Iterator[pa.RecordBatch], folder: str):
