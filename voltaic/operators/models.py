@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from voltaic.functions import expressions as E
 from voltaic.functions import periods as P
+from voltaic.sources.store import stored
+
+RECENT_DAYS = 10
 
 
 def state_daily_totals(readings: DataFrame) -> DataFrame:
@@ -77,6 +80,37 @@ def demand_forecast(readings: DataFrame, horizon_days: int = 90,
                       future.train_days)
 
 
+def forecast_backtest(readings: DataFrame, year: int = P.BASE_YEAR + 1) -> DataFrame:
+    """Forecast each month of ``year`` from what was read before it, and compare.
+
+    A day's forecast is the state's level times the usual weight of its weekday.
+    The level lies between the mean day of the month before and that of its last
+    ``RECENT_DAYS`` days. Weekday weights come from all states and months before,
+    as sums that grow month by month, so every month has a model of its own and
+    history is read once. The naive forecast is the mean day of the month before.
+    """
+    month = 12 * F.year("reading_date") + F.month("reading_date")
+    days = stored(readings.groupBy("state", "reading_date").agg(E.exact_sum("usage_mw").alias("total"))
+                  .select("state", "reading_date", "total", E.to_double("total").alias("actual"), month.alias("month"),
+                          F.weekday("reading_date").alias("weekday")), "daily_totals")
+    recent = F.datediff(F.last_day("reading_date"), "reading_date") < RECENT_DAYS
+    levels = days.groupBy("state", "month").agg(F.avg("actual").alias("mean"), F.avg(F.when(recent, F.col("actual"))).alias("recent"))
+    weights = (days.join(levels, ["state", "month"]).withColumn("share", F.try_divide("actual", "mean"))
+               .groupBy("weekday", "month").agg(F.sum("share").alias("shares"), F.count("share").alias("n")))
+    before = Window.partitionBy("weekday").orderBy("month").rangeBetween(Window.unboundedPreceding, -1)
+    weights = weights.select("weekday", "month", F.coalesce(F.try_divide(F.sum("shares").over(before), F.sum("n").over(before)),
+                                                            F.lit(1.0)).alias("weight"))
+    previous = levels.select("state", (F.col("month") + 1).alias("month"), F.col("mean").alias("naive"),
+                             ((F.col("mean") + F.coalesce("recent", "mean")) / 2).alias("level"))
+    forecast = F.col("level") * F.col("weight")
+    return (days.where(F.year("reading_date") == year).join(previous, ["state", "month"]).join(weights, ["weekday", "month"])
+            .groupBy("state", E.month_start("reading_date").alias("_m"))
+            .agg(F.count("*").alias("days"), E.to_double(F.sum("total")).alias("actual_mw"), F.sum(forecast).alias("forecast_mw"),
+                 F.avg(F.abs(F.col("actual") - forecast)).alias("mae_mw"),
+                 F.avg(F.abs(F.col("actual") - F.col("naive"))).alias("naive_mae_mw"))
+            .select("state", E.year_month("_m").alias("year_month"), "days", "actual_mw", "forecast_mw", "mae_mw", "naive_mae_mw"))
+
+
 def load_shape_features(readings: DataFrame, baseline: str = P.BASELINE,
                         trough: str = P.TROUGH) -> DataFrame:
     """Per state: twelve month-of-year indices (month mean over overall mean)

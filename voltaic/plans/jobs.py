@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltaic.operators import cleaning
+from voltaic.operators import cleaning, demand, places, revisions
 from voltaic.operators import models as MD
 from voltaic.operators import national as N
 from voltaic.operators import quality as Q
@@ -321,6 +321,57 @@ def daily_reporting_completeness(spark: SparkSession, data_dir: str) -> DataFram
                                            tables.read_site_registry(spark, data_dir))
 
 
+def monthly_total_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.monthly_total_revisions(site_lines(spark, data_dir))
+
+
+def lockdown_drop_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.lockdown_drop_attribution(readings(spark, data_dir, keep=("site_id",)),
+                                            tables.read_site_registry(spark, data_dir))
+
+
+def like_for_like_demand_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.like_for_like_demand_index(latest_site_values(spark, data_dir),
+                                             tables.read_site_registry(spark, data_dir))
+
+
+def lockdown_window_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.lockdown_window_by_state(latest_site_values(spark, data_dir),
+                                           tables.read_site_registry(spark, data_dir))
+
+
+# ------------------------------------------------------------ repaired lines
+
+def _repaired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.repair_place_names(tables.read_usage_raw(spark, data_dir), tables.read_code_map(spark, data_dir),
+                                     tables.read_site_registry(spark, data_dir))
+
+
+def repair_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the readings under their proper states and regions and return them.
+
+    The table serves any report that takes readings.
+    """
+    repaired = _repaired_lines(spark, data_dir).select(
+        "site_id", "reading_date", "state", "region", "usage_mw", "state_from_site", "region_from_site")
+    return store.read_snapshot(spark, store.write_table(spark, repaired, _store(spark, "repaired_readings")))
+
+
+def recover_site_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look for the site of every line sent without one; return all these lines.
+
+    Those whose site was found are stored for site reports, as site lines with
+    their repaired places.
+    """
+    found = places.recover_site_ids(_repaired_lines(spark, data_dir), tables.read_site_registry(spark, data_dir),
+                                    tables.read_delivery_manifest(spark, data_dir))
+    lines = store.read_snapshot(spark, store.write_table(spark, found, _store(spark, "lines_without_site")))
+    sites = tables.read_site_registry(spark, data_dir).select("site_id", "state", "region", "latitude", "longitude")
+    store.write_table(spark, lines.where("site_id is not null").drop("fitting_sites").join(sites, "site_id"),
+                      _store(spark, "recovered_site_lines"))
+    return lines
+
+
 # ------------------------------------------------------------ statistics
 
 def state_usage_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,6 +558,10 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return MD.demand_forecast(readings(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MD.forecast_backtest(readings(spark, data_dir))
+
+
 def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return MD.load_shape_clusters(readings(spark, data_dir))
 

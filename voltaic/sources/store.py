@@ -19,6 +19,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltaic.session import run_folder
+
 MARKER = "_COMMITTED"
 PREFIX = "_snap-"
 
@@ -102,3 +104,14 @@ def read_table(spark: SparkSession, root: str, part: str = "data", schema=None)
 def read_snapshot(spark: SparkSession, snapshot: str, part: str = "data", schema=None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{snapshot}/{part}")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once, written to a folder of its own and reread.
+
+    Later steps do not repeat the work, and Spark knows the table's real size
+    when it plans a join with it.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
