@@ -212,12 +212,45 @@ def test_upsert_keeps_latest_value_in_any_merge_order(spark, code_map, tmp_path)
     current = {(r["site_id"], r["reading_date"].day): r["usage_mw"]
                for r in feeds.current_site_values(spark, out).collect()}
     assert current == {(1, 1): 12.5, (2, 1): 0.0, (1, 2): 7.0}
-    versions = feeds.read_batches(spark, out, "versions", feeds.VERSION_SCHEMA)
+    versions = cleaning.clean_readings(lines_frame(spark, sum(FILES.values(), [])).where("site_id is not null"), code_map,
+                                       keep=("site_id", "received_at", "file_name"))
     forward = latest_site_readings(versions).collect()
     backward = latest_site_readings(versions.orderBy(F.desc("received_at")).coalesce(1)).collect()
     assert sorted(forward) == sorted(backward)
 
 
+def test_rewritten_landing_folder_adds_nothing(spark, code_map, tmp_path):
+    data = str(tmp_path / "data")
+    code_map.write.parquet(f"{data}/code_map.parquet")
+    everything = lines_frame(spark, sum(FILES.values(), []))
+    streams = (jobs.incremental_load_by_file, jobs.streaming_monthly_totals, jobs.streaming_state_day_totals,
+               jobs.streaming_zero_usage_alerts, jobs.upsert_latest_readings)
+    everything.where("file_name <> 'f3.csv'").repartition(2).write.parquet(f"{data}/usage_raw.parquet")
+    for stream in streams:
+        stream(spark, data)
+    # The folder is written anew with the same lines, one more repeat of a line, and another delivery.
+    more = everything.unionByName(lines_frame(spark, FILES["f1.csv"][:1]))
+    more.repartition(3).write.mode("overwrite").parquet(f"{data}/usage_raw.parquet")
+    after = [sorted(stream(spark, data).collect()) for stream in streams]
+    fresh = str(tmp_path / "fresh")
+    code_map.write.parquet(f"{fresh}/code_map.parquet")
+    more.write.parquet(f"{fresh}/usage_raw.parquet")
+    assert after == [sorted(stream(spark, fresh).collect()) for stream in streams]
+    assert len(after[0]) == 8
+
+
+def test_merge_rewrites_only_touched_groups(spark, code_map, tmp_path):
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # Made-up deliveries: the second one restates a day of March and leaves April alone.
+    for n, dates in enumerate([("01/03/2020", "01/04/2020"), ("01/03/2020",)]):
+        rows = [(f"{n}.csv", t(n), 1, "AV", "NR", None, None, date, str(n + 1)) for date in dates]
+        lines_frame(spark, rows).coalesce(1).write.parquet(f"{landing}/{n}")
+        feeds.upsert_latest(stream_of(spark, landing), code_map, out, ckpt)
+    first, second = sorted((tmp_path / "out" / "current").iterdir())
+    assert len(list(first.glob("group=*"))) == 2 and [g.name[:13] for g in second.glob("group=*")] == ["group=2020-03"]
+    assert {r.reading_date.month: r.usage_mw for r in feeds.current_site_values(spark, out).collect()} == {3: 2.0, 4: 1.0}
+
+
 def test_zero_alerts_are_emitted_once(spark, code_map, tmp_path):
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     land(spark, landing, ["f1.csv"])
@@ -227,6 +260,7 @@ def test_zero_alerts_are_emitted_once(spark, code_map, tmp_path):
     alerts = feeds.zero_usage_alerts_table(spark, out).collect()
     assert len(alerts) == 1
     assert (alerts[0]["site_id"], alerts[0]["alert_at"], alerts[0]["lines"]) == (2, t(1), 3)
+    assert [r.lines for r in feeds.read_batches(spark, out, "raised", feeds.ALERT_SCHEMA).collect()] == [2]
 
 
 def test_state_day_totals_split_late_lines(spark, code_map, tmp_path):

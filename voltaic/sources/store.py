@@ -47,6 +47,21 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath = _jvm_path(spark, path)
+    out = fs.create(hpath, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _jvm_path(spark, path)
+    source = fs.open(hpath)
+    data = spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(source)
+    source.close()
+    return bytes(data).decode()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _jvm_path(spark, path)
     if not fs.exists(hpath):
