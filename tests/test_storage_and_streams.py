@@ -191,6 +191,25 @@ def test_registered_streams_read_part_files_and_resume(spark, code_map, tmp_path
     assert summary == {2: (3, 3, 0, 1, 0), 3: (3, 2, 1, 0, 1), 10: (2, 2, 0, 0, 0)}
 
 
+def test_a_new_load_adds_its_row(spark, code_map, tmp_path, monkeypatch):
+    data = str(tmp_path / "data")
+    code_map.write.parquet(f"{data}/code_map.parquet")
+    lines_frame(spark, FILES["f1.csv"] + FILES["f2.csv"]).coalesce(1).write.parquet(f"{data}/usage_raw.parquet")
+    first = sorted(jobs.readings_data_quality_summary(spark, data).collect())
+    computed = []
+    whole = jobs.Q.readings_data_quality_summary
+    monkeypatch.setattr(jobs.Q, "readings_data_quality_summary",
+                        lambda *args: computed.append(whole(*args).count()) or whole(*args))
+    assert sorted(jobs.readings_data_quality_summary(spark, data).collect()) == first and not computed
+    # Restates a value of the first load's site-day.
+    late = [("f4.csv", t(50), 1, "AV", "NR", None, None, "01/03/2020", "9"), *FILES["f3.csv"]]
+    lines_frame(spark, late).coalesce(1).write.mode("append").parquet(f"{data}/usage_raw.parquet")
+    second = sorted(jobs.readings_data_quality_summary(spark, data).collect())
+    assert second[:2] == first and [tuple(r)[1:] for r in second[2:]] == [(2, 2, 0, 0, 0), (1, 1, 0, 0, 1)] and computed == [2]
+    assert sorted(jobs.readings_data_quality_summary(spark, data, since=second[1].load_date).collect()) == second
+    assert computed == [2, 3]
+
+
 def test_clean_table_follows_replaced_nested_files(spark, code_map, tmp_path):
     data = tmp_path / "data"
     code_map.write.parquet(f"{data}/code_map.parquet")

@@ -76,6 +76,15 @@ def exact_percentile(sorted_values, p):
     return sorted_values[rank - 1]
 
 
+def test_percentiles_of_a_group_dominated_by_one_value(spark):
+    values = [5.0] * 9000 + [float(n) for n in range(10, 910)] + [1.0] * 100
+    rows = spark.createDataFrame([("Northern", dt.date(2020, 1, 1), v) for v in values] + [("Southern", dt.date(2020, 1, 1), 2.0)],
+                                 "region string, reading_date date, usage_mw double").repartition(7)
+    found = {r.region: tuple(r)[2:] for r in statistics.usage_percentiles_by_region_month(rows).collect()}
+    ordered = sorted(values)
+    assert found == {"Northern": (10_000, *(ordered[q * 100 - 1] for q in (50, 90, 99))), "Southern": (1, 2.0, 2.0, 2.0)}
+
+
 def test_approx_percentiles_within_rank_bounds(spark, readings):
     approx = statistics.approx_percentiles_by_region_month(readings).collect()
     frame = readings.select("region", F.date_format("reading_date", "yyyy-MM").alias("ym"),

@@ -43,7 +43,7 @@ def demand_forecast(readings: DataFrame, horizon_days: int = 90,
         daily = daily.where(F.col("reading_date") <= F.lit(train_end))
     epoch = F.lit(dt.date(2000, 1, 1))
     t = F.datediff("reading_date", epoch).cast("double")
-    daily = daily.withColumn("t", t).withColumn("month_num", F.month("reading_date"))
+    daily = stored(daily.withColumn("t", t).withColumn("month_num", F.month("reading_date")), "daily_totals")
     trend = F.col("intercept_mw") + F.col("slope_mw_per_day") * F.col("t")
 
     def fit_trend(frame: DataFrame, target) -> DataFrame:
@@ -136,7 +136,7 @@ def load_shape_clusters(readings: DataFrame, k: int = 4, seed: int = 7) -> DataF
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    features = load_shape_features(readings)
+    features = stored(load_shape_features(readings), "load_shapes")
     names = [f"m{m:02d}" for m in range(1, 13)] + ["trough_ratio"]
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(features)
     n_states = features.count()

@@ -8,12 +8,15 @@ manifest, so the join input shrinks from lines to files before any shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions import expressions as E
 from voltaic.functions import validation as V
 from voltaic.operators.cleaning import rule_counts_by
+from voltaic.operators.sites import SITE_LINES_SQL
 from voltaic.sources.tables import RAW_COLUMNS
 
 
@@ -163,12 +166,28 @@ def restated_by_load(lines: DataFrame) -> DataFrame:
             .groupBy("load_date").agg(F.sum("n").alias("restated_lines")))
 
 
-def readings_data_quality_summary(raw: DataFrame, lines: DataFrame) -> DataFrame:
+def readings_data_quality_summary(raw: DataFrame, lines: DataFrame, since: dt.date | None = None) -> DataFrame:
     """One row per daily load, to follow the health of the feed: ``raw`` holds
-    the landed lines, ``lines`` the clean ones with a site."""
+    the landed lines, ``lines`` the clean ones with a site.
+
+    With ``since``, only loads from that day on get a row. Of earlier lines, just
+    those of the site-days that these loads touch are looked at.
+    """
+    if since is not None:
+        recent = F.col("received_at") >= F.lit(dt.datetime.combine(since, dt.time(), dt.timezone.utc))
+        touched = lines.where(recent).select("site_id", "reading_date").distinct()
+        raw, lines = raw.where(recent), lines.join(touched, ["site_id", "reading_date"], "left_semi")
     return load_quality(raw).join(restated_by_load(lines), "load_date", "left").fillna(0, ["restated_lines"])
 
 
+def first_changed_load(raw: DataFrame, summary: DataFrame) -> dt.date | None:
+    """The earliest load that ``summary`` lacks or knows with another number of lines."""
+    landed = raw.groupBy(E.utc_date("received_at").alias("load_date")).agg(F.count("*").alias("landed"))
+    known = summary.select("load_date", "lines")
+    return (landed.join(known, "load_date", "full").where(~F.col("landed").eqNullSafe(F.col("lines")))
+            .agg(F.min("load_date")).first()[0])
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _RAW_FLAGS_SQL = r"""
@@ -271,3 +290,18 @@ SELECT site_id, max(total)::BIGINT AS lines,
        coalesce(sum(n) FILTER (WHERE lag > 30), 0)::DOUBLE / max(total) AS late_share
 FROM c GROUP BY site_id
 """
+
+READINGS_DATA_QUALITY_SUMMARY_SQL = SITE_LINES_SQL + r"""
+, raw AS (SELECT CAST(timezone('UTC', received_at) AS DATE) AS load_date, usage_raw.*,
+                 coalesce(regexp_full_match(dates, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND try_strptime(dates, '%d/%m/%Y') IS NOT NULL
+                          AND regexp_full_match(trim(usage, ' '), '-?[0-9]+(\.[0-9]+)?') AND states IS NOT NULL
+                          AND regions IS NOT NULL, false) AS ok FROM usage_raw),
+c AS (SELECT *, count(*) AS n FROM raw GROUP BY ALL),
+q AS (SELECT load_date, sum(n) AS lines, coalesce(sum(n) FILTER (WHERE ok), 0) AS valid_lines,
+             coalesce(sum(n) FILTER (WHERE NOT ok), 0) AS quarantined_lines, sum(n - 1) AS repeated_lines FROM c GROUP BY 1),
+d AS (SELECT site_id, reading_date, usage_mw, received_at, CAST(timezone('UTC', received_at) AS DATE) AS load_date FROM sl),
+h AS (SELECT a.load_date, a.usage_mw, max({'at': b.received_at, 'v': b.usage_mw}).v AS held
+      FROM (SELECT row_number() OVER () AS i, * FROM d) a
+      JOIN d b ON b.site_id = a.site_id AND b.reading_date = a.reading_date AND b.load_date < a.load_date GROUP BY a.i, 1, 2)
+SELECT q.*, (SELECT count(*) FROM h WHERE h.load_date = q.load_date AND h.held <> h.usage_mw) AS restated_lines FROM q
+"""

@@ -5,7 +5,7 @@ reporting gaps and imputation, registry checks, capacity use and coverage.
 ``file_name`` and have a non-null ``site_id``. Lines are reduced per site and
 day (or per site, state and region) with partial aggregation before any join
 with the registry, so a site holding a large share of all lines never lands
-whole in one task; the registry is broadcast only after its size is checked.
+whole in one task; Spark broadcasts the registry where it measures it as small.
 """
 
 from __future__ import annotations

@@ -2,22 +2,21 @@
 and approximate percentiles, approximate distinct counts and heavy hitters.
 
 Each operator is built so no group of readings has to fit in one task:
-moments come from mergeable aggregates, exact percentiles from a range
-partitioned sort with global positions, and the approximate operators from
-mergeable sketches.
+moments come from mergeable aggregates, exact percentiles and trimmed means from
+counts per distinct value, and the approximate operators from mergeable sketches.
 """
 
 from __future__ import annotations
 
-import itertools
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions import expressions as E
 from voltaic.functions import periods as P
-from voltaic.operators.cleaning import READINGS_SQL, assign_ids
-from voltaic.session import checkpoint_dir
+from voltaic.operators.cleaning import READINGS_SQL
+from voltaic.sources.store import stored
 
 QUANTILES = (50, 90, 99)  # percent
 
@@ -55,49 +54,46 @@ def state_daily_anomalies(readings: DataFrame, threshold: float = 3.0) -> DataFr
             .where(F.abs("z") > threshold))
 
 
+def _moments(values: DataFrame, centre: str) -> DataFrame:
+    """Per site, figures of its value counts. Squares are summed around
+    ``centre``, a value near the mean, which keeps them exact enough."""
+    n = F.sum("n")
+    shift = F.sum(F.col("n") * (F.col("v") - F.col(centre))) / n
+    squares = F.sum(F.col("n") * (F.col("v") - F.col(centre)) ** 2) / n
+    return (values.groupBy("site_id", centre)
+            .agg(n.alias("kept"), F.min("v").alias("low"), F.max("v").alias("high"), shift.alias("shift"), squares.alias("squares"))
+            .select("site_id", "kept", "low", "high", (F.col(centre) + F.col("shift")).alias("mean"),
+                    F.sqrt(F.greatest(F.col("squares") - F.col("shift") ** 2, F.lit(0.0))).alias("std")))
+
+
 def iterative_outlier_trimming(lines: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Per site: drop readings farther than ``threshold`` standard deviations
     from the mean of the kept readings, pass after pass, until a pass drops
     nothing; report counts, passes with drops and the trimmed mean.
 
-    Each pass is one aggregation of per-site moments (combined map-side, so a
-    site holding a third of all lines still spreads over many tasks) and one
-    join back to the lines. A site whose pass dropped nothing has converged:
-    its lines are set aside once and later passes touch only the sites still
-    dropping, so work shrinks with every pass. Lines are checkpointed between
-    passes so the lineage stays one pass deep. Every pass but the last drops a
-    reading, so the passes end. A site whose kept readings are all equal drops
-    none, whatever rounding does to their mean.
+    Lines are read once, into counts per site and value. What a pass keeps lies
+    between two bounds, so only a site's bounds and moments pass from one pass to
+    the next, and sites that dropped nothing are done. Every pass but the last
+    drops a reading, so the passes end. A site whose kept readings are all equal
+    drops none, whatever rounding does to their mean.
     """
-    checkpoint_dir(lines.sparkSession)
-    active = lines.select("site_id", F.col("usage_mw").alias("v"),
-                          F.lit(None).cast("int").alias("dropped_in")).checkpoint(eager=True)
-    settled = []
-    for n in itertools.count(1):
-        kept = active.where(F.col("dropped_in").isNull())
-        stats = kept.groupBy("site_id").agg(F.avg("v").alias("_mean"), F.stddev_pop("v").alias("_std"),
-                                             (F.min("v") < F.max("v")).alias("_varied"))
-        out = (F.col("dropped_in").isNull() & F.col("_varied")
-               & (F.abs(F.col("v") - F.col("_mean")) > F.lit(threshold) * F.col("_std")))
-        marked = (active.join(stats, "site_id", "left")
-                  .select("site_id", "v", F.when(out, F.lit(n)).otherwise(F.col("dropped_in"))
-                          .alias("dropped_in"))
-                  .checkpoint(eager=True))
-        still = marked.where(F.col("dropped_in") == n).select("site_id").distinct()
-        if still.limit(1).count() == 0:
-            settled.append(marked)
+    counts = stored(lines.groupBy("site_id", F.col("usage_mw").alias("v")).agg(F.count("*").alias("n")), "value_counts")
+    centres = counts.groupBy("site_id").agg((F.sum(F.col("n") * F.col("v")) / F.sum("n")).alias("centre"))
+    sites = stored(_moments(counts.join(centres, "site_id"), "centre")
+                   .select("*", F.col("kept").alias("initial"), F.lit(0).alias("passes")), "trimmed_sites")
+    done = []
+    while True:
+        near = (F.col("low") == F.col("high")) | (F.abs(F.col("v") - F.col("mean")) <= threshold * F.col("std"))
+        inside = counts.join(sites, "site_id").where(F.col("v").between(F.col("low"), F.col("high")) & near)
+        after = _moments(inside, "mean").join(sites.select("site_id", F.col("kept").alias("before"), "initial", "passes"), "site_id")
+        after = stored(after.withColumn("dropped", F.col("kept") < F.col("before")), "trimmed_sites")
+        done.append(after.where("not dropped"))
+        sites = after.where("dropped").withColumn("passes", F.col("passes") + 1).drop("before", "dropped")
+        if sites.isEmpty():
             break
-        still = still.checkpoint(eager=True)
-        settled.append(marked.join(still, "site_id", "left_anti"))
-        active = marked.join(still, "site_id", "left_semi")
-    state = settled[0]
-    for part in settled[1:]:
-        state = state.unionByName(part)
-    return (state.groupBy("site_id")
-            .agg(F.count(F.lit(1)).alias("initial_readings"),
-                 F.count_if(F.col("dropped_in").isNull()).alias("kept_readings"),
-                 F.coalesce(F.max("dropped_in"), F.lit(0)).cast("int").alias("passes"),
-                 F.avg(F.when(F.col("dropped_in").isNull(), F.col("v"))).alias("trimmed_mean_mw")))
+    return reduce(DataFrame.unionByName, done).select(
+        "site_id", F.col("initial").alias("initial_readings"), F.col("kept").alias("kept_readings"), "passes",
+        F.col("mean").alias("trimmed_mean_mw"))
 
 
 def _target_rank(n, pct: int):
@@ -109,25 +105,27 @@ def usage_percentiles_by_region_month(readings: DataFrame) -> DataFrame:
     """Exact 50th, 90th and 99th percentiles of single readings per region and
     month: the smallest value with at least q of the group at or below it.
 
-    Readings are sorted by (region, month, usage) with range partitioning and
-    numbered globally (``assign_ids``); a group's first position and size then
-    give each row's rank within its group, so a large group is spread over
-    many sorted partitions instead of being collected in one task.
+    Readings are counted per value, where they lie, so copies of a common value
+    never gather in one task. Counts per whole megawatt then tell where each
+    percentile lies, and only the values there are ranked one by one, so a group
+    with very many values is no burden to one task either.
     """
-    keyed = readings.select("region", E.month_start("reading_date").alias("_m"), "usage_mw")
-    ranked = assign_ids(keyed, order=("region", "_m", "usage_mw"), id_col="_pos")
-    groups = ranked.groupBy("region", "_m").agg(F.count(F.lit(1)).alias("readings"),
-                                                F.min("_pos").alias("_first"))
-    targets = groups.select("region", "_m", "readings", "_first",
-                            *[_target_rank(F.col("readings"), q).alias(f"_r{q}") for q in QUANTILES])
-    joined = ranked.join(targets, ["region", "_m"])
-    rank = F.col("_pos") - F.col("_first") + 1
-    picked = joined.where(rank.isin(F.col("_r50"), F.col("_r90"), F.col("_r99")))
-    return (picked.groupBy("region", "_m", "readings")
-            .agg(*[F.max(F.when(rank == F.col(f"_r{q}"), F.col("usage_mw"))).alias(f"p{q}_mw")
-                   for q in QUANTILES])
-            .select("region", E.year_month("_m").alias("year_month"), "readings",
-                    "p50_mw", "p90_mw", "p99_mw"))
+    counts = (readings.groupBy("region", E.month_start("reading_date").alias("_m"), "usage_mw").agg(F.count("*").alias("n"))
+              .withColumn("whole", F.floor("usage_mw")))
+    group = Window.partitionBy("region", "_m")
+    upto = group.orderBy("whole").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = (counts.groupBy("region", "_m", "whole").agg(F.sum("n").alias("_n"))
+             .select("region", "_m", "whole", F.sum("_n").over(group).alias("readings"), F.sum("_n").over(upto).alias("upto"),
+                     (F.sum("_n").over(upto) - F.col("_n")).alias("before")))
+    targets = {q: _target_rank(F.col("readings"), q) for q in QUANTILES}
+    hit = reduce(Column.__or__, [(F.col("before") < rank) & (rank <= F.col("upto")) for rank in targets.values()])
+    within = (Window.partitionBy("region", "_m", "whole").orderBy("usage_mw")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (counts.join(steps.where(hit), ["region", "_m", "whole"])
+              .withColumn("rank", F.col("before") + F.sum("n").over(within)))
+    return (ranked.groupBy("region", "_m", "readings")
+            .agg(*[F.min(F.when(F.col("rank") >= rank, F.col("usage_mw"))).alias(f"p{q}_mw") for q, rank in targets.items()])
+            .select("region", E.year_month("_m").alias("year_month"), "readings", *[f"p{q}_mw" for q in QUANTILES]))
 
 
 def approx_percentiles_by_region_month(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -144,25 +142,16 @@ def approx_percentiles_by_region_month(readings: DataFrame, accuracy: int = 10_0
                     *[F.col("_p")[i].alias(f"p{q}_mw") for i, q in enumerate(QUANTILES)]))
 
 
-def approx_distinct_sites_by_state_month(lines: DataFrame, lg_k: int = 12,
-                                         exact_below: int = 150) -> DataFrame:
+def approx_distinct_sites_by_state_month(lines: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct sites per state and month.
 
-    A mergeable HyperLogLog sketch (``lg_k`` 12: about 1.6% standard error)
-    answers large groups. Groups whose estimate is at most ``exact_below``
-    are recounted exactly from their own lines, so small counts are exact.
+    A mergeable theta sketch keeps up to ``2**lg_k`` hashes of a group, so it is exact
+    for smaller groups; beyond, its standard error is 0.8% at the default.
     """
-    keyed = lines.select("state", E.month_start("reading_date").alias("_m"), "site_id")
-    est = (keyed.groupBy("state", "_m")
-           .agg(F.count(F.lit(1)).alias("readings"),
-                F.hll_sketch_estimate(F.hll_sketch_agg("site_id", lg_k)).alias("_est")))
-    small = est.where(F.col("_est") <= exact_below).select("state", "_m")
-    exact = (keyed.join(small, ["state", "_m"], "left_semi")
-             .select("state", "_m", "site_id").distinct()
-             .groupBy("state", "_m").agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, ["state", "_m"], "left")
-            .select("state", E.year_month("_m").alias("year_month"), "readings",
-                    F.coalesce("_exact", "_est").cast("bigint").alias("sites_estimate")))
+    return (lines.groupBy("state", E.month_start("reading_date").alias("_m"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.theta_sketch_estimate(F.theta_sketch_agg("site_id", lg_k)).cast("bigint").alias("sites_estimate"))
+            .select("state", E.year_month("_m").alias("year_month"), "readings", "sites_estimate"))
 
 
 def approx_top_sites_by_usage(lines: DataFrame, k: int = 20) -> DataFrame:

@@ -9,6 +9,7 @@ runs, exports, streams) write under the session's store root
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -427,10 +428,23 @@ def load_readings_from_csv(spark: SparkSession, csv_path: str, code_map: DataFra
     return stored
 
 
-def readings_data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the line counts of every daily load."""
-    summary = Q.readings_data_quality_summary(tables.read_usage_raw(spark, data_dir), site_lines(spark, data_dir))
-    return store.read_snapshot(spark, store.write_table(spark, summary, _store(spark, "data_quality")))
+def readings_data_quality_summary(spark: SparkSession, data_dir: str, since: dt.date | None = None) -> DataFrame:
+    """Add a row for each new daily load to the stored summary, and return it.
+
+    Loads are taken from the first new or changed one on; ``since`` runs those from
+    that day on again, which leaves one row for each. Other rows stay as they are.
+    """
+    raw, lines = tables.read_usage_raw(spark, data_dir), site_lines(spark, data_dir)
+    root = f"{_store(spark, 'data_quality')}/{hashlib.sha256(tables.table_path(data_dir, 'usage_raw').encode()).hexdigest()[:24]}"
+    try:
+        summary = store.read_table(spark, root)
+    except FileNotFoundError:
+        return store.read_snapshot(spark, store.write_table(spark, Q.readings_data_quality_summary(raw, lines), root))
+    days = [day for day in (since, Q.first_changed_load(raw, summary)) if day]
+    if not days:
+        return summary
+    rows = summary.where(F.col("load_date") < min(days)).unionByName(Q.readings_data_quality_summary(raw, lines, min(days)))
+    return store.read_snapshot(spark, store.write_table(spark, rows, root))
 
 
 def load_readings_strict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import inspect
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ CLEAN_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("reading_year", T.IntegerType())])
 
 
+@cache
 def rules_version() -> str:
     """Hash of the code that cleans a line, so that changed rules clean anew."""
     return hashlib.sha256("".join(map(inspect.getsource, (cleaning, validation))).encode()).hexdigest()
@@ -47,11 +49,15 @@ def rules_version() -> str:
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Short hash of the cleaning rules and of every input file's path, length
-    and modification time. Only file metadata is read, and Spark adds it up."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file")))
-    state = files.agg(F.count("file"), F.sum("file")).first()
-    return hashlib.sha256("|".join([*paths, *map(str, state), rules_version()]).encode()).hexdigest()[:24]
+    and modification time. Only file metadata is read; that of folders, which may
+    hold very many files, is added up by Spark."""
+    folders = [path for path in paths if store.is_folder(spark, path)]
+    state = [(path, store.file_state(spark, path)) for path in paths if path not in folders]
+    if folders:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+                 .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file")))
+        state.append((folders, tuple(files.agg(F.count("file"), F.sum("file")).first())))
+    return hashlib.sha256(f"{state}|{rules_version()}".encode()).hexdigest()[:24]
 
 
 def write_clean_readings(spark: SparkSession, raw: DataFrame, code_map: DataFrame, root: str) -> str:

@@ -42,6 +42,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def file_state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Length and modification time of one file."""
+    fs, hpath = _jvm_path(spark, path)
+    status = fs.getFileStatus(hpath)
+    return status.getLen(), status.getModificationTime()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs, hpath = _jvm_path(spark, path)
     fs.create(hpath, False).close()
