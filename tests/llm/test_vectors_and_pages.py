@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from voltaic.llm.html_text import extract_main_text, main_text
@@ -44,8 +45,29 @@ def test_short_blocks_follow_their_neighbours():
     assert "Short." in text and len(text) >= 3 and "Menu of the day" not in text
 
 
-def test_odd_pages(spark):
+@pytest.mark.parametrize("page, text", [
+    (f'<div class="site has-sidebar"><article><p>{LONG}</p></article><div class="sidebar">Top ten</div></div>', LONG),
+    (f'<div class="page sidebar-right"><p>{LONG}</p><div class="comments"><p>{LONG * 3}</p></div></div>', LONG),
+    (f'<form action="/"><div><p>{LONG}</p></div></form>', LONG),
+    (f'<article><p>{LONG}</p><p><a href="/">The whole report</a></p><p>{LONG}</p></article>', f"{LONG}\nThe whole report\n{LONG}"),
+    (f'<article><p>{LONG}</p><p class="share-price">Up 3 %</p></article>', f"{LONG}\nUp 3 %"),
+    (f'<p>Take the <span class="menu-item">soup</span> and <button>press</button> on. {LONG}</p>',
+     f"Take the soup and press on. {LONG}"),
+    (f'<p>Before<script>x</script> and after. {LONG}</p>', f"Before and after. {LONG}"),
+    (f'<article><p>Read on</p></article><div><h1>Title</h1><p>{LONG}</p></div>', f"Title\n{LONG}"),
+    ("<div>Closed today.</div>", "Closed today."),
+    (f'<main><h1>Title</h1><article><p>{LONG}</p></article><section id="comments"><article><p>{LONG}</p></article></section>'
+     f'</main><div>Made with care</div>', f"Title\n{LONG}"),
+    ('<div class="ad">Buy this now</div><article><p>Gone.</p></article>', "Gone."),
+    (f'<nav><p>{LONG}</p></nav><ul><li><a href="/">one</a></li></ul>', ""),
+])
+def test_common_page_forms(page, text):
+    assert main_text(f"<html><head><title>T</title></head><body>{page}</body></html>") == text.replace("  ", " ").replace(" \n", "\n").strip()
+
+
+def test_odd_pages(spark, no_docs):
     rows = [(1, None, "u"), (2, "", None), (3, "<p", "u"), (4, "<article><p>" + "a &lt; b " * 9000, "u")]
     found = {r.page_id: r for r in extract_main_text(
         spark.createDataFrame(rows, "page_id long, html string, url string")).collect()}
     assert found[1].text == found[2].text == "" and found[4].n_chars == 9000 * 6 - 1
+    assert extract_main_text(no_docs.withColumn("html", F.lit("x"))).count() == 0

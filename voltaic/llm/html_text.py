@@ -1,16 +1,20 @@
 """Extract the main text of web pages with two-pass block rules.
 
-A page is read into blocks, the runs of text between block-level tags. The
-first pass judges each block by itself: parts of the page that are never main
-text (menus, footers, forms, adverts and so on) and link-heavy blocks are out,
-and long blocks with many function words are in. The second pass decides the
-rest, short or unusual blocks: each takes the label of its nearest decided
-neighbour in the same part of the page.
+A page is read into blocks, the runs of text between block-level tags. Menus,
+footers, scripts and the like are no blocks. The first pass judges each block by
+itself: link-heavy ones are out; being long, having many function words and
+standing in the page's article each speak for a block, and two of these are
+enough. The second pass decides the rest, short or unusual blocks: each takes the
+label of its nearest decided neighbour in the same part of the page.
+
+Class names such as "sidebar" mark parts that are out, but not where they wrap
+the page's article or most of its text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -21,18 +25,23 @@ from pyspark.sql import functions as F
 
 from voltaic.sources.tables import read_table
 
-# Elements whose text is never shown or never part of an article.
-OUTSIDE_TAGS = frozenset("""head title script style noscript template iframe object svg canvas nav footer aside form
- button select textarea dialog menu""".split())
-# Words in a class, id or role that mark such a part.
+# Elements whose text is never shown as such; they do not interrupt a sentence.
+SILENT_TAGS = frozenset("script style noscript template iframe object svg canvas select textarea".split())
+# Parts of a page that are never its main text.
+OUTSIDE_TAGS = frozenset("head title nav footer aside dialog menu".split())
+# Words in the class, id or role of an element that mark such a part.
 OUTSIDE_NAMES = frozenset("""ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent
  notice notices comment comments respond disqus sidebar menu nav navigation navbar breadcrumb breadcrumbs footer share
  social related newsletter subscribe popup modal contentinfo complementary""".split())
+COMMENT_NAMES = frozenset("comment comments respond disqus".split())
 BLOCK_TAGS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
- figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead
- tr ul""".split())
+ figure footer form h1 h2 h3 h4 h5 h6 head header hr li main menu nav ol p pre section summary table tbody td tfoot th
+ thead title tr ul""".split())
+# Blocks of running text; a name on them says what they are about, not what part they are.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+LINK_TAGS = frozenset(("a", "button"))
 # Common function words of English, French, German and Spanish.
 FUNCTION_WORDS = frozenset("""a and are as at be by for from in is it of on or that the this to was were with
  au aux avec ce dans de des du elle en est et il la le les ne pas par pour que qui sur un une
@@ -43,10 +52,32 @@ MIN_FUNCTION_SHARE = 0.15
 MAX_LINK_SHARE = 0.5
 
 
+class Element(NamedTuple):
+    """An open element: whether its text is out, its number if named as such a part, and its article."""
+
+    tag: str
+    outside: bool
+    names: tuple[int, ...]
+    article: int | None
+
+
 class Block(NamedTuple):
     text: str
     link_chars: int
-    region: str  # "article", "page" or "outside"
+    tag: str
+    names: tuple[int, ...]  # the named elements around it
+    article: int | None  # the outermost article or main element around it
+
+    @property
+    def linked(self) -> bool:
+        return self.link_chars > MAX_LINK_SHARE * len(self.text)
+
+    @property
+    def merits(self) -> int:
+        """How many of length and function words speak for it."""
+        words = self.text.lower().split()
+        known = sum(w.strip(".,;:!?") in FUNCTION_WORDS for w in words)
+        return (len(self.text) >= LONG_CHARS) + (known >= MIN_FUNCTION_SHARE * len(words))
 
 
 class BlockReader(HTMLParser):
@@ -55,88 +86,112 @@ class BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, str]] = []  # block-level and outside elements with their region
+        self.open = [Element("", False, (), None)]
+        self.comments: list[bool] = []  # for each named element, whether it is named after comments
+        self.articles = 0
         self.parts: list[str] = []
         self.links = self.link_chars = 0
 
-    @property
-    def region(self) -> str:
-        return self.open[-1][1] if self.open else "page"
-
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.link_chars, self.region))
+            last = next(e for e in reversed(self.open) if e.tag not in SILENT_TAGS)
+            self.blocks.append(Block(text, self.link_chars, last.tag, last.names, last.article))
         self.parts, self.link_chars = [], 0
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.parts.append(" ")
-        elif tag == "a":
+        elif tag in LINK_TAGS:
             self.links += 1
-        named = tag not in ("html", "body", *ARTICLE_TAGS) and any(
-            OUTSIDE_NAMES.intersection(re.split(r"[^a-z]+", value.lower()))
-            for name, value in attrs if name in ("class", "id", "role") and value)
-        outside = tag in OUTSIDE_TAGS or named or tag == "header" and self.region == "page"
-        if tag in BLOCK_TAGS or outside:
+        if tag in BLOCK_TAGS:
             self.end_block()
-            if self.open and self.open[-1][0] == "p":  # a paragraph ends where the next block begins
+            if self.open[-1].tag == "p":  # a paragraph ends where the next block begins
                 self.open.pop()
-            if tag not in VOID_TAGS:
-                region = "outside" if outside or self.region == "outside" else (
-                    "article" if tag in ARTICLE_TAGS else self.region)
-                self.open.append((tag, region))
+        if tag in VOID_TAGS or tag not in BLOCK_TAGS and tag not in SILENT_TAGS:
+            return
+        around = self.open[-1]
+        article, names = around.article, around.names
+        if tag in ARTICLE_TAGS and article is None:
+            article, self.articles = self.articles, self.articles + 1
+        marks = {word for name, value in attrs if name in ("class", "id", "role") and value
+                 for word in re.split(r"[^a-z]+", value.lower())} & OUTSIDE_NAMES if tag not in TEXT_TAGS else set()
+        if marks or tag == "form":
+            names = (*names, len(self.comments))
+            self.comments.append(bool(marks & COMMENT_NAMES))
+        outside = around.outside or tag in OUTSIDE_TAGS or tag in SILENT_TAGS or tag == "header" and article is None
+        self.open.append(Element(tag, outside, names, article))
 
     def handle_endtag(self, tag):
-        if tag == "a":
+        if tag in LINK_TAGS:
             self.links = max(0, self.links - 1)
-        depth = next((n for n in range(len(self.open) - 1, -1, -1) if self.open[n][0] == tag), None)
+        depth = next((n for n in range(len(self.open) - 1, 0, -1) if self.open[n].tag == tag), None)
         if depth is not None:
-            self.end_block()
+            if tag in BLOCK_TAGS:
+                self.end_block()
             del self.open[depth:]
 
     def handle_data(self, data):
-        if self.region != "outside":
+        if not self.open[-1].outside:
             self.parts.append(data)
             if self.links:
                 self.link_chars += len(data.strip())
 
 
-def judged_alone(block: Block) -> bool | None:
+def without_named_parts(blocks: list[Block], comments: list[bool]) -> list[Block]:
+    """Leave out blocks in elements named as other parts of the page.
+
+    A name is not believed if its element wraps most of the text, all of it for
+    comments, unless an article stands outside.
+    """
+    total, held, articles = 0, Counter(), Counter()
+    for block in blocks:
+        size = len(block.text) - block.link_chars
+        total += size
+        held.update(dict.fromkeys(block.names, size))
+        articles.update([block.article] if block.article is not None else [])
+    wrapped = {name: Counter(b.article for b in blocks if name in b.names and b.article is not None) for name in held}
+    believed = {name for name, size in held.items()
+                if articles - wrapped[name] or (size < total if comments[name] else 2 * size <= total)}
+    return [block for block in blocks if not believed.intersection(block.names)]
+
+
+def central_part(blocks: list[Block]) -> int | None:
+    """The article with most running text, or None if more of it stands outside articles."""
+    prose, text = Counter(), Counter()
+    for block in blocks:
+        if not block.linked:
+            prose[block.article] += len(block.text) * (block.merits == 2)
+            text[block.article] += len(block.text) * (block.article is not None)
+    return max(text, key=lambda part: (prose[part], text[part]), default=None)
+
+
+def judged_alone(block: Block, central: bool) -> bool | None:
     """First pass: main text, not main text, or undecided."""
-    if block.region == "outside" or block.link_chars > MAX_LINK_SHARE * len(block.text):
-        return False
-    words = block.text.lower().split()
-    known = sum(w.strip(".,;:!?") in FUNCTION_WORDS for w in words)
-    if len(block.text) >= LONG_CHARS and known >= MIN_FUNCTION_SHARE * len(words):
-        return True
-    return None
+    if block.linked:
+        # A heading or paragraph of the article may be a link as a whole.
+        return None if central and block.tag in TEXT_TAGS else False
+    return True if block.merits + central >= 2 else None
 
 
 def main_blocks(blocks: list[Block]) -> list[str]:
-    """Second pass: texts of the blocks that are main text, in page order.
-
-    A page that marks its article has its main text there alone; there, short
-    blocks are main text unless links fill them.
-    """
-    if any(b.region == "article" for b in blocks):
-        return [b.text for b in blocks if b.region == "article" and judged_alone(b) is not False]
-    alone = [judged_alone(b) for b in blocks]
-    before, after = list(alone), list(alone)
-    distance_before, distance_after = [0] * len(alone), [0] * len(alone)
-    for labels, distances, order in ((before, distance_before, range(1, len(alone))),
-                                     (after, distance_after, range(len(alone) - 2, -1, -1))):
-        step = -1 if labels is before else 1
-        for n in order:
-            if alone[n] is None:
-                labels[n], distances[n] = labels[n + step], distances[n + step] + 1
-    kept = []
-    for n, block in enumerate(blocks):
-        near = before[n] if after[n] is None or before[n] is not None and distance_before[n] <= distance_after[n] \
-            else after[n]
-        if near:
-            kept.append(block.text)
-    return kept
+    """Second pass: texts of the blocks that are main text, in page order."""
+    centre = central_part(blocks)
+    kept: dict[int, str] = {}
+    for part in {block.article for block in blocks}:
+        own = [n for n, block in enumerate(blocks) if block.article == part]
+        alone = [judged_alone(blocks[n], part is not None and part == centre) for n in own]
+        decided = [place for place, label in enumerate(alone) if label is not None]
+        following = 0
+        for place, n in enumerate(own):
+            while following < len(decided) and decided[following] < place:
+                following += 1
+            near = decided[max(following - 1, 0): following + 1]
+            closest = min((abs(place - other) for other in near), default=0)
+            # Main text wins a tie. Where nothing is decided, the central part is kept.
+            if any(alone[other] for other in near if abs(place - other) == closest) if near else part == centre:
+                kept[n] = blocks[n].text
+    return [kept[n] for n in sorted(kept)]
 
 
 def main_text(html: str) -> str:
@@ -144,7 +199,7 @@ def main_text(html: str) -> str:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    return "\n".join(main_blocks(reader.blocks))
+    return "\n".join(main_blocks(without_named_parts(reader.blocks, reader.comments)))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]):
@@ -158,7 +213,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     White space inside a block becomes one space and character references are
     decoded. Null, empty and text-free pages give an empty text. Adds
-    ``n_chars``, its length in characters; both replace columns of those names.
+    ``n_chars``, its length in characters; both replace columns of those names. Repeated
+    rows stay, and a very long page is read whole, in one task.
     """
     others = [c for c in pages.columns if c not in (html, "text", "n_chars")]
     packed = pages.select(F.struct(*others).alias("row"), F.coalesce(html, F.lit("")).alias("html"))
