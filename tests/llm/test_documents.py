@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import tiktoken
 
 from tests.llm.conftest import sentence
 from voltaic.llm.anchors import mixed
-from voltaic.llm import byte_pairs, decontamination, licence_scan, near_dedup, quality, sharding
+from voltaic.llm import byte_pairs, decontamination, licence_scan, near_dedup, quality, sharding, substring_dedup
 
 
 def test_groups_hold_copies_and_near_copies_alone(docs, texts, no_docs):
@@ -25,6 +26,20 @@ def test_groups_hold_copies_and_near_copies_alone(docs, texts, no_docs):
     assert near_dedup.group_near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_survives(spark):
+    rng = random.Random(13)
+    a, b, c = (sentence(rng, 80) for _ in range(3))
+    # A repeated row, copies without a key, and a lone row without one; helper-like names stay as they are.
+    rows = [(1, a, 7), (1, a, 7), (2, a, 7), (None, b, 7), (3, b, 7), (None, c, 7), (None, None, 7), (None, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, node int").repartition(3)
+    kept = near_dedup.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a, 7), (3, b, 7), (None, c, 7), (None, None, 7)])
+    # The next step finds nothing left to cut.
+    cut = substring_dedup.drop_repeated_passages(kept, in_place=True)
+    assert sorted(r.text or "" for r in cut.collect()) == sorted(["", a, b, c])
+
+
 def edited(rng: random.Random, text: str, edits: int) -> str:
     """``text`` with made-up words in places at least ten words apart."""
     words = text.split()

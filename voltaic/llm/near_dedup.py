@@ -189,28 +189,46 @@ def similar_texts(texts: DataFrame, words: int = SHINGLE_WORDS, similarity: floa
     return links.unionByName(_alike(across, sets, similarity))
 
 
+def _grouped(docs: DataFrame, text: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows as ``row`` with ``node``, the hash of their text, and a stored table of each row's
+    ``key``, ``node`` and ``root``, the node that stands for its group."""
+    node = F.xxhash64(F.coalesce(text, F.lit(""))).alias("node")
+    texts = docs.select(node, F.coalesce(text, F.lit("")).alias("text"))
+    own = docs.select(F.col(key).alias("key"), node).join(components(similar_texts(texts)), "node", "left")
+    return (docs.select(F.struct("*").alias("row"), node),
+            saved(own.select("key", "node", F.coalesce("root", "node").alias("root"))))
+
+
 def group_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Add ``group_id``, the smallest key among a document's near duplicates, and
     ``group_size`` to every row; these replace input columns of the same names.
 
     Equal texts always share a group. Null texts count as empty; texts without
-    words are only grouped with equal ones.
+    words are only grouped with equal ones. Repeated rows stay and count as copies.
     """
-    rows = docs.drop("group_id", "group_size")
-    node = F.xxhash64(F.coalesce(text, F.lit("")))
-    texts = rows.select(node.alias("node"), F.coalesce(text, F.lit("")).alias("text"))
-    roots = components(similar_texts(texts)).withColumnRenamed("node", "_node")
-    own = rows.select(F.col(key).alias("key"), node.alias("_node")).join(roots, "_node", "left")
-    grouped = saved(own.select("key", "_node", F.coalesce("root", "_node").alias("root")))
+    rows, grouped = _grouped(docs.drop("group_id", "group_size"), text, key)
     groups = grouped.groupBy("root").agg(F.min("key").alias("group_id"), F.count("*").alias("group_size"))
-    found = grouped.select("_node", "root").distinct().join(groups, "root").drop("root")
-    return rows.withColumn("_node", node).join(found, "_node").drop("_node")
+    found = grouped.select("node", "root").distinct().join(groups, "root").drop("root")
+    return rows.join(found, "node").select("row.*", "group_id", "group_size")
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Keep the document with the smallest key of each group of near duplicates."""
-    kept = group_near_duplicates(docs.select(key, text), text, key).where(F.col(key).eqNullSafe(F.col("group_id")))
-    return docs.join(kept.select(key).distinct(), key, "left_semi")
+    """Keep one row of each group of near duplicates, that of the smallest key.
+
+    A row with a null key is kept if its group has no other. Of rows alike in key and
+    text, one is kept.
+    """
+    rows, grouped = _grouped(docs, text, key)
+    counted = grouped.groupBy("key", "node", "root").agg(F.count("*").alias("copies"))
+    chosen = saved(counted.groupBy("root").agg(F.min(F.struct(F.col("key").isNull(), "key", "node", "copies")).alias("first"))
+                   .select(F.col("first.key").alias("key"), F.col("first.node").alias("chosen"), F.col("first.copies").alias("copies")))
+    kept = rows.join(chosen, F.col(f"row.{key}").eqNullSafe(F.col("key")) & (F.col("node") == F.col("chosen")))
+    repeated = chosen.where("copies > 1")
+    if repeated.isEmpty():
+        return kept.select("row.*")
+    copy = F.row_number().over(Window.partitionBy("node").orderBy("node"))
+    once = kept.where("copies > 1").withColumn("copy", copy).where("copy = 1")
+    return kept.where("copies = 1").select("row.*").unionByName(once.select("row.*"))
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,5 +41,4 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words repeated passages cover, and a digest of the rest."""
     cut = drop_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cut.select("doc_id", "n_words", "n_removed", "n_spans",
-                      F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"), "n_spans")
