@@ -134,6 +134,24 @@ def test_load_writes_quarantine_beside_readings(spark, code_map, tmp_path):
     assert sorted(again.collect()) == sorted(readings.collect())
 
 
+def test_readable_lines_leave_quarantine_once(spark, code_map, tmp_path):
+    root = str(tmp_path / "readings")
+    # Made-up lines in odd forms; the last four stay unreadable.
+    forms = [("1/3/20", "5"), (" 2020-03-02 07:30:00", "1,204.5"), ("03/03/2020 99:99:99", " 2"), ("4/3/2020", "-1,000,000"),
+             ("30/02/20", "5"), ("1/3/20", "12,04"), ("2020-3-1", "5"), ("1/3/2020  07:30:00", "5")]
+    rows = [("f", t(1), n, "AV", "NR", None, None, date, usage) for n, (date, usage) in enumerate(forms)]
+    load.load_readings(spark, lines_frame(spark, FILES["f1.csv"] + rows), code_map, root)
+    snapshot = load.reprocess_quarantine(spark, root, code_map)
+    stored = store.read_table(spark, root).orderBy("id").collect()
+    assert [r.id for r in stored] == list(range(1, 8))
+    assert [(r.reading_date.day, r.usage_mw, r.state) for r in stored[3:]] == [
+        (1, 5.0, "Avelora"), (2, 1204.5, "Avelora"), (3, 2.0, "Avelora"), (4, -1e6, "Avelora")]
+    found = {r.site_id: r.repaired for r in store.read_snapshot(spark, snapshot, load.RECOVERED).collect()}
+    assert found == {0: ["dates"], 1: ["dates", "usage"], 2: ["dates"], 3: ["usage"]}
+    assert {r.site_id for r in store.read_snapshot(spark, snapshot, load.QUARANTINE).collect()} == {4, 5, 6, 7}
+    assert load.reprocess_quarantine(spark, root, code_map) == snapshot
+
+
 def test_stored_readings_prune_and_push_filters(spark, code_map, tmp_path):
     root = str(tmp_path / "readings")
     load.load_readings(spark, lines_frame(spark, FILES["f1.csv"] + FILES["f3.csv"]), code_map, root)

@@ -58,6 +58,20 @@ def usage_value(usage: str | Column = "usage") -> Column:
                   usage_text(usage).try_cast("double"))
 
 
+def plain_date(dates: str | Column = "dates") -> Column:
+    """``d/m/yyyy`` text from other clear ways to write a day: a two-digit year of this
+    century, ISO order, a time behind it, outer spaces. Other text stays as it is."""
+    day = F.regexp_replace(F.trim(col(dates)), r" [0-9]{2}:[0-9]{2}:[0-9]{2}\z", "")
+    day = F.regexp_replace(day, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z", "$1/$2/20$3")
+    return F.regexp_replace(day, r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z", "$3/$2/$1")
+
+
+def plain_usage(usage: str | Column = "usage") -> Column:
+    """A number's text without the commas between its thousands; other text stays as it is."""
+    text = usage_text(usage)
+    return F.when(text.rlike(r"^-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?\z"), F.replace(text, F.lit(","))).otherwise(text)
+
+
 def coordinate(text: str | Column) -> Column:
     """A coordinate as the number its text spells; null otherwise."""
     return F.when(col(text).rlike(NUMBER_PATTERN), col(text).try_cast("double"))

@@ -95,6 +95,17 @@ def quarantine_lines(raw: DataFrame) -> DataFrame:
     return raw.where(~V.is_valid()).select(*raw.columns, V.failed_rules().alias("failed_rules"))
 
 
+def reread_lines(quarantine: DataFrame) -> DataFrame:
+    """Quarantined lines with date and usage in plain form, where another form was used.
+
+    ``repaired`` names the columns that failed before. Whether a line is valid now is
+    for the usual rules to say.
+    """
+    flags = V.rule_flags()
+    repaired = F.array_compact(F.array(F.when(flags["bad_date"], "dates"), F.when(flags["bad_usage"], "usage")))
+    return quarantine.withColumns({"repaired": repaired, "dates": V.plain_date(), "usage": V.plain_usage()})
+
+
 def assign_ids(df: DataFrame, order: tuple[str, ...] = ID_ORDER, start: int = 0,
                id_col: str = "id") -> DataFrame:
     """Number rows ``start+1 .. start+N`` by ``order`` ascending, nulls first.
@@ -120,9 +131,9 @@ def assign_ids(df: DataFrame, order: tuple[str, ...] = ID_ORDER, start: int = 0,
     return numbered.select(ident.alias(id_col), *df.columns)
 
 
-def stored_readings(readings: DataFrame) -> DataFrame:
-    """Readings in the stored layout: ids, the reading columns and the year."""
-    with_ids = assign_ids(readings.select(*READING_COLUMNS))
+def stored_readings(readings: DataFrame, start: int = 0) -> DataFrame:
+    """Readings in the stored layout: ids from ``start + 1`` on, the reading columns and the year."""
+    with_ids = assign_ids(readings.select(*READING_COLUMNS), start=start)
     return with_ids.select(*[F.col(c) for c in ("id",) + READING_COLUMNS],
                            F.year("reading_date").alias("reading_year"))
 

@@ -469,6 +469,17 @@ def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_snapshot(spark, snapshot)
 
 
+def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all lines, then add those readable in another form; return what was added."""
+    load_readings(spark, data_dir)
+    snapshot = load.reprocess_quarantine(spark, _store(spark, "readings"), tables.read_code_map(spark, data_dir))
+    columns = ("file_name", "received_at", "site_id", *cleaning.READING_COLUMNS, "repaired")
+    if not store.exists(spark, f"{snapshot}/{load.RECOVERED}"):
+        return cleaning.clean_readings(cleaning.reread_lines(store.read_snapshot(spark, snapshot, load.QUARANTINE)),
+                                       tables.read_code_map(spark, data_dir), keep=columns[:3] + columns[-1:]).select(*columns)
+    return store.read_snapshot(spark, snapshot, load.RECOVERED).select(*columns)
+
+
 def readings_between_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of May to December 2020 with their table ids."""
     return load.numbered_readings_between_months(readings(spark, data_dir))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltaic.session import run_folder
 
 MARKER = "_COMMITTED"
+BASE = "_BASE"
 PREFIX = "_snap-"
 
 
@@ -95,13 +96,14 @@ def latest_snapshot(spark: SparkSession, root: str) -> str:
     raise FileNotFoundError(f"no committed table under {root}")
 
 
-def write_table(spark: SparkSession, df: DataFrame, root: str,
-                partition_by: tuple[str, ...] = (), parts: dict[str, DataFrame] | None = None) -> str:
+def write_table(spark: SparkSession, df: DataFrame, root: str, partition_by: tuple[str, ...] = (),
+                parts: dict[str, DataFrame] | None = None, base: str | None = None) -> str:
     """Write ``df`` (and optional named side tables) as one new snapshot.
 
     ``parts`` maps a sub-folder name to another frame written in the same
     snapshot, such as the quarantine written beside the readings. The snapshot
-    becomes visible only after all of them are written.
+    becomes visible only after all of them are written. With ``base``, another
+    snapshot, ``df`` is added to that one's rows, which are not written again.
     """
     snapshot = new_snapshot(root)
     writer = df.write.mode("errorifexists")
@@ -110,6 +112,8 @@ def write_table(spark: SparkSession, df: DataFrame, root: str,
     writer.parquet(f"{snapshot}/data")
     for name, frame in (parts or {}).items():
         frame.write.mode("errorifexists").parquet(f"{snapshot}/{name}")
+    if base:
+        write_text(spark, f"{snapshot}/{BASE}", base)
     commit(spark, snapshot)
     return snapshot
 
@@ -125,7 +129,10 @@ def read_table(spark: SparkSession, root: str, part: str = "data", schema=None)
 
 def read_snapshot(spark: SparkSession, snapshot: str, part: str = "data", schema=None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{snapshot}/{part}")
+    rows = reader.parquet(f"{snapshot}/{part}")
+    if part == "data" and exists(spark, f"{snapshot}/{BASE}"):
+        return read_snapshot(spark, read_text(spark, f"{snapshot}/{BASE}"), part, schema).unionByName(rows)
+    return rows
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
