@@ -38,7 +38,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 WHITE = re.compile(rf"[{SPACE}]")
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 3 << 20
 SHARD_BYTES = 16 << 20
 
 
@@ -59,11 +59,12 @@ def ranks_path(folder: str | None) -> str:
 
 
 def _packed(values) -> bytes:
-    return zlib.compress(np.asarray(values, np.int32).tobytes(), 1)
+    """32-bit numbers, compressed with all first bytes together, then all second ones, and so on."""
+    return zlib.compress(np.asarray(values, np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), np.int32)
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
 
 
 def _blocks(batch: pa.RecordBatch, column: int, shards: int):
