@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.llm.conftest import sentence
 from voltaic.llm.substring_dedup import drop_repeated_passages
 from voltaic.llm.suffix_dedup import drop_repeated_bytes
 
@@ -52,6 +54,22 @@ def test_bytes(docs):
         (r.doc_id, *w) for r, w in zip(rows, wanted))
 
 
+@pytest.mark.parametrize("width", [20, 50])
+def test_bytes_at_the_edges_of_many_edited_copies(spark, width):
+    rng = random.Random(width)
+    base = sentence(rng, 60)
+    texts = [base, "ab" * 90]
+    for n in range(60):
+        copy = list(texts[rng.randrange(len(texts))][rng.randrange(40):])
+        for place in rng.choices(range(len(copy)), k=n % 4):
+            copy[place: place + rng.randrange(3)] = rng.choices("aeiñ", k=rng.randrange(3))
+        texts.append("".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r for r in drop_repeated_bytes(docs, window=width).collect()}
+    wanted = expected(texts, str.encode, bytes, width)
+    assert [(found[n].n_bytes, found[n].n_removed, bytes(found[n].kept)) for n in range(len(texts))] == wanted
+
+
 def test_empty_table(no_docs):
     assert drop_repeated_passages(no_docs).count() == 0
     assert drop_repeated_bytes(no_docs).count() == 0

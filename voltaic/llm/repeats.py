@@ -3,7 +3,8 @@
 Works from coarse to fine. Documents are cut into blocks of windows around
 content-defined anchors (see ``anchors``). A block whose whole content occurs
 again is repeated as it stands. Where blocks share an anchor but differ, as at
-the edges of a shared passage, single windows are hashed and counted. Counting
+the edges of a shared passage, they are cut into smaller parts and compared
+again, and only what is still open is listed window by window. Counting
 uses plain aggregations and joins, so neither a passage that millions of
 documents share nor a crowd of near copies gathers in one task.
 """
@@ -11,7 +12,7 @@ documents share nor a crowd of near copies gathers in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from voltaic.llm.anchors import MAX_UNITS, find_blocks, mixed, prefix_sums, span
 from voltaic.llm.stages import saved
 from voltaic.llm.units import BYTE_VALUES, Slice, slices, word_bounds, word_hashes
 
-BLOCKS = "row_key long, start int, count int, anchor long, content long"
-WINDOWS = "row_key long, start int, known boolean, anchor long, content long"
+# A run of windows: its first unit, its number of windows, and the units from there to its anchor.
+PIECES = "row_key long, start int, count int, lead int, known boolean, key long, content long"
 
 
 def keyed(docs: DataFrame, text: str, key: str) -> DataFrame:
@@ -57,67 +58,87 @@ def _list_blocks(batches: Iterator[pa.RecordBatch], unit: str, width: int, gram:
                 content = mixed(found.content + mixed((found.lead << 32 | found.count).astype(np.uint64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[piece.first_row + row]), pa.array((start - begins[row]).astype(np.int32)),
-                     pa.array(found.count.astype(np.int32)),
+                     pa.array(found.count.astype(np.int32)), pa.array(found.lead.astype(np.int32)),
+                     pa.array(np.zeros(len(start), bool)),
                      pa.array(found.anchor.view(np.int64)), pa.array(content.view(np.int64))],
-                    ["row_key", "start", "count", "anchor", "content"])
+                    ["row_key", "start", "count", "lead", "known", "key", "content"])
 
 
-def _list_windows(batches: Iterator[pa.RecordBatch], unit: str, width: int):
-    """Hash each window of the blocks listed beside a text."""
+def _list_parts(batches: Iterator[pa.RecordBatch], unit: str, width: int, step: int):
+    """Cut the pieces listed beside a text into parts of up to ``step`` windows.
+
+    Cuts lie at multiples of ``step`` from the anchor, so equal windows fall into
+    parts of the same place. A part's ``key`` hashes the units that all windows
+    of its place have in common: parts with different keys share no window.
+    """
     for batch in batches:
         keys = batch.column(0).to_numpy(zero_copy_only=False)
-        blocks = batch.column(3)
+        pieces = batch.column(3)
         for piece in slices(batch.column(2)):
             length, ends, read = _units(piece, unit)
             begins = np.append(0, ends[:-1])
-            own = blocks.slice(piece.first_row, len(ends))
+            own = pieces.slice(piece.first_row, len(ends))
             row = np.repeat(np.arange(len(ends)), own.value_lengths().to_numpy())
-            start, count, anchor, known = (x.to_numpy(zero_copy_only=False) for x in own.flatten().flatten())
+            start, count, lead, known, key = (x.to_numpy(zero_copy_only=False) for x in own.flatten().flatten())
             order = np.argsort(begins[row] + start, kind="stable")
-            row, start, count, anchor, known = (x[order] for x in (row, start, count, anchor, known))
+            row, start, count, lead, known, key = (x[order] for x in (row, start, count, lead, known, key))
+            first, last = (lead - count + 1) // step, lead // step
             at = 0
             while at < len(row):
                 low = begins[row[at]] + start[at]
                 reach = begins[row[at:]] + start[at:] + count[at:] + width - 1
                 to = at + max(1, int(np.searchsorted(np.maximum.accumulate(reach), low + 2 * MAX_UNITS)))
                 sums = prefix_sums(read(low, int(reach[: to - at].max())))
-                block = np.repeat(np.arange(at, to), count[at:to])
-                inner = np.arange(len(block)) - np.repeat(np.cumsum(count[at:to]) - count[at:to], count[at:to])
-                begin = begins[row[block]] + start[block] + inner - low
+                parts = (last - first + 1)[at:to]
+                of = np.repeat(np.arange(at, to), parts)
+                place = last[of] - (np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts))
+                # Windows are named by their distance to the anchor.
+                far = np.minimum(place * step + step - 1, lead[of])
+                near = np.maximum(place * step, lead[of] - count[of] + 1)
+                anchor = begins[row[of]] + start[of] + lead[of] - low
+                size = far - near + 1
+                common = span_hashes(sums, anchor - place * step, anchor - place * step - step + 1 + width)
+                whole = span_hashes(sums, anchor - far, anchor - near + width)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[piece.first_row + row[block]]), pa.array((start[block] + inner).astype(np.int32)),
-                     pa.array(known[block]), pa.array(anchor[block]),
-                     pa.array(span_hashes(sums, begin, begin + width).view(np.int64))],
-                    ["row_key", "start", "known", "anchor", "content"])
+                    [pa.array(keys[piece.first_row + row[of]]), pa.array((start[of] + lead[of] - far).astype(np.int32)),
+                     pa.array(size.astype(np.int32)), pa.array(far.astype(np.int32)), pa.array(known[of]),
+                     pa.array(mixed(common + mixed(key[of].view(np.uint64) + place.astype(np.uint64))).view(np.int64)),
+                     pa.array(mixed(whole + mixed((far.astype(np.int64) << 32 | size).astype(np.uint64))).view(np.int64))],
+                    ["row_key", "start", "count", "lead", "known", "key", "content"])
                 at = to
 
 
-def repeated_spans(docs: DataFrame, text: str, unit: str, width: int, gram: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, text: str, unit: str, width: int, gram: int, steps: tuple[int, ...]) -> DataFrame:
     """Places of all windows of ``width`` units that occur at least twice.
 
-    ``docs`` has ``row_key``, ``row`` and the text without nulls. Returns one
-    row per document with a repeat: ``row_key`` and ``spans``, an array of
-    (start, count) runs of window starts.
+    ``docs`` has ``row_key``, ``row`` and the text without nulls. ``steps`` are
+    the sizes, in windows, of the parts that differing blocks are narrowed to in
+    turn; the last is 1. Returns one row per document with a repeat:
+    ``row_key`` and ``spans``, an array of (start, count) runs of window starts.
     """
-    blocks = docs.select("row_key", text).mapInArrow(partial(_list_blocks, unit=unit, width=width, gram=gram), BLOCKS)
+    blocks = docs.select("row_key", text).mapInArrow(partial(_list_blocks, unit=unit, width=width, gram=gram), PIECES)
     # Listing the blocks again is cheaper than storing those that stand alone.
-    anchors = blocks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    shared = saved(blocks.join(anchors, "anchor", "left_semi"))
-    contents = shared.groupBy("anchor", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("row_key", "start", "count")).alias("first"))
-    whole = shared.join(contents.where("n > 1"), ["anchor", "content"], "left_semi")
-    differing = contents.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    unclear = (contents.join(differing, "anchor", "left_semi")
-               .groupBy(F.col("first.row_key").alias("row_key"))
-               .agg(F.collect_list(F.struct("first.start", "first.count", "anchor", (F.col("n") > 1).alias("known")))
-                    .alias("blocks")))
-    # The texts are shuffled as for the final cut, so that Spark does it once.
-    windows = (docs.join(unclear, "row_key").select("row_key", "row", text, "blocks")
-               .mapInArrow(partial(_list_windows, unit=unit, width=width), WINDOWS))
-    twice = windows.groupBy("anchor", "content").agg(F.count("*").alias("n")).where("n > 1")
-    edges = windows.where("not known").join(twice, ["anchor", "content"], "left_semi")
-    spans = whole.select("row_key", "start", "count").unionByName(
-        edges.select("row_key", "start", F.lit(1).alias("count")))
+    anchors = blocks.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    pieces = saved(blocks.join(anchors, "key", "left_semi"))
+    found = []
+    for step in steps:
+        contents = pieces.groupBy("key", "content").agg(
+            F.count("*").alias("n"), F.min(F.struct("row_key", "start", "count", "lead", "known")).alias("first"))
+        repeated = contents.where("n > 1").select("key", "content")
+        found.append(pieces.where("not known").join(repeated, ["key", "content"], "left_semi"))
+        # One piece of each content stands for all; where every content is known to be repeated, nothing is open.
+        known = F.expr("n > 1 or first.known")
+        differing = contents.groupBy("key").agg(F.count("*").alias("n"), F.min(known).alias("known"))
+        unclear = (contents.join(differing.where("n > 1 and not known"), "key", "left_semi")
+                   .groupBy(F.col("first.row_key").alias("row_key"))
+                   .agg(F.collect_list(F.struct("first.start", "first.count", "first.lead", known.alias("known"), "key"))
+                        .alias("pieces")))
+        # The texts are shuffled as for the final cut, so that Spark does it once.
+        pieces = (docs.join(unclear, "row_key").select("row_key", "row", text, "pieces")
+                  .mapInArrow(partial(_list_parts, unit=unit, width=width, step=step), PIECES))
+    twice = pieces.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    found.append(pieces.where("not known").join(twice, "key", "left_semi"))
+    spans = reduce(DataFrame.unionByName, (f.select("row_key", "start", "count") for f in found))
     return spans.groupBy("row_key").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
 
@@ -162,7 +183,7 @@ def _cut(batches: Iterator[pa.RecordBatch], unit: str, width: int, in_place: boo
 
 
 def without_repeats(docs: DataFrame, text: str, key: str, unit: str, width: int, gram: int,
-                    in_place: bool = False) -> DataFrame:
+                    in_place: bool = False, steps: tuple[int, ...] = (1,)) -> DataFrame:
     """Drop every unit that some repeated window covers.
 
     Kept words are joined by single spaces, or with ``in_place`` stay as they
@@ -175,7 +196,7 @@ def without_repeats(docs: DataFrame, text: str, key: str, unit: str, width: int,
     own = ["n_units", "n_removed", "n_spans", "kept"]
     others = [c for c in docs.columns if c != text and c not in own]
     rows = keyed(docs, text, key).select("row_key", F.struct(*others).alias("row"), text)
-    spans = repeated_spans(rows, text, unit, width, gram)
+    spans = repeated_spans(rows, text, unit, width, gram, steps)
     packed = rows.join(spans, "row_key", "left").select("row", text, "spans")
     schema = (packed.select("row").schema.add("n_units", "long").add("n_removed", "long")
               .add("n_spans", "long").add("kept", "binary"))

@@ -10,6 +10,7 @@ from voltaic.sources.tables import read_table
 
 WINDOW_BYTES = 400
 ANCHOR_BYTES = 32
+PART_WINDOWS = 16
 
 
 def drop_repeated_bytes(docs: DataFrame, text: str = "text", key: str = "doc_id",
@@ -21,7 +22,8 @@ def drop_repeated_bytes(docs: DataFrame, text: str = "text", key: str = "doc_id"
     ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the remaining bytes;
     a cut may fall inside a character, so these stay binary.
     """
-    return (without_repeats(docs, text, key, "byte", window, min(ANCHOR_BYTES, window))
+    return (without_repeats(docs, text, key, "byte", window, min(ANCHOR_BYTES, window),
+                            steps=(min(PART_WINDOWS, window), 1))
             .withColumnRenamed("n_units", "n_bytes"))
 
 
