@@ -86,6 +86,50 @@ def test_quality_separates_held_out_noise(spark, no_docs):
     assert all(r.keep for r in quality.classify(docs, labels.limit(0)).collect())
 
 
+def perplexity(trusted: list[str], text: str) -> float:
+    """Interpolated modified Kneser-Ney by its definition, one run at a time."""
+    def runs(of: str) -> list[bytes]:
+        padded = b"\n" * (quality.ORDER - 1) + of.encode()
+        return [padded[n: n + quality.ORDER] for n in range(len(of.encode()))]
+
+    levels = {quality.ORDER: Counter(run for t in trusted for run in runs(t))}
+    for level in range(quality.ORDER - 1, 0, -1):
+        levels[level] = Counter(run[1:] for run in levels[level + 1])
+    taken = {level: quality.estimate_discounts(*(sum(n == m for n in counts.values()) for m in (1, 2, 3, 4)))
+             for level, counts in levels.items()}
+
+    def chance(run: bytes) -> float:
+        if not run:
+            return 1 / 256
+        same = [n for other, n in levels[len(run)].items() if other[:-1] == run[:-1]]
+        if not same:
+            return chance(run[1:])
+        own, off = levels[len(run)][run], taken[len(run)]
+        return (own - off[min(own, 3)] + sum(off[min(n, 3)] for n in same) * chance(run[1:])) / sum(same)
+
+    logs = [np.log(chance(run)) for run in runs(text)]
+    return float(np.exp(-np.mean(logs))) if logs else 1.0
+
+
+def test_perplexity_follows_its_definition(spark, monkeypatch):
+    rng = random.Random(4)
+    trusted = [sentence(rng, 12) for _ in range(8)] + ["", "é\n"]
+    texts = [*trusted[:2], sentence(rng, 20), "Zürich 12!", "", "a", "\x00\x00\x00", sentence(rng, 20)]
+    rows = [(n, text, "kept") for n, text in enumerate([*texts, None])]
+    docs = spark.createDataFrame(rows, "block long, text string, perplexity string").repartition(3, "block")
+    model = quality.train(spark.createDataFrame([(t,) for t in [*trusted, None]], "text string"))
+    wanted = {n: perplexity(trusted, text) for n, text in enumerate([*texts, ""])}
+    for limit in (10**6, 60):
+        # Small limits make many shards and copies of each.
+        monkeypatch.setattr(quality, "SHARD_ENTRIES", limit)
+        monkeypatch.setattr(quality, "SHARD_TEXT_BYTES", limit // 3)
+        scored = quality.with_perplexity(docs, model)
+        assert scored.columns == ["block", "text", "perplexity"]
+        found = {r.block: r for r in scored.collect()}
+        assert {n: r.text for n, r in found.items()} == {n: text for n, text, _ in rows}
+        assert all(abs(found[n].perplexity / p - 1) < 0.001 for n, p in wanted.items())
+
+
 def test_leaks_found_with_exchanged_words(spark, no_docs):
     rng = random.Random(5)
     items = [sentence(rng, 40) + ". " + sentence(rng, 6) for _ in range(20)]
