@@ -250,7 +250,8 @@ def classify(docs: DataFrame, labels: DataFrame, text: str = "text", key: str =
     rows = docs.drop("perplexity", "max_perplexity", "keep")
     trusted = labels.where("quality = 1").select(F.col(key).alias("trusted_key")).distinct()
     own = rows.select(F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text"))
-    own = own.join(trusted, F.col("key") == F.col("trusted_key"), "left_semi")
+    # Trusted keys grow with the documents, so they are joined alike at every size.
+    own = own.join(trusted.hint("merge"), F.col("key") == F.col("trusted_key"), "left_semi")
     aside = F.pmod(F.xxhash64("key"), F.lit(HELD_OUT)) == 0
     model = train(own.where(~aside))
     limits = {r.language: r.limit * MARGIN for r in  # one short row for each language
