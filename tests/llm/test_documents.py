@@ -66,6 +66,29 @@ def test_pairs_are_found_among_texts_on_one_template(spark):
     assert {r.doc_id: r.group_id for r in groups} == {n: n % 1000 for n, _ in rows}
 
 
+def shingles(text: str) -> Counter:
+    words = text.split()
+    return Counter(tuple(words[n: n + 5]) for n in range(max(len(words) - 4, 1)))
+
+
+def test_groups_equal_those_of_all_pairs_compared(spark):
+    rng = random.Random(14)
+    rows = []
+    for _ in range(25):
+        original = sentence(rng, 240)
+        rows += [original, *(edited(rng, original, edits) for edits in range(1, 13, 2))]
+    sets, group = [shingles(t) for t in rows], list(range(len(rows)))
+    for n in range(len(rows)):
+        for m in range(n):
+            shared = (sets[n] & sets[m]).total()
+            if shared >= 0.8 * (sets[n].total() + sets[m].total() - shared):
+                low, high = sorted((group[n], group[m]))
+                group = [low if g == high else g for g in group]
+    assert 25 < len(set(group)) < len(rows)
+    found = near_dedup.group_near_duplicates(spark.createDataFrame([*enumerate(rows)], "doc_id long, text string"))
+    assert {r.doc_id: r.group_id for r in found.collect()} == dict(enumerate(group))
+
+
 def test_signatures_estimate_weighted_similarity():
     region = mixed(np.arange(1, 1501, dtype=np.uint64))
     row = np.repeat([0, 1], 1000)
@@ -158,6 +181,34 @@ def test_leaks_of_hot_and_short_items_are_found(spark):
     assert found == {**{1000 + n: [1] for n in range(20)}, 2000: [2], 2001: [2]}
 
 
+def longest_common(a: list[str], b: list[str]) -> int:
+    line = [0] * (len(b) + 1)
+    for x in a:
+        before = line
+        line = [0]
+        for n, y in enumerate(b):
+            line.append(before[n] + 1 if x == y else max(before[n + 1], line[n]))
+    return line[-1]
+
+
+def test_reworded_items_are_found_as_by_comparing_all(spark):
+    rng = random.Random(8)
+    items = [sentence(rng, 40) for _ in range(25)]
+    rows = []
+    for n in range(100):
+        words = rng.choice(items).split()
+        # No run of five words is left of the item; the more are exchanged, the less it counts as the same.
+        for place in range(n % 4, len(words), 5 - n % 3):
+            words[place] = f"other{rng.random()}"
+        rows.append((n, f"{sentence(rng, 30)} {' '.join(words)} {sentence(rng, 30)}"))
+    wanted = {(d, i) for d, text in rows for i, item in enumerate(items)
+              if longest_common(item.split(), text.split()) >= decontamination.MIN_OVERLAP * 40}
+    found = decontamination.with_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    pairs = {(r.doc_id, x.item_id) for r in found.collect() for x in r.leaks}
+    assert 50 < len(wanted) < 100 and pairs <= wanted and len(pairs) >= 0.9 * len(wanted)
+
+
 def test_encoding_equals_the_whole_text_encoder(docs, no_docs):
     whole = tiktoken.Encoding("whole", pat_str=byte_pairs.SPLIT, special_tokens={},
                               mergeable_ranks=byte_pairs.read_ranks(byte_pairs.ranks_path(None)))
@@ -184,6 +235,54 @@ def test_licence_names_and_texts(spark, no_docs):
     assert licence_scan.scan_licences(no_docs).count() == 0
 
 
+def test_licence_places_equal_a_comparison_at_every_word(spark):
+    rng = random.Random(9)
+    phrases = [x.phrase.split() for x in licence_scan.LICENCES]
+    vocabulary = sorted({w for p in phrases for w in p})
+    rows = []
+    for n in range(300):
+        words = rng.choices(vocabulary, k=rng.randint(0, 12))
+        for phrase in rng.sample(phrases, rng.randint(0, 3)):
+            words += [w if rng.random() < 0.93 else rng.choice(vocabulary) for w in phrase] + rng.choices(vocabulary, k=2)
+        rows.append((n, rng.choice((" ", "-", ".\n")).join(words).title(), "kept", 1))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, words string, hits int")
+    for r in licence_scan.scan_licences(docs).collect():
+        words, names, labels, score = re.findall("[a-z0-9]+", r.text.lower()), [], set(), 0.0
+        for label, phrase, key, base in licence_scan.LICENCES:
+            wanted, lead = phrase.split(), phrase[: f" {phrase} ".index(f" {key} ")].count(" ")
+            for at in range(len(words)):
+                share = sum(a == b for a, b in zip(wanted, words[at:])) / len(wanted)
+                stands = words[at + lead: at + lead + len(key.split())] == key.split()
+                if stands and share >= (1 if base else licence_scan.MIN_SHARE):
+                    names += [(at, label)] if base else []
+                    labels.add(label)
+                    score = max(score, share)
+        assert (r.n_words, r.n_base, r.words, r.hits) == (len(words), len(names), "kept", 1)
+        assert (r.first_word, r.last_word) == ((min(names)[0], max(names)[0]) if names else (None, None))
+        assert r.base_labels == ",".join(sorted({x for _, x in names})) and r.labels == ",".join(sorted(labels))
+        assert abs(r.score - score) < 1e-12
+
+
+def test_shards_equal_splitting_one_bucket_at_a_time(spark):
+    rng = random.Random(10)
+    rows = [(n, "x" * rng.choice((1, 10, 100, 900)), "kept", 5) for n in range(400)] + [(7, "y" * 700, "kept", 5)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, hash string, cell0 int").repartition(3)
+    hashes = {(r.doc_id, r.text): r.h for r in docs.selectExpr("doc_id", "text", "xxhash64(doc_id, text) AS h").collect()}
+    wanted, buckets = {}, {"": rows}
+    while buckets:
+        name, own = buckets.popitem()
+        bits = {row: f"{hashes[row[:2]] % 2**64:064b}" for row in own}
+        if sum(len(row[1]) for row in own) <= 1000 or len(set(bits.values())) == 1:
+            wanted |= {row[:2]: name for row in own}
+        else:
+            buckets |= {name + bit: part for bit in "01" if (part := [row for row in own if bits[row][len(name)] == bit])}
+    found = sharding.assign_shards(docs, max_bytes=1000)
+    assert found.columns == [*docs.columns, "bytes", "shard", "shard_bytes"]
+    shards = found.collect()
+    assert len(shards) == len(rows) and all((r.hash, r.cell0) == ("kept", 5) for r in shards)
+    assert {(r.doc_id, r.text): r.shard for r in shards} == wanted
+
+
 def test_shards_fit_their_limit(docs, no_docs):
     rows = sharding.assign_shards(docs, max_bytes=3000).collect()
     assert len(rows) == docs.count()

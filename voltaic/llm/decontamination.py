@@ -3,11 +3,12 @@
 Documents are cut into overlapping passages and weighted by TF-IDF over the
 benchmark's own telling words. A randomised singular value decomposition gives
 a small space in which related wordings lie close, so the search also reaches
-passages with exchanged words. Word weights come from all documents and all are
-searched; the space is fitted on about ``FIT_DOCUMENTS`` of them, by hash. Places that share a
-run of words with an item are found by its hash as well, however common or few
-the item's words are. What is found either way is then compared with the item word by word: by their longest common subsequence,
-and by whether the item's last sentence, its answer, stands there as well.
+passages with exchanged words. Word weights and the space both come from all
+documents, and all are searched. Places that share a run of words with an item
+are found by its hash as well, however common or few the item's words are. What
+is found either way is then compared with the item word by word: by their
+longest common subsequence, and by whether the item's last sentence, its
+answer, stands there as well.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from voltaic.sources.tables import read_table
 PASSAGE_WORDS = 64
 STRIDE = PASSAGE_WORDS // 2
 RANK = 128
-FIT_DOCUMENTS = 10_000
 COMMON_SHARE = 0.02
+OWN_TERMS = 10
 MIN_TERMS = 3
 MIN_COSINE = 0.45
 MIN_OVERLAP = 0.75
@@ -209,10 +210,11 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def build_index(texts: DataFrame, items: list[Item]) -> Index:
-    """Weigh the items' terms by all documents and fit the latent space on a sample.
+    """Weigh the items' terms and fit the latent space, both by all documents.
 
     ``texts`` has one column without nulls. Terms in over ``COMMON_SHARE`` of
-    the documents tell nothing and are left out.
+    the documents tell little and are left out, but for the ``OWN_TERMS`` rarest
+    of each item: a leak may itself stand in many documents.
     """
     context = texts.sparkSession.sparkContext
     terms = np.unique(np.array([w for item in items for w in item.words], np.uint64))
@@ -222,13 +224,14 @@ def build_index(texts: DataFrame, items: list[Item]) -> Index:
     totals[counted["term"].to_numpy() + 1] = counted["n"].to_numpy()
     documents, counts = max(int(totals[0]), 1), totals[1:]
     telling = counts <= max(COMMON_SHARE * documents, 1)
+    for item in items:
+        own = np.searchsorted(terms, np.unique(np.array(item.words, np.uint64)))
+        telling[own[np.argsort(counts[own], kind="stable")[:OWN_TERMS]]] = True
     terms, weights = terms[telling], np.log((1 + documents) / (1 + counts[telling]))
     seed = np.random.default_rng(0).standard_normal((len(terms), RANK), np.float32)
     columns = [f"d{n}" for n in range(RANK)]
-    share = int(min(1.0, FIT_DOCUMENTS / documents) * 1_000_000)
-    sample = texts.where(F.pmod(F.xxhash64(*texts.columns), F.lit(1_000_000)) < share)
-    sums = (sample.mapInArrow(partial(_sketch, index=context.broadcast((terms, weights)), seed=seed),
-                             "term long, " + ", ".join(f"{c} float" for c in columns))
+    sums = (texts.mapInArrow(partial(_sketch, index=context.broadcast((terms, weights)), seed=seed),
+                              "term long, " + ", ".join(f"{c} float" for c in columns))
             .groupBy("term").agg(*(F.sum(c).alias(c) for c in columns)).toArrow())
     sketch = np.zeros((len(terms), RANK))
     sketch[sums["term"].to_numpy()] = np.stack([sums[c].to_numpy() for c in columns], axis=1)

@@ -1,9 +1,10 @@
 """Find licence statements by a positional index of their rarest words.
 
-Each licence phrase is looked up by the words of it that the fewest documents
-hold. Where such a word stands in a text, its offset in the phrase gives the
-place where the phrase would start, and the words there are compared. Texts
-without any of these rare words, nearly all of them, need no further look.
+Each licence phrase is looked up by that word of its key that the fewest
+documents hold; as the key must stand word for word, no place is missed. Where
+the word stands in a text, its offset in the phrase gives the place where the
+phrase would start, and the words there are compared. Texts without any of these
+rare words, nearly all of them, need no further look.
 Every step works inside a row with built-in functions, so no text is shuffled.
 """
 
@@ -65,25 +66,22 @@ def _strings(words) -> Column:
 
 def word_documents(docs: DataFrame, text: str) -> dict[str, int]:
     """Number of documents that hold each licence word; one row per such word."""
-    vocabulary = sorted({w for licence in LICENCES for w in licence.phrase.split()})
+    vocabulary = sorted({w for licence in LICENCES for w in licence.key.split()})
     found = docs.select(F.explode(F.array_intersect(text_words(text), _strings(vocabulary))).alias("word"))
     return {w: 0 for w in vocabulary} | {r["word"]: r["n"] for r in
                                          found.groupBy("word").agg(F.count("*").alias("n")).collect()}
 
 
-def _places(licence: Licence, rare: list[str]) -> Column:
-    """Places of one phrase, from the positions of its rare words."""
+def _places(licence: Licence, rare: str) -> Column:
+    """Places of one phrase, from the positions of the rarest word of its key."""
     phrase = licence.phrase.split()
     length, lead = len(phrase), phrase.index(licence.key.split()[0])
     key = licence.key.split()
     while phrase[lead: lead + len(key)] != key:
         lead = phrase.index(key[0], lead + 1)
 
-    def starts_by(word, offset):
-        found = F.filter("hits", lambda h: (h["word"] == word) & (h["at"] >= offset))
-        return F.transform(found, lambda h: h["at"] - offset)
-
-    starts = F.array_distinct(F.concat(*(starts_by(w, n) for n, w in enumerate(phrase) if w in rare)))
+    offset = lead + key.index(rare)
+    starts = F.transform(F.filter("hits", lambda h: (h["word"] == rare) & (h["at"] >= offset)), lambda h: h["at"] - offset)
 
     def share(start):
         same = F.zip_with(F.slice("words", start + 1, length), _strings(phrase), lambda a, b: a.eqNullSafe(b))
@@ -106,8 +104,8 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     A null text counts as empty.
     """
     documents = word_documents(docs, text)
-    rarest = [sorted(set(x.phrase.split()), key=lambda w: (documents[w], w))[: 1 if x.base else 2] for x in LICENCES]
-    wanted = sorted({w for words in rarest for w in words})
+    rarest = [min(x.key.split(), key=lambda w: (documents[w], w)) for x in LICENCES]
+    wanted = sorted(set(rarest))
     own = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
     positions = F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at")))
     none = F.array().cast("array<struct<word:string,at:int>>")

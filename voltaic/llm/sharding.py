@@ -69,18 +69,16 @@ def assign_shards(docs: DataFrame, text: str = "text", key: str = "doc_id",
     ``max_bytes`` of text, except where one document, or rows alike in key and
     text, exceed it by themselves. A null text counts as no bytes.
     """
-    own = ["bytes", "shard", "shard_bytes"]
-    rows = docs.drop(*own).withColumn("bytes", F.coalesce(F.octet_length(text), F.lit(0)).cast("long"))
-    hashed = F.xxhash64(key, text)
-    found = rows.withColumn("_hash", hashed)
+    found = docs.drop("bytes", "shard", "shard_bytes").select(
+        F.struct("*").alias("row"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"),
+        F.xxhash64(key, text).alias("hash"))
     shards = []
-    for n, (bits, entries) in enumerate(build_directory(saved(rows.select(hashed.alias("hash"), "bytes")), max_bytes)):
-        entries = entries.select(F.col("cell").alias(f"_cell{n}"), F.struct("shard", "shard_bytes").alias(f"_shard{n}"))
-        found = found.join(entries, _leading(F.col("_hash"), HASH_BITS, bits) == F.col(f"_cell{n}"), "left")
-        shards.append(f"_shard{n}")
-    if not shards:
-        return rows
-    return found.withColumn("_shard", F.coalesce(*shards)).select(*rows.columns, "_shard.shard", "_shard.shard_bytes")
+    for n, (bits, entries) in enumerate(build_directory(saved(found.select("hash", "bytes")), max_bytes)):
+        entries = entries.select(F.col("cell").alias(f"cell{n}"), F.struct("shard", "shard_bytes").alias(f"shard{n}"))
+        found = found.join(entries, _leading(F.col("hash"), HASH_BITS, bits) == F.col(f"cell{n}"), "left")
+        shards.append(f"shard{n}")
+    return (found.withColumn("found", F.coalesce(*shards))
+            .select("row.*", "bytes", "found.shard", "found.shard_bytes"))
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
