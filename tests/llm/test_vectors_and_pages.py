@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from voltaic.llm import vector_search
 from voltaic.llm.html_text import extract_main_text, main_text
 from voltaic.llm.vector_search import nearest_vectors
 
@@ -28,6 +29,22 @@ def test_search_equals_brute_force(spark):
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_queries_are_not_broadcast(spark, monkeypatch):
+    # Few queries and many blocks: their copies together are large, however small they look.
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 3)
+    rng = np.random.default_rng(2)
+    vectors = rng.standard_normal((1000, 8))
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id") % 100 == 0, k=3)
+    rows = found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    whole = np.floor(1024 * vectors).astype(int)
+    best = {q: [n for n in np.lexsort((np.arange(1000), -(whole @ whole[q]))) if n != q][:3] for q in range(0, 1000, 100)}
+    assert {(r["query_id"], r["rank"]): r["vec_id"] for r in rows} == {
+        (q, rank + 1): n for q, ids in best.items() for rank, n in enumerate(ids)}
+
+
 LONG = "This is the text of the story, and it is long enough to be judged by itself with all of the words that are in it " * 2
 
 

@@ -10,9 +10,6 @@ together before the next group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +20,10 @@ from voltaic.sources.tables import read_table
 
 NEIGHBOURS = 10
 SCALE = 1024
-BLOCK_ROWS = 4096
-QUERY_ROWS = 1024
+BLOCK_ROWS = 16384
+QUERY_ROWS = 4096
+# Queries whose first partial products are held at a time.
+SLICE = 256
 GROUP = 16
 PAIRS = "query_id long, vec_id long, score long"
 
@@ -37,47 +36,41 @@ def _search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
     # Lengths of what is left from each group on.
     rest = [np.sqrt((columns[:, s:] ** 2).sum(axis=1)) for s in steps] + [np.zeros(len(ids))]
     query_rest = [np.sqrt((wanted[:, s:] ** 2).sum(axis=1)) for s in steps] + [np.zeros(len(queries))]
-    first = wanted[:, :GROUP] @ columns[:, :GROUP].T
     found = []
     for q, query in enumerate(wanted):
-        alive = np.flatnonzero(ids != query_ids[q])
-        total = first[q, alive]
+        if q % SLICE == 0:
+            first = wanted[q: q + SLICE, :GROUP] @ columns[:, :GROUP].T
+        alive, total = slice(None), np.where(ids == query_ids[q], -np.inf, first[q % SLICE])
         for n, start in enumerate(steps):
             if n:
                 total = total + columns[alive, start: start + GROUP] @ query[start: start + GROUP]
-            if len(alive) > k:
-                # The margin covers rounding in the lengths.
-                spread = query_rest[n + 1][q] * rest[n + 1][alive]
-                margin = 1 + 1e-9 * query_rest[0][q] * rest[0][alive]
-                least = np.partition(total - spread - margin, -k)[-k]
-                keep = total + spread + margin >= least
-                alive, total = alive[keep], total[keep]
+            # The margin covers rounding in the lengths.
+            spread = (query_rest[n + 1][q] * rest[n + 1] + 1 + 1e-9 * query_rest[0][q] * rest[0])[alive]
+            least = np.partition(total - spread, -k)[-k] if len(total) > k else -np.inf
+            keep = np.flatnonzero((total + spread >= least) & (total > -np.inf))
+            # Moving survivors together costs more than it saves while most survive.
+            if 4 * len(keep) < len(total) or start == steps[-1]:
+                alive, total = np.arange(len(ids))[alive][keep], total[keep]
         score = vectors[alive] @ queries[q]
         best = np.lexsort((ids[alive], -score))[:k]
         found.append((np.full(len(best), query_ids[q]), ids[alive][best], score[best]))
     return [np.concatenate(x) for x in zip(*found)]
 
 
-def _matrix(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids, vectors = rows.flatten()
-    return ids.to_numpy(), vectors.flatten().to_numpy().reshape(len(ids), -1)
+def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    vectors = rows["vector"].combine_chunks().flatten().to_numpy()
+    return rows["vec_id"].to_numpy(), vectors.reshape(len(rows), -1)
 
 
-def _search_blocks(batches: Iterator[pa.RecordBatch], k: int):
-    for batch in batches:
-        for n in range(len(batch)):
-            block, queries = (batch.column(c).slice(n, 1).flatten() for c in (0, 1))
-            found = _search(*_matrix(block), *_matrix(queries), k)
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found],
-                                             ["query_id", "vec_id", "score"])
+def _search_block(block: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    found = _search(*_matrix(block), *_matrix(queries), k) if len(block) and len(queries) else [[]] * 3
+    return pa.table([pa.array(x, pa.int64()) for x in found], ["query_id", "vec_id", "score"])
 
 
-def _blocks(vectors: DataFrame, rows: int, name: str) -> tuple[DataFrame, int]:
-    """Vectors dealt by a hash into lists of about ``rows``, by number of dimensions."""
-    blocks = -(-vectors.count() // rows) or 1
-    block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).alias(name)
-    return (vectors.groupBy(F.size("vector").alias("size"), block)
-            .agg(F.collect_list(F.struct("vec_id", "vector")).alias(f"{name}_rows")), blocks)
+def _dealt(vectors: DataFrame, blocks: int, name: str) -> DataFrame:
+    """Vectors dealt by a hash into ``blocks`` blocks, numbered in the column ``name``."""
+    return vectors.select(F.size("vector").alias("size"), "vec_id", "vector",
+                          F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).alias(name))
 
 
 def _each(count: int) -> Column:
@@ -98,13 +91,15 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, k
     scaled = F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE))
     every = usable.select(F.col(key).cast("long").alias("vec_id"), scaled.alias("vector"))
     asked = usable.where(is_query).select(F.col(key).cast("long").alias("vec_id"), scaled.alias("vector"))
-    blocks, n_blocks = _blocks(every, BLOCK_ROWS, "block")
-    queries, n_queries = _blocks(asked, QUERY_ROWS, "query")
-    # Each block of vectors meets each block of queries once, in a task of its own.
-    pairs = (blocks.withColumn("query", _each(n_queries))
-             .join(queries.withColumn("block", _each(n_blocks)), ["size", "block", "query"])
-             .select("block_rows", "query_rows"))
-    found = pairs.mapInArrow(partial(_search_blocks, k=k), PAIRS)
+    n_blocks, n_queries = (-(-n // rows) or 1 for n, rows in zip(
+        usable.agg(F.count("*"), F.count_if(is_query)).first(), (BLOCK_ROWS, QUERY_ROWS)))
+    # Each block of vectors meets each block of queries once. The copies are shuffled
+    # row by row: joined as whole blocks, queries that look small would be broadcast
+    # with a copy for every block of vectors.
+    meet = ("size", "block", "query")
+    found = (_dealt(every, n_blocks, "block").withColumn("query", _each(n_queries)).groupBy(*meet)
+             .cogroup(_dealt(asked, n_queries, "query").withColumn("block", _each(n_blocks)).groupBy(*meet))
+             .applyInArrow(lambda block, queries: _search_block(block, queries, k), PAIRS))
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
