@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voltaic.operators import cleaning
 from voltaic.operators.sites import latest_site_readings
-from voltaic.plans import jobs, load
+from voltaic.plans import jobs, load, materialize
 from voltaic.sources import store
 from voltaic.sources.tables import RAW_SCHEMA
 from voltaic.streaming import feeds
@@ -96,6 +96,18 @@ def test_summary_is_written_to_the_given_path(spark, small_dir, tmp_path):
     assert spark.read.text(path).first()["value"] == given
 
 
+# ------------------------------------------------------------ the clean table
+
+def test_clean_table_is_written_in_landed_order(spark, code_map, tmp_path):
+    # Made-up lines, newest first: a task that sorted them would have to hold its whole split.
+    days = ["04/03/2020", "03/03/2019", "02/03/2018", "01/03/2017"] * spark.sparkContext.defaultParallelism
+    raw = lines_frame(spark, [("f.csv", t(1), 1, "AV", "NR", None, None, day, "1") for day in days])
+    snapshot = materialize.write_clean_readings(spark, raw, code_map, str(tmp_path / "clean"))
+    stored = store.read_snapshot(spark, snapshot, schema=materialize.CLEAN_SCHEMA)
+    files = stored.groupBy(F.input_file_name()).agg(F.collect_list(F.year("reading_date")).alias("years")).collect()
+    assert [year for row in files for year in row["years"]] == [2020, 2019, 2018, 2017] * spark.sparkContext.defaultParallelism
+
+
 # ------------------------------------------------------------ snapshots and loads
 
 def test_failed_strict_load_keeps_previous_table(spark, code_map, tmp_path):
