@@ -259,3 +259,17 @@ def test_empty_documents(spark):
     assert row["lockdown_impact"]["pct_drop"] == 0.0
     insight = reports.insights_report(empty).collect()
     assert len(insight) == 1 and all(v == [] for v in insight[0].asDict().values())
+
+
+def test_latest_usage_equals_that_of_the_latest_line(spark):
+    # Made-up lines: a restated day, a tie in time that the greater usage wins, and a shared sort key.
+    from voltaic.operators.sites import latest_site_readings, latest_site_usage
+    at = [dt.datetime(2020, 3, day) for day in (2, 3)]
+    day = dt.date(2020, 3, 1)
+    rows = [(1, day, "A", "N", 9.0, at[0], "f"), (1, day, "A", "N", 5.0, at[1], "g"), (2, day, "B", "N", 3.0, at[0], "f"),
+            (2, day, "A", "N", 4.0, at[0], "f"), (2, day, "C", "S", 4.0, at[0], "e")]
+    lines = spark.createDataFrame(rows, "site_id long, reading_date date, state string, region string, usage_mw double, "
+                                        "received_at timestamp, file_name string")
+    found = latest_site_usage(lines)
+    assert sorted(map(tuple, found.collect())) == [(1, day, 5.0), (2, day, 4.0)]
+    assert sorted(map(tuple, latest_site_readings(lines).select(*found.columns).collect())) == [(1, day, 5.0), (2, day, 4.0)]

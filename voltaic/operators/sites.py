@@ -46,6 +46,13 @@ def latest_site_readings(lines: DataFrame) -> DataFrame:
                        F.col("b.received_at").alias("received_at"), F.col("b.k_file").alias("file_name"))
 
 
+def latest_site_usage(lines: DataFrame) -> DataFrame:
+    """The usage of ``latest_site_readings`` alone: the later columns of its order
+    only break ties between equal values, so they need not be carried along."""
+    best = lines.groupBy("site_id", "reading_date").agg(F.max(F.struct("received_at", "usage_mw")).alias("b"))
+    return best.select("site_id", "reading_date", "b.usage_mw")
+
+
 def restatement_audit(lines: DataFrame) -> DataFrame:
     """Site-days sent with two or more distinct usage values: first and
     latest value (by arrival; ties to the smaller first and larger latest
