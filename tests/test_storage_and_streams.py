@@ -90,6 +90,15 @@ def test_csv_files_bind_columns_by_their_own_header(spark, code_map, tmp_path):
         (1, "Avelora", "Northern", 1.5, 2.0, 3.0), (2, 'A, "b"\nc', "Northern", 2.5, 2.0, 3.0)]
 
 
+def test_csv_text_is_parsed_once(spark, tmp_path):
+    from voltaic.sources.tables import read_raw_csv
+    # Made-up export; the load reads its lines several times.
+    (tmp_path / "a.csv").write_text("Dates,States,Regions,Usage,latitude,longitude\n1/4/2020,AV,NR,1.5,,\n")
+    raw = read_raw_csv(spark, str(tmp_path / "a.csv"))
+    assert [(row["usage"], row["latitude"]) for row in raw.collect()] == [("1.5", None)]
+    assert "Scan csv" not in raw._jdf.queryExecution().executedPlan().toString()
+
+
 def test_summary_is_written_to_the_given_path(spark, small_dir, tmp_path):
     path = str(tmp_path / "summary")
     given = jobs.summary_json_export(spark, small_dir, path).first()["json"]
