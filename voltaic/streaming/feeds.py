@@ -185,9 +185,9 @@ def upsert_latest(stream: DataFrame, code_map: DataFrame, out_dir: str, checkpoi
     def sink(batch: DataFrame, batch_id: int) -> None:
         taken, record = new_lines(batch, out_dir, batch_id)
         lines = cleaning.clean_readings(taken, code_map, keep=("site_id", "received_at", "file_name"))
-        best = latest_site_readings(lines.where(F.col("site_id").isNotNull())).select(*VERSION_SCHEMA.fieldNames())
+        new = lines.where(F.col("site_id").isNotNull()).select(*VERSION_SCHEMA.fieldNames())
         write_batch({"quarantine": taken.where(F.col("site_id").isNull())} | record, out_dir, batch_id,
-                    {"current": merge_site_days(best, out_dir, "current", batch_id, latest_site_readings)})
+                    {"current": merge_site_days(new, out_dir, "current", batch_id, latest_site_readings)})
     _run(stream.writeStream.foreachBatch(sink), checkpoint)
 
 
