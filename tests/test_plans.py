@@ -38,6 +38,14 @@ def test_spread_only_shuffles_small_inputs(spark):
     assert spread(narrow).rdd.getNumPartitions() == cores
 
 
+def test_spread_leaves_inputs_that_keep_most_cores_busy(spark):
+    from voltaic.sources.tables import spread
+    busy = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism - 1)
+    assert spread(busy) is busy
+    # Dealing rows in turn would sort each split in memory first.
+    assert "RoundRobin" not in executed_plan(spread(spark.range(0, 1000, numPartitions=1)))
+
+
 @pytest.mark.parametrize("name", MONTH_FILTERED)
 def test_month_ranges_reach_the_scan(spark, small_dir, name):
     plan = executed_plan(getattr(jobs, name)(spark, small_dir))
