@@ -8,6 +8,7 @@ import re
 import pytest
 
 from tests.test_reference_sql import STATEMENTS
+from voltaic.operators import statistics
 from voltaic.plans import jobs
 
 STREAMS = {"incremental_load_by_file", "upsert_latest_readings", "streaming_monthly_totals",
@@ -46,6 +47,15 @@ def test_spread_leaves_inputs_that_keep_most_cores_busy(spark):
     assert "RoundRobin" not in executed_plan(spread(spark.range(0, 1000, numPartitions=1)))
 
 
+def test_site_values_are_not_counted_before_their_shuffle(spark, small_dir, monkeypatch):
+    plans, stored = [], statistics.stored
+    monkeypatch.setattr(statistics, "stored", lambda df, purpose: plans.append(executed_plan(df)) or stored(df, purpose))
+    jobs.iterative_outlier_trimming(spark, small_dir)
+    above, below = plans[0].split("== Initial Plan ==")[0].split("Exchange", 1)
+    assert "HashAggregate" in above and "HashAggregate" not in below
+    assert not any("SortMergeJoin" in plan for plan in plans[1:3])
+
+
 @pytest.mark.parametrize("name", MONTH_FILTERED)
 def test_month_ranges_reach_the_scan(spark, small_dir, name):
     plan = executed_plan(getattr(jobs, name)(spark, small_dir))

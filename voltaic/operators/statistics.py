@@ -17,6 +17,7 @@ from voltaic.functions import expressions as E
 from voltaic.functions import periods as P
 from voltaic.operators.cleaning import READINGS_SQL
 from voltaic.sources.store import stored
+from voltaic.sources.tables import gather
 
 QUANTILES = (50, 90, 99)  # percent
 
@@ -77,8 +78,10 @@ def iterative_outlier_trimming(lines: DataFrame, threshold: float = 3.0) -> Data
     drops a reading, so the passes end. A site whose kept readings are all equal
     drops none, whatever rounding does to their mean.
     """
-    counts = stored(lines.groupBy("site_id", F.col("usage_mw").alias("v")).agg(F.count("*").alias("n")), "value_counts")
-    centres = counts.groupBy("site_id").agg((F.sum(F.col("n") * F.col("v")) / F.sum("n")).alias("centre"))
+    values = gather(lines.select("site_id", F.col("usage_mw").alias("v")), lines.count(), "site_id", "v")
+    counts = stored(values.groupBy("site_id", "v").agg(F.count("*").alias("n")), "value_counts")
+    # Stored, so that Spark knows how few there are and need not sort all counts to join them.
+    centres = stored(counts.groupBy("site_id").agg((F.sum(F.col("n") * F.col("v")) / F.sum("n")).alias("centre")), "site_centres")
     sites = stored(_moments(counts.join(centres, "site_id"), "centre")
                    .select("*", F.col("kept").alias("initial"), F.lit(0).alias("passes")), "trimmed_sites")
     done = []
