@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltaic.functions import expressions as E
-from voltaic.operators import cleaning, national, recovery, regions, states
+from voltaic.operators import cleaning, national, quality, recovery, regions, states
 from voltaic.plans import reports
 from voltaic.sources.tables import RAW_SCHEMA
 
@@ -273,3 +273,15 @@ def test_latest_usage_equals_that_of_the_latest_line(spark):
     found = latest_site_usage(lines)
     assert sorted(map(tuple, found.collect())) == [(1, day, 5.0), (2, day, 4.0)]
     assert sorted(map(tuple, latest_site_readings(lines).select(*found.columns).collect())) == [(1, day, 5.0), (2, day, 4.0)]
+
+
+def test_repeated_lines_are_found_among_many_single_ones(spark):
+    # Made-up lines: 2,000 different ones, with nulls in places that differ, and ten of them sent again.
+    line = F.struct(F.concat(F.lit("f"), F.col("id").cast("string")).alias("file_name"), F.timestamp_seconds("id").alias("received_at"),
+                    F.when(F.col("id") % 2 == 0, F.col("id")).alias("site_id"), F.lit("AV").alias("states"),
+                    F.when(F.col("id") % 3 == 0, "NR").alias("regions"), F.lit(None).cast("string").alias("latitude"),
+                    F.lit(None).cast("string").alias("longitude"), F.lit("01/03/2020").alias("dates"), F.lit("1").alias("usage"))
+    raw = spark.range(2000).unionByName(spark.range(10)).select(line.alias("line")).select("line.*")
+    assert sorted((row.file_name, row.copies) for row in quality.duplicate_lines(raw).collect()) == [(f"f{n}", 2) for n in range(10)]
+    assert 20 <= quality.perhaps_repeated(raw).count() < 100
+    assert {f"f{n}" for n in range(10)} <= {row.file_name for row in quality.perhaps_repeated(raw, most_marks=64).collect()}

@@ -17,7 +17,10 @@ from voltaic.functions import expressions as E
 from voltaic.functions import validation as V
 from voltaic.operators.cleaning import rule_counts_by
 from voltaic.operators.sites import SITE_LINES_SQL
-from voltaic.sources.tables import RAW_COLUMNS
+from voltaic.sources.tables import RAW_COLUMNS, gather
+
+# Largest number of marks that ``perhaps_repeated`` looks rows up in; 16 MB.
+MOST_MARKS = 1 << 27
 
 
 def validate_raw_readings(raw: DataFrame) -> DataFrame:
@@ -36,10 +39,31 @@ def rule_failures(raw: DataFrame) -> DataFrame:
     return counts.select(stacked.alias("r")).select("r.rule", "r.failing_lines")
 
 
+def perhaps_repeated(rows: DataFrame, most_marks: int = MOST_MARKS) -> DataFrame:
+    """The rows that have an equal one (nulls equal), and some that have none.
+
+    Only the rows' hashes are shuffled. Each hash found more than once sets one mark, and
+    a row whose mark is not set is surely single. Where there are more rows than
+    marks, more single rows pass, but none that is repeated is lost.
+    """
+    total = rows.count()
+    marks = min(most_marks, max(64, 1 << total.bit_length()))
+    row_hash = F.xxhash64(*rows.columns)
+    repeated = gather(rows.select(row_hash.alias("hash")), total, "hash").groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    # Marks are bits, 64 to a word.
+    words = (repeated.select(F.pmod("hash", F.lit(marks)).alias("mark")).groupBy(F.shiftright("mark", 6).alias("id"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(mark % 64 as int)))").alias("word")))
+    every = (rows.sparkSession.range(marks // 64).join(words, "id", "left")
+             .agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("word", F.lit(0).cast("long")).alias("word")))).alias("words"))
+             .select("words.word"))
+    mark = F.pmod(row_hash, F.lit(marks))
+    return rows.where(F.getbit(F.get(every.scalar(), F.shiftright(mark, 6).cast("int")), (mark % 64).cast("int")) == 1)
+
+
 def duplicate_lines(raw: DataFrame) -> DataFrame:
     """Lines delivered more than once, identical in all nine columns (nulls
     equal), with the number of copies."""
-    return (raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return (perhaps_repeated(raw.select(*RAW_COLUMNS)).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 
