@@ -8,8 +8,9 @@ import re
 import pytest
 
 from tests.test_reference_sql import STATEMENTS
-from voltaic.operators import statistics
+from voltaic.operators import quality, statistics
 from voltaic.plans import jobs
+from voltaic.sources.tables import read_usage_raw
 
 STREAMS = {"incremental_load_by_file", "upsert_latest_readings", "streaming_monthly_totals",
            "streaming_state_day_totals", "streaming_zero_usage_alerts"}
@@ -56,6 +57,12 @@ def test_site_values_are_not_counted_before_their_shuffle(spark, small_dir, monk
     assert not any("SortMergeJoin" in plan for plan in plans[1:3])
 
 
+def test_restated_lines_are_shuffled_once(spark, small_dir):
+    raw = read_usage_raw(spark, small_dir)
+    summary = quality.readings_data_quality_summary(raw, jobs.site_lines(spark, small_dir))
+    assert summary._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(site_id") == 1
+
+
 @pytest.mark.parametrize("name", MONTH_FILTERED)
 def test_month_ranges_reach_the_scan(spark, small_dir, name):
     plan = executed_plan(getattr(jobs, name)(spark, small_dir))

@@ -169,18 +169,21 @@ def lag_profile(hist: DataFrame, key: str, late_after: int = 30) -> DataFrame:
 def load_quality(raw: DataFrame) -> DataFrame:
     """Per daily load (UTC day of arrival): lines, valid and quarantined lines,
     and copies beyond the first of lines equal in every column."""
-    copies = (raw.withColumn("load_date", E.utc_date("received_at")).withColumn("_valid", V.is_valid())
-              .groupBy("load_date", "_valid", *raw.columns).agg(F.count("*").alias("n")))
-    return copies.groupBy("load_date").agg(
-        F.sum("n").alias("lines"), F.sum(F.when(F.col("_valid"), F.col("n")).otherwise(0)).alias("valid_lines"),
-        F.sum(F.when(F.col("_valid"), 0).otherwise(F.col("n"))).alias("quarantined_lines"),
-        F.sum(F.col("n") - 1).alias("repeated_lines"))
+    load = E.utc_date("received_at").alias("load_date")
+    loads = raw.groupBy(load).agg(F.count("*").alias("lines"), F.count_if(V.is_valid()).alias("valid_lines"))
+    copies = duplicate_lines(raw).groupBy(load).agg(F.sum(F.col("copies") - 1).alias("repeated_lines"))
+    return (loads.withColumn("quarantined_lines", F.col("lines") - F.col("valid_lines"))
+            .join(copies, "load_date", "left").fillna(0, ["repeated_lines"]))
 
 
-def restated_by_load(lines: DataFrame) -> DataFrame:
+def restated_by_load(lines: DataFrame, rows: int) -> DataFrame:
     """Per daily load, site lines whose usage differs from the value that held
-    for their site and day after all earlier loads."""
-    values = (lines.withColumn("load_date", E.utc_date("received_at"))
+    for their site and day after all earlier loads.
+
+    ``rows`` is the number of lines, or somewhat more. They are shuffled once, by site and day.
+    """
+    site_days = gather(lines.select("site_id", "reading_date", "received_at", "usage_mw"), rows, "site_id", "reading_date")
+    values = (site_days.withColumn("load_date", E.utc_date("received_at"))
               .groupBy("site_id", "reading_date", "load_date", "usage_mw")
               .agg(F.count("*").alias("n"), F.max("received_at").alias("at")))
     before = (Window.partitionBy("site_id", "reading_date").orderBy(F.unix_date("load_date"))
@@ -197,11 +200,12 @@ def readings_data_quality_summary(raw: DataFrame, lines: DataFrame, since: dt.da
     With ``since``, only loads from that day on get a row. Of earlier lines, just
     those of the site-days that these loads touch are looked at.
     """
+    rows = lines.count()
     if since is not None:
         recent = F.col("received_at") >= F.lit(dt.datetime.combine(since, dt.time(), dt.timezone.utc))
         touched = lines.where(recent).select("site_id", "reading_date").distinct()
         raw, lines = raw.where(recent), lines.join(touched, ["site_id", "reading_date"], "left_semi")
-    return load_quality(raw).join(restated_by_load(lines), "load_date", "left").fillna(0, ["restated_lines"])
+    return load_quality(raw).join(restated_by_load(lines, rows), "load_date", "left").fillna(0, ["restated_lines"])
 
 
 def first_changed_load(raw: DataFrame, summary: DataFrame) -> dt.date | None:
