@@ -331,6 +331,19 @@ def test_state_day_totals_split_late_lines(spark, code_map, tmp_path):
     assert spark.read.option("recursiveFileLookup", True).parquet(f"{out}/late").count() == 2
 
 
+def test_state_day_totals_parse_lines_once(spark, code_map, tmp_path, monkeypatch):
+    plans, write = [], feeds.write_batch
+
+    def seen(tables, *rest):
+        plans.extend(tables[name]._jdf.queryExecution().toString() for name in ("partials", "late"))
+        write(tables, *rest)
+
+    monkeypatch.setattr(feeds, "write_batch", seen)
+    land(spark, str(tmp_path / "landing"), ["f1.csv"])
+    feeds.state_day_totals_stream(stream_of(spark, tmp_path / "landing"), code_map, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert len(plans) == 2 and not any("RLIKE" in plan.upper() for plan in plans)
+
+
 def test_monthly_totals_stream_equals_batch(spark, small_dir):
     got = jobs.streaming_monthly_totals(spark, small_dir)
     readings = jobs.readings(spark, small_dir)

@@ -241,18 +241,22 @@ def state_day_totals_stream(stream: DataFrame, code_map: DataFrame, out_dir: str
     Lateness is a property of each line (UTC arrival day minus reading day),
     so the outcome does not depend on how files arriving together are
     ordered. Each micro-batch appends additive partial counts and sums per
-    state and day, and copies its too-late lines to ``out_dir/late``.
+    state and day, and copies its too-late lines to ``out_dir/late``. Its lines
+    are parsed once for both; only too-late ones keep more than the totals need.
     """
+    kept = ("region", "latitude", "longitude", "received_at", "file_name", "site_id")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         taken, record = new_lines(batch, out_dir, batch_id)
         lines = cleaning.clean_readings(taken, code_map, keep=("received_at", "file_name", "site_id"))
         late = F.datediff(E.utc_date("received_at"), F.col("reading_date")) > max_lag_days
-        flagged = lines.withColumn("_late", late)
+        flagged = store.stored(lines.select("reading_date", "state", "usage_mw", late.alias("_late"),
+                                            *[F.when(late, F.col(name)).alias(name) for name in kept]), "dated_lines")
         partial = (flagged.groupBy("state", "reading_date")
                    .agg(F.count_if(~F.col("_late")).alias("accepted"),
                         F.sum(F.when(~F.col("_late"), E.exact("usage_mw"))).alias("s"),
                         F.count_if(F.col("_late")).alias("dropped_late")))
-        write_batch({"partials": partial, "late": flagged.where(F.col("_late")).drop("_late")} | record, out_dir, batch_id)
+        write_batch({"partials": partial, "late": flagged.where(F.col("_late")).select(*lines.columns)} | record, out_dir, batch_id)
     _run(stream.writeStream.foreachBatch(sink), checkpoint)
 
 
